@@ -1,0 +1,100 @@
+"""Checks of the source tables: gaps, copies, orphans and spot checks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartlift.operators import categories, properties, quality
+from cartlift.operators.cleaning import clean_properties, normalize_columns
+from cartlift.operators.joins import union_labelled
+from cartlift.operators.ordering import most_frequent
+from cartlift.operators.sampling import sample_rows
+from cartlift.sources.schemas import CART, PURCHASE
+from cartlift.sources.shop import SOURCE_SCHEMAS, Shop
+from cartlift.sources.storage import Folder
+
+
+def load_and_check_sources(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Size, gaps, duplicates and time range of the four sources, delivered as ``<name>.csv``."""
+    delivery = Folder(spark, csv_dir)
+    reports = {
+        name: quality.table_health(delivery.read_csv(f"{name}.csv", schema))
+        for name, schema in SOURCE_SCHEMAS.items()
+    }
+    return union_labelled("table_name", reports)
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and fill of every column of the four sources, and their time ranges."""
+    sources = Shop(spark, data_dir).sources()
+    profiles = {name: quality.table_profile(table) for name, table in sources.items()}
+    return union_labelled("table_name", profiles)
+
+
+def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the four sources that have a gap in any column."""
+    sources = Shop(spark, data_dir).sources()
+    gaps = {name: quality.null_rows(table) for name, table in sources.items()}
+    return union_labelled("table_name", gaps)
+
+
+def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus copies of events that were logged more than once."""
+    return quality.duplicate_rows(Shop(spark, data_dir).events())
+
+
+def repeated_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property observations that only repeat a value which the item already had."""
+    return properties.repeated_property_values(clean_properties(Shop(spark, data_dir).properties()))
+
+
+def event_types_by_nullness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which event types come with an order id, and which without."""
+    return quality.event_types_by_nullness(Shop(spark, data_dir).events())
+
+
+def category_child_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of direct subcategories of each parent category."""
+    return categories.category_child_counts(Shop(spark, data_dir).category_tree())
+
+
+def category_parent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of parents of each category, which should be 1, or 0 for a root."""
+    return categories.category_parent_counts(Shop(spark, data_dir).category_tree())
+
+
+def property_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items have at least one of the common properties."""
+    return properties.property_coverage(clean_properties(Shop(spark, data_dir).properties()))
+
+
+def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events are lost if an item needs any property, or one of the common ones."""
+    shop = Shop(spark, data_dir)
+    events, history = normalize_columns(shop.events()), clean_properties(shop.properties())
+    rules = {"any_property": None, "common_property": properties.COMMON_PROPERTIES}
+    losses = {
+        rule: quality.orphan_events(events, properties.known_items(history, names))
+        for rule, names in rules.items()
+    }
+    return union_labelled("known_by", losses)
+
+
+def sample_events(spark: SparkSession, data_dir: str, *, n: int = 5, seed: int = 42) -> DataFrame:
+    """A few random events for inspection; the same ones for the same log and seed."""
+    return sample_rows(Shop(spark, data_dir).events(), n, seed)
+
+
+def lookup_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: int | None = None,
+    item: int | None = None,
+    event_types: Sequence[str] = (CART, PURCHASE),
+) -> DataFrame:
+    """The events of a user or on an item; if neither is given, of the busiest user and item."""
+    events = Shop(spark, data_dir).events()
+    if user is None and item is None:
+        user, item = most_frequent(events, "visitorid"), most_frequent(events, "itemid")
+    return quality.filter_events(events, user, item, event_types)
