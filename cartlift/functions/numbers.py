@@ -16,6 +16,12 @@ def digits_to_number(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(data_type))
 
 
+def checked_int(number: Column) -> Column:
+    """A 64-bit number as a 32-bit one. Too large a number fails, even outside ANSI mode."""
+    overflow = F.raise_error(F.format_string("%d does not fit into 32 bits", number))
+    return F.coalesce(number.try_cast("int"), overflow)
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))

@@ -13,6 +13,11 @@ def minute_of(millis: Column) -> Column:
     return F.timestamp_millis(millis - F.pmod(millis, F.lit(MILLIS_PER_MINUTE)))
 
 
+def instant(micros: int | None) -> Column:
+    """A literal timestamp from epoch microseconds, which no time zone can shift."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def utc_date(time: Column) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))

@@ -10,6 +10,7 @@ from cartlift.functions.times import whole_days_between
 from cartlift.operators.cleaning import fill_defaults
 from cartlift.operators.joins import join_hot, keep_keys
 from cartlift.operators.sampling import sample_per_group
+from cartlift.sources.storage import materialize
 
 USER_FEATURES = ("item_id_week", "item_viewed", "rating_avg", "rating_std")
 
@@ -63,7 +64,16 @@ def candidates_for_train(labels: DataFrame, n: int = 1, seed: int = 42) -> DataF
 
 def candidates_to_rank(history: DataFrame, holdout: DataFrame) -> DataFrame:
     """The past events of the users who are active in the holdout."""
-    return keep_keys(history, holdout, "user_id")
+    return events_of_users(history, holdout)
+
+
+def events_of_users(events: DataFrame, others: DataFrame) -> DataFrame:
+    """The events of the users who occur in ``others``.
+
+    These users are stored first. If they turn out to be few, the events need no shuffle.
+    """
+    users = materialize(others.select("user_id").distinct())
+    return events.join(users, "user_id", "left_semi").select(events.columns)
 
 
 def balanced_class_weights(sample: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlift.functions.numbers import checked_int
 from cartlift.operators.joins import union_labelled
-from cartlift.operators.ordering import number_rows
+from cartlift.operators.ordering import sliced_total
 
 ID_COLUMNS = ("user_id", "item_id", "categoryid", "parentid")
 
@@ -18,14 +19,20 @@ def build_dictionaries(**sources: DataFrame) -> DataFrame:
     """
     columns = {name: rows.select(F.col(name).alias("value")) for name, rows in sources.items()}
     values = union_labelled("dictionary", columns).dropna().distinct()
-    numbered = number_rows(values, "dictionary", ["value"], "code")
-    return numbered.withColumn("code", F.col("code") - 1)
+    numbered = sliced_total(values, "dictionary", ["value"], "code")
+    return numbered.withColumn("code", checked_int(F.col("code") - 1))
 
 
-def id_dictionaries(features: DataFrame, history: DataFrame) -> DataFrame:
-    """Users and categories of the feature table, and all items of the property history."""
+def id_dictionaries(
+    features: DataFrame, history: DataFrame, items: DataFrame | None = None
+) -> DataFrame:
+    """Users and categories of the feature table, and all items of the property history.
+
+    If the feature table's distinct ``items`` are at hand, the categories are read from them.
+    """
+    categories = features if items is None else items
     return build_dictionaries(
-        user_id=features, item_id=history, categoryid=features, parentid=features
+        user_id=features, item_id=history, categoryid=categories, parentid=categories
     )
 
 

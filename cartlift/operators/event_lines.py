@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlift.operators.ordering import running_total
 from cartlift.sources import schemas
+from cartlift.sources.storage import materialize
 
 HEADER = ",".join(schemas.RAW_EVENTS.fieldNames())
 
@@ -12,15 +14,32 @@ _FIELD_PATTERNS = ("[0-9]+", "[0-9]+", f"(?:{'|'.join(schemas.EVENT_TYPES)})", "
 _LINE_PATTERN = r"\A" + ",".join(f'(?:{field}|"{field}")' for field in _FIELD_PATTERNS) + r"\z"
 
 
+def number_lines(text_files: DataFrame) -> DataFrame:
+    """What ``spark.read.text`` returns, as rows of ``file_name, line_no, line``.
+
+    A large file is read in pieces, so lines are ordered by their piece and their place in it.
+    """
+    placed = text_files.select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    order = ["file_block_start", "place"]
+    numbered = running_total(materialize(placed), "file_name", order, "line_no")
+    return numbered.select(schemas.CSV_LINES.fieldNames())
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the five event columns to rows of ``file_name, line_no, line``.
 
     Empty lines and headers are skipped wherever they stand. A broken line gets five nulls. Each
-    line is judged alone: unlike in a CSV reader, a stray quote cannot swallow the next one.
+    line stands alone: unlike in a CSV reader, a stray quote cannot swallow the next one.
     """
     text = F.regexp_replace("line", r"\r\z", "")
-    fields = F.when(text.rlike(_LINE_PATTERN), F.split(F.translate(text, '"', ""), ","))
-    shaped = lines.where(~text.isin("", HEADER)).withColumn("fields", fields)
+    fields = F.when(text.rlike(_LINE_PATTERN), F.split(F.replace(text, F.lit('"')), ","))
+    # Exploding a one-element array keeps the optimizer from copying the pattern into every use.
+    shaped = lines.where(~text.isin("", HEADER)).withColumn("fields", F.explode(F.array(fields)))
 
     is_valid = F.isnotnull("fields")
     values = {}

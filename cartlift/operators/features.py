@@ -1,15 +1,19 @@
 """Cleaned events joined to what is known about their items: the table that models learn from."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlift.functions.numbers import digits_to_number, or_zero
+from cartlift.functions.times import instant
 from cartlift.operators.cleaning import calendar_features, fill_defaults
-from cartlift.operators.joins import join_hot, keep_keys
+from cartlift.operators.joins import keep_keys
 from cartlift.operators.properties import known_items, latest_properties
 from cartlift.sources import schemas
+from cartlift.sources.storage import materialize
 
 
 def events_with_known_items(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -36,8 +40,12 @@ def item_catalogue(
 
 
 def enrich_events(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The events on catalogued items, each with its item's latest state. Works on streams too."""
-    return join_hot(events, catalogue, "item_id").select(schemas.ENRICHED_EVENTS.fieldNames())
+    """The events on catalogued items, each with its item's latest state. Works on streams too.
+
+    The catalogue is stored first, so that Spark picks the join by its true size.
+    """
+    enriched = events.join(materialize(catalogue), "item_id")
+    return enriched.select(schemas.ENRICHED_EVENTS.fieldNames())
 
 
 def item_event_counts(events: DataFrame) -> DataFrame:
@@ -45,36 +53,60 @@ def item_event_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("item_id").agg(F.count("*").alias("rating_count"))
 
 
+def minmax_rating(low: Column | int, high: Column | int) -> Column:
+    """``rating_count`` scaled from 0 at ``low`` to 1 at ``high``; 0 if the two are equal."""
+    return or_zero(F.try_divide(F.col("rating_count") - low, F.lit(high) - low))
+
+
 def item_ratings(events: DataFrame, items: DataFrame | None = None) -> DataFrame:
-    """Each item's event count and ``rating``, that count scaled from 0 to 1.
+    """Each item's event count and ``rating``, among all items or only the given, distinct ones.
 
-    With ``items``, one row per item, only these take part and keep their columns. All ratings
-    are 0 if all counts are equal. Pass only training events to keep later ones out of the rating.
+    Pass only training events to keep later ones out of the rating.
     """
     counts = item_event_counts(events)
     if items is not None:
-        counts = counts.join(items, "item_id")
-    count = F.col("rating_count")
-    extremes = counts.agg(F.struct(F.min(count).alias("low"), F.max(count).alias("high"))).scalar()
-    low, high = F.col("extremes.low"), F.col("extremes.high")
-    rating = or_zero(F.try_divide(count - low, high - low))
+        counts = counts.join(items, "item_id", "left_semi")
+    extremes = counts.agg(F.array(F.min("rating_count"), F.max("rating_count"))).scalar()
+    rating = minmax_rating(F.col("extremes")[0], F.col("extremes")[1])
     return counts.withColumn("extremes", extremes).withColumn("rating", rating).drop("extremes")
 
 
 def features_of_enriched(enriched: DataFrame) -> DataFrame:
-    """The feature table of events that ``enrich_events`` has prepared."""
-    return _feature_columns(join_hot(enriched, item_ratings(enriched), "item_id"))
+    """The feature table of stored events that ``enrich_events`` has prepared."""
+    ratings = materialize(item_ratings(enriched))
+    return _feature_columns(_numeric_state(enriched).join(ratings, "item_id"))
 
 
-def event_features(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The feature table of cleaned events. Items are rated first, so events are joined once.
+@dataclass(frozen=True)
+class FeatureTable:
+    """The features of cleaned events, as their join to a stored table of rated items.
 
-    Ratings and properties describe the whole period, also what happened after an event.
+    The join is left to whoever reads ``rows``, so a job that wants a few days or users joins only
+    those. Ratings and properties describe the whole period, also what followed an event.
     """
-    return _feature_columns(join_hot(events, item_ratings(events, catalogue), "item_id"))
+
+    rows: DataFrame
+    items: DataFrame
+    end: Column
+
+    @classmethod
+    def build(cls, events: DataFrame, catalogue: DataFrame) -> Self:
+        """Rate the catalogued items, and find the ``end`` time of their events on the way."""
+        activity = events.groupBy("item_id").agg(
+            F.count("*").alias("rating_count"), F.max("timestamp").alias("last_event")
+        )
+        items = materialize(activity.join(_numeric_state(catalogue), "item_id"))
+        low, high, end = items.agg(
+            F.min("rating_count"), F.max("rating_count"), F.unix_micros(F.max("last_event"))
+        ).first()
+        items = items.withColumn("rating", minmax_rating(low or 0, high or 0))
+        return cls(_feature_columns(events.join(items, "item_id")), items, instant(end))
+
+
+def _numeric_state(rows: DataFrame) -> DataFrame:
+    numeric = rows.withColumn("available", digits_to_number(F.col("available"), "int"))
+    return fill_defaults(numeric, "available", "parentid")
 
 
 def _feature_columns(rated: DataFrame) -> DataFrame:
-    numeric = rated.withColumn("available", digits_to_number(F.col("available"), "int"))
-    filled = fill_defaults(numeric, "available", "parentid")
-    return calendar_features(filled).select(schemas.EVENT_FEATURES.fieldNames())
+    return calendar_features(rated).select(schemas.EVENT_FEATURES.fieldNames())

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlift.functions.numbers import or_zero
+from cartlift.functions.numbers import checked_int
 from cartlift.sources.storage import materialize
 
 Order = Sequence[Column | str]
 
+# A group counts as hot if it is among this many largest and has more than this many rows.
+MAX_HOT_GROUPS = 10_000
+HOT_GROUP_ROWS = 50_000
+
 
 def top_k(rows: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows, numbered from 1. The window sees only those ``k`` rows."""
@@ -34,52 +38,59 @@ def top_k_per_group(
 
 
 def number_rows(rows: DataFrame, key: str, order: Order, name: str = "rank") -> DataFrame:
-    """Number all rows of each group from 1, without bringing a group into one task."""
-    overflow = F.raise_error(f"A group of {key} has more rows than a 32-bit {name} can number")
-    numbered = running_total(rows, key, order, name)
-    return numbered.withColumn(name, F.coalesce(F.col(name).try_cast("int"), overflow))
+    """Number all rows of each group from 1, without bringing a hot group into one task."""
+    return running_total(rows, key, order, name).withColumn(name, checked_int(F.col(name)))
 
 
 def running_total(
-    rows: DataFrame, key: str, order: Order, name: str, weight: Column | None = None
+    rows: DataFrame, key: str, order: Order, name: str, weight: Column | int = 1
 ) -> DataFrame:
-    """Add the sum of ``weight`` (1 by default) over each row and the earlier rows of its group.
+    """Add the sum of ``weight`` over each row and the earlier rows of its group.
 
-    The rows are cut into ranges of even size, so a hot group spreads over many slices. Each
-    slice is summed by itself and then shifted by what its group has in earlier slices. The key
-    must not be null.
+    Ordinary groups take one shuffle and a window; hot ones go through ``sliced_total``. The rows
+    are read more than once, so pass stored ones. The key must not be null.
+    """
+    large = rows.groupBy(key).count().where(F.col("count") > HOT_GROUP_ROWS)
+    hot_keys = [row[key] for row in large.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)]
+    total = F.sum(F.lit(weight)).over(_rows_so_far([key], order))
+    if not hot_keys:
+        return rows.withColumn(name, total)
+    is_hot = F.col(key).isin(hot_keys)
+    hot = sliced_total(rows.where(is_hot), key, order, name, weight)
+    return rows.where(~is_hot).withColumn(name, total).unionByName(hot)
+
+
+def sliced_total(
+    rows: DataFrame, key: str, order: Order, name: str, weight: Column | int = 1
+) -> DataFrame:
+    """``running_total`` for at most ``MAX_HOT_GROUPS`` groups of any size.
+
+    The rows are cut into ranges of even size, so a large group spreads over many slices. Each
+    slice is summed by itself and then shifted by what its group has in earlier slices.
     """
-    weight = F.lit(1) if weight is None else weight
     # The source partition breaks ties, so that even a flood of equal rows is split. Range bounds
-    # are sampled anew for each execution; writing the slices fixes them for all readers below.
+    # are sampled anew for each execution; writing the slices fixes them for both readers below.
     sliced = materialize(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(key, *order, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
+    weights = F.sum(F.lit(weight))
+    # At most one row per group plus one per slice, so it is safe to broadcast.
+    slices = sliced.groupBy(key, "_slice").agg(weights.alias("_total"))
+    earlier = F.sum("_total").over(_rows_so_far([key], ["_slice"])) - F.col("_total")
+    offsets = F.broadcast(slices.select(key, "_slice", earlier.alias("_offset")))
 
-    # Only a group that opens a slice can have begun earlier, so both broadcast tables are bounded
-    # by the number of slices.
-    openers = sliced.groupBy("_slice").agg(F.min(key).alias(key)).select(key)
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.join(F.broadcast(openers), key, "left_semi")
-        .groupBy(key, "_slice")
-        .agg(F.sum(weight).alias("_total"))
-        .select(key, "_slice", F.sum("_total").over(earlier).alias("_offset"))
-    )
-
-    within_slice = (
-        Window.partitionBy(key, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    total = or_zero("_offset") + F.sum(weight).over(within_slice)
-    shifted = sliced.join(F.broadcast(offsets), [key, "_slice"], "left")
-    return shifted.select(*rows.columns, total.alias(name))
+    total = F.col("_offset") + weights.over(_rows_so_far([key, "_slice"], order))
+    return sliced.join(offsets, [key, "_slice"]).select(*rows.columns, total.alias(name))
 
 
 def most_frequent(rows: DataFrame, column: str) -> Column:
     """Scalar subquery: the column's most frequent value; the lowest one on a tie."""
     counts = rows.groupBy(column).count()
     return counts.orderBy(F.desc("count"), column).limit(1).select(column).scalar()
+
+
+def _rows_so_far(keys: list[str], order: Order) -> WindowSpec:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

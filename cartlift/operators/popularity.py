@@ -34,9 +34,9 @@ def top_items_by_users(events: DataFrame, k: int = 10) -> DataFrame:
 
 def top_items_by_cart_users(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items that the most users carted, and whether each is among the ``k`` most seen."""
-    overall = top_items_by_users(events, k).agg(F.collect_list("item_id")).scalar()
+    overall = top_items_by_users(events, k).select("item_id", F.lit(True).alias("in_overall_top"))
     carted = top_items_by_users(events.where("target = 1"), k)
-    return carted.withColumn("in_overall_top", F.array_contains(overall, F.col("item_id")))
+    return carted.join(overall, "item_id", "left").fillna({"in_overall_top": False})
 
 
 def top_items_by_rating(features: DataFrame, k: int = 10) -> DataFrame:

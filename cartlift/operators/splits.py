@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlift.functions.numbers import or_zero
-from cartlift.functions.times import days_before
+from cartlift.functions.times import days_before, instant
 
 TRAIN = "train"
 TEST = "test"
@@ -55,8 +55,7 @@ def latest_time(events: DataFrame, items: DataFrame | None = None) -> Column:
     if items is not None:
         per_item = events.groupBy("item_id").agg(F.max("timestamp").alias("timestamp"))
         events = per_item.join(items, "item_id", "left_semi")
-    micros = events.agg(F.unix_micros(F.max("timestamp"))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    return instant(events.agg(F.unix_micros(F.max("timestamp"))).first()[0])
 
 
 def part(events: DataFrame, *splits: str) -> DataFrame:

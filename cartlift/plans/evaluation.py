@@ -1,4 +1,4 @@
-"""Judging the popular list and the stored personal lists on the study's later events.
+"""Evaluating the popular list and the stored personal lists on the study's later events.
 
 Reports with a column ``counting`` come twice: with 'rows' every repeat of an item counts, and
 with 'pairs' each user and item counts once.
@@ -108,7 +108,7 @@ def metrics_report(
 def record_metrics(
     out: Folder, run: str, events: DataFrame, popular: DataFrame, recs: DataFrame
 ) -> None:
-    """Judge both lists on events in train, labels and holdout; write a JSON object per model."""
+    """Score both lists on events in train, labels and holdout; write a JSON object per model."""
     history, truth = splits.inference_history(events), splits.part(events, splits.HOLDOUT)
     metrics = evaluation.model_metrics(
         evaluation.popular_list_metrics(evaluation.cold_hit_ratio(events, popular)),

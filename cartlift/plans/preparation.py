@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.operators import behaviour, candidates, encoding, popularity, splits
-from cartlift.operators.joins import join_hot, union_labelled
-from cartlift.plans.study_data import StudyData, ranking_rows, training_rows
+from cartlift.operators.joins import union_labelled
+from cartlift.plans.ranker_steps import study_ranking_rows, study_training_rows
+from cartlift.plans.study_data import StudyData
 from cartlift.session import concurrently
 from cartlift.sources import schemas
 from cartlift.sources.run_records import check_run_name, write_record
@@ -20,7 +21,7 @@ def research_event_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the study's feature table as CSV."""
-    rows = StudyData(spark, data_dir).features()
+    rows = StudyData(spark, data_dir).feature_table.rows
     return Folder.for_output(spark, output_dir).write_csv("study_features", rows)
 
 
@@ -37,10 +38,7 @@ def split_and_encode(
 
 def id_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the dictionaries that give users, items, categories and parents dense codes."""
-    study = StudyData(spark, data_dir)
-    ids = materialize(study.features().select("user_id", "categoryid", "parentid"))
-    dictionaries = encoding.id_dictionaries(ids, study.history)
-    return Folder.for_output(spark, output_dir).write_parquet("dictionaries", dictionaries)
+    return StudyData(spark, data_dir).write_dictionaries(Folder.for_output(spark, output_dir))
 
 
 def cold_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +67,7 @@ def target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_by_rating(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The best-rated items with their first feature row, overall and among the carts."""
-    rows = StudyData(spark, data_dir).features()
+    rows = StudyData(spark, data_dir).feature_table.rows
     scopes = {"all": rows, "carts": rows.where("target = 1")}
     tops = {scope: popularity.top_items_by_rating(part, k) for scope, part in scopes.items()}
     return union_labelled("scope", tops)
@@ -78,7 +76,7 @@ def top_items_by_rating(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity span, event count and taste for popular items in the training period."""
     study = StudyData(spark, data_dir)
-    return candidates.user_features(join_hot(study.all_train(), study.ratings(), "item_id"))
+    return candidates.user_features(study.all_train().join(materialize(study.ratings()), "item_id"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,51 +90,42 @@ def training_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the labelled sample: the label period's carts, and one other event per cart user."""
-    split, dictionaries = split_features(StudyData(spark, data_dir))
-    rows = encode_candidates(training_rows(split), dictionaries)
-    return Folder.for_output(spark, output_dir).write_parquet("training_set", rows)
+    out = Folder.for_output(spark, output_dir)
+    [written] = StudyData(spark, data_dir).write_candidates(out, training_set=study_training_rows)
+    return written
 
 
 def ranking_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the rows to score: all past events of the users who are active in the holdout."""
-    split, dictionaries = split_features(StudyData(spark, data_dir))
-    rows = encode_candidates(ranking_rows(split), dictionaries)
-    return Folder.for_output(spark, output_dir).write_parquet("ranking_set", rows)
-
-
-def split_features(study: StudyData) -> tuple[DataFrame, DataFrame]:
-    """The stored feature table in train, labels and holdout, and the dictionaries of its ids."""
-    rows = materialize(study.features())
-    dictionaries = materialize(encoding.id_dictionaries(rows, study.history))
-    return splits.split_labels_holdout(splits.split_at_date(rows)), dictionaries
-
-
-def encode_candidates(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Candidates with their codes. Encoding them is cheaper than encoding all events."""
-    return encoding.encode_ids(rows, dictionaries).select(schemas.CANDIDATES.fieldNames())
+    out = Folder.for_output(spark, output_dir)
+    [written] = StudyData(spark, data_dir).write_candidates(out, ranking_set=study_ranking_rows)
+    return written
 
 
 def split_exported_features(out: Folder, history: DataFrame, run: str) -> DataFrame:
     """From the folder's exported features, write dictionaries, splits, cold users and their sizes.
 
-    The CSV exports are for people and other tools; later stages read ``encoded_events``.
+    The export is parsed only once, into ``split_features``, which later stages read too.
     """
-    rows = materialize(out.read_csv("study_features", schemas.EVENT_FEATURES))
-    dictionaries = out.write_parquet("dictionaries", encoding.id_dictionaries(rows, history))
-    split = splits.split_at_date(encoding.encode_ids(rows, dictionaries))
-    encoded = out.write_parquet("encoded_events", split, partition_by="split")
-    sizes = encoded.agg(
+    exported = out.read_csv("study_features", schemas.EVENT_FEATURES)
+    split = out.write_parquet("split_features", splits.split_at_date(exported))
+    sizes = split.agg(
         F.count_if(F.col("split") == splits.TRAIN).alias("train_size"),
         F.count_if(F.col("split") == splits.TEST).alias("test_size"),
         F.lit(schemas.ENCODED_EVENTS.fieldNames()).alias("columns"),
     )
+    dictionaries, *_ = concurrently(
+        out.spark,
+        lambda: out.write_parquet("dictionaries", encoding.id_dictionaries(split, history)),
+        partial(out.write_csv, "cold_users", splits.cold_users(split)),
+        partial(write_record, out, "split_sizes", run, sizes),
+    )
+    encoded = encoding.encode_ids(split, dictionaries)
     concurrently(
         out.spark,
         partial(out.write_csv, "train_events", splits.part(encoded, splits.TRAIN)),
         partial(out.write_csv, "test_events", splits.part(encoded, splits.TEST)),
-        partial(out.write_csv, "cold_users", splits.cold_users(encoded)),
-        partial(write_record, out, "split_sizes", run, sizes),
     )
     return encoded

@@ -9,22 +9,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlift.operators import candidates, features, splits
+from cartlift.operators import features, splits
 from cartlift.operators.cleaning import clean_events, clean_properties
-from cartlift.operators.encoding import encode_ids, id_dictionaries
+from cartlift.operators.encoding import id_dictionaries
 from cartlift.operators.properties import dedup_property_history, known_items
-from cartlift.operators.ranker import Ranker
-from cartlift.operators.ranking import rank_per_user
+from cartlift.plans import ranker_steps as steps
 from cartlift.plans.ingestion import read_staged, stage_sources
 from cartlift.plans.progress import Report, resumable_run
 from cartlift.session import concurrently
 from cartlift.sources import schemas
 from cartlift.sources.database import ShopDatabase
 from cartlift.sources.shop import Shop
-from cartlift.sources.storage import Folder, materialize
+from cartlift.sources.storage import Folder
 
 RETRAINING_TREES = 3500
-SAMPLE_SEED = 0
 
 
 def retrain_ranker(
@@ -38,7 +36,21 @@ def retrain_ranker(
     return retrain(Shop(spark, data_dir), Folder.for_output(spark, output_dir), data_dir, trees)
 
 
-def transform_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrain_from_database(
+    spark: SparkSession,
+    url: str,
+    output_dir: str | None = None,
+    *,
+    run: str = "scheduled",
+    trees: int = RETRAINING_TREES,
+) -> DataFrame:
+    """The same retraining, with the sources extracted from the database at a JDBC URL."""
+    return retrain(ShopDatabase(spark, url), Folder.for_output(spark, output_dir), run, trees)
+
+
+def transform_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean the events, drop those on unknown items, and add each item's latest state."""
     shop = Shop(spark, data_dir)
     out = Folder.for_output(spark, output_dir)
@@ -47,7 +59,7 @@ def transform_events(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def event_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feature table: flags, item properties, calendar fields and a popularity rating."""
-    rows = _features(Shop(spark, data_dir))
+    rows = _feature_table(Shop(spark, data_dir)).rows
     return Folder.for_output(spark, output_dir).write_parquet("event_features", rows)
 
 
@@ -65,16 +77,16 @@ def retrain_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the labelled sample: all recent carts, and one random other event per cart user."""
-    split, dictionaries = _split_sources(Shop(spark, data_dir))
-    return _write_training_set(Folder.for_output(spark, output_dir), split, dictionaries)
+    shop, out = Shop(spark, data_dir), Folder.for_output(spark, output_dir)
+    return _candidates_from_sources(shop, out, training_set=steps.retraining_training_rows)
 
 
 def retrain_ranking_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the rows to score: the past events of the users who were active in the last days."""
-    split, dictionaries = _split_sources(Shop(spark, data_dir))
-    return _write_ranking_set(Folder.for_output(spark, output_dir), split, dictionaries)
+    shop, out = Shop(spark, data_dir), Folder.for_output(spark, output_dir)
+    return _candidates_from_sources(shop, out, ranking_set=steps.retraining_ranking_rows)
 
 
 def retrain(
@@ -94,24 +106,10 @@ def retrain(
         stage("transform", lambda: _transform(out, **read_staged(out)))
         stage("features", lambda: _features_stage(out))
         stage("split", lambda: _split_stage(out))
-        stage("fit", lambda: fit_and_rank(out, trees))
+        stage("fit", lambda: steps.fit_and_rank(out, trees))
     return out.read_parquet("recommendations", schemas.RECOMMENDATIONS)
 
 
-def fit_and_rank(out: Folder, trees: int) -> DataFrame:
-    """Fit and save a ranker on the folder's ``training_set``, and rank its ``ranking_set``."""
-    ranker = Ranker.fit(out.read_parquet("training_set", schemas.CANDIDATES), trees)
-
-    def publish() -> DataFrame:
-        scored = ranker.score(out.read_parquet("ranking_set", schemas.CANDIDATES))
-        # Ranking reads its input twice, and scoring is the expensive part.
-        scores = materialize(scored.select(schemas.SCORES.fieldNames()))
-        return out.write_parquet("recommendations", rank_per_user(scores))
-
-    recommendations, _ = concurrently(out.spark, publish, partial(ranker.save, out.child("ranker")))
-    return recommendations
-
-
 def _transform(
     out: Folder, events: DataFrame, items: DataFrame, category_tree: DataFrame
 ) -> DataFrame:
@@ -134,38 +132,26 @@ def _features_stage(out: Folder) -> None:
 def _split_stage(out: Folder) -> None:
     rows = out.read_parquet("event_features", schemas.EVENT_FEATURES)
     history = out.read_parquet("property_history", schemas.PROPERTY_HISTORY)
-    dictionaries = out.write_parquet("dictionaries", id_dictionaries(rows, history))
-    split = splits.split_tail_days(rows)
-    concurrently(
-        out.spark,
-        partial(_write_training_set, out, split, dictionaries),
-        partial(_write_ranking_set, out, split, dictionaries),
+    steps.write_candidates(
+        out,
+        splits.split_tail_days(rows),
+        lambda: out.write_parquet("dictionaries", id_dictionaries(rows, history)),
+        training_set=steps.retraining_training_rows,
+        ranking_set=steps.retraining_ranking_rows,
     )
 
 
-def _features(shop: Shop) -> DataFrame:
+def _feature_table(shop: Shop) -> features.FeatureTable:
     catalogue = features.item_catalogue(clean_properties(shop.properties()), shop.category_tree())
-    return features.event_features(clean_events(shop.events()), catalogue)
-
+    return features.FeatureTable.build(clean_events(shop.events()), catalogue)
 
-def _split_sources(shop: Shop) -> tuple[DataFrame, DataFrame]:
-    rows = materialize(_features(shop))
-    dictionaries = materialize(id_dictionaries(rows, clean_properties(shop.properties())))
-    return splits.split_tail_days(rows), dictionaries
 
+def _candidates_from_sources(shop: Shop, out: Folder, **recipe: steps.Recipe) -> DataFrame:
+    table, history = _feature_table(shop), clean_properties(shop.properties())
 
-def _write_training_set(out: Folder, split: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    sample = candidates.candidates_for_train(splits.part(split, splits.LABELS), seed=SAMPLE_SEED)
-    return out.write_parquet("training_set", _complete(sample, dictionaries))
+    def dictionaries() -> DataFrame:
+        return out.write_parquet("dictionaries", id_dictionaries(table.rows, history, table.items))
 
-
-def _write_ranking_set(out: Folder, split: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    holdout = splits.part(split, splits.HOLDOUT)
-    rows = candidates.candidates_to_rank(splits.inference_history(split), holdout)
-    return out.write_parquet("ranking_set", _complete(rows, dictionaries))
-
-
-def _complete(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Add user features and codes. Encoding comes last, when the fewest rows are left."""
-    described = candidates.attach_nontarget_user_features(rows)
-    return encode_ids(described, dictionaries).select(schemas.CANDIDATES.fieldNames())
+    split = splits.split_tail_days(table.rows, end=table.end)
+    [written] = steps.write_candidates(out, split, dictionaries, **recipe)
+    return written

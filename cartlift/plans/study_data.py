@@ -4,18 +4,21 @@ The study keeps the events on items with one of the common properties. It trains
 a fixed date, and holds out the last three days of the later ones.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cartlift.operators import candidates, factors, features, popularity, splits
+from cartlift.operators import factors, features, popularity, splits
 from cartlift.operators.cleaning import clean_events, clean_properties
+from cartlift.operators.encoding import id_dictionaries
 from cartlift.operators.properties import COMMON_PROPERTIES, known_items
+from cartlift.plans.ranker_steps import Recipe, write_candidates
 from cartlift.sources.shop import Shop
+from cartlift.sources.storage import Folder
 
 
 class StudyData:
-    """Lazy views of the study's data. Only ``end`` starts a Spark job, once."""
+    """Lazy views of the study's data. ``end`` and ``feature_table`` start Spark jobs, each once."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.shop = Shop(spark, data_dir)
@@ -28,6 +31,13 @@ class StudyData:
         """The minute of the latest kept event."""
         return splits.latest_time(self.all_events, self.items)
 
+    @cached_property
+    def feature_table(self) -> features.FeatureTable:
+        """The feature table of the kept events."""
+        tree = self.shop.category_tree()
+        catalogue = features.item_catalogue(self.history, tree, COMMON_PROPERTIES)
+        return features.FeatureTable.build(self.all_events, catalogue)
+
     def kept(self, events: DataFrame | None = None) -> DataFrame:
         """The events on the study's items; by default all of them, split into train and test."""
         events = self.all_events if events is None else events
@@ -37,12 +47,6 @@ class StudyData:
         """The events with their test split divided into labels and holdout."""
         return splits.split_labels_holdout(events, end=self.end)
 
-    def features(self) -> DataFrame:
-        """The feature table of the kept events."""
-        tree = self.shop.category_tree()
-        catalogue = features.item_catalogue(self.history, tree, COMMON_PROPERTIES)
-        return features.event_features(self.all_events, catalogue)
-
     def ratings(self) -> DataFrame:
         """The kept items' ratings. A join with them keeps just the kept events."""
         return features.item_ratings(self.all_events, self.items)
@@ -64,21 +68,15 @@ class StudyData:
         """The user-item strengths of the training period."""
         return factors.interaction_matrix(self.all_train(), self.ratings())
 
-
-def training_rows(split: DataFrame) -> DataFrame:
-    """The labelled sample, with user features from the training period before it."""
-    sample = candidates.candidates_for_train(splits.part(split, splits.LABELS))
-    return candidates.attach_user_features(sample, splits.part(split, splits.TRAIN))
-
-
-def ranking_rows(split: DataFrame) -> DataFrame:
-    """The past events of the holdout's users, with user features from all of these events."""
-    holdout = splits.part(split, splits.HOLDOUT)
-    rows = candidates.candidates_to_rank(splits.inference_history(split), holdout)
-    return candidates.attach_user_features(rows, rows)
-
-
-def holdout_rows(split: DataFrame) -> DataFrame:
-    """The holdout's events, with user features from everything before it."""
-    holdout = splits.part(split, splits.HOLDOUT)
-    return candidates.attach_user_features(holdout, splits.inference_history(split))
+    def write_dictionaries(self, out: Folder) -> DataFrame:
+        """Write the dictionaries of the feature table's ids."""
+        table = self.feature_table
+        return out.write_parquet(
+            "dictionaries", id_dictionaries(table.rows, self.history, table.items)
+        )
+
+    def write_candidates(self, out: Folder, **recipes: Recipe) -> list[DataFrame]:
+        """Write one table of candidates per recipe, and the dictionaries of their codes."""
+        table = self.feature_table
+        split = splits.split_labels_holdout(splits.split_at_date(table.rows), end=table.end)
+        return write_candidates(out, split, partial(self.write_dictionaries, out), **recipes)

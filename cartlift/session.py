@@ -14,12 +14,19 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The jobs run many short queries, for which these two save a good part of the planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def get_session(name: str = "cartlift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
-    spark = builder.getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     enable_skew_handling(spark)
     return spark
 

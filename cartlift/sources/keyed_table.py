@@ -41,11 +41,11 @@ class KeyedTable:
     def next_version(self) -> int:
         return max(self._live_versions(), default=-1) + 1
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace rows, one per key. A version that is committed already is skipped."""
+    def upsert(self, rows: DataFrame, version: int) -> bool:
+        """Insert or replace rows, one per key. False, and no change, if the version exists."""
         live = self._live_versions()
         if version <= max(live, default=-1):
-            return
+            return False
         rows = rows.select(self.schema.fieldNames())
         is_snapshot = len(live) >= self.snapshot_every
         if is_snapshot:
@@ -53,6 +53,7 @@ class KeyedTable:
             rows = self._newest(self._stored(live).unionByName(changed))
         self.folder.write_parquet(f"{_VERSION_PREFIX}{version}", rows)
         self._version_folder(version).write_note(_COMMIT_NOTE, {"snapshot": is_snapshot})
+        return True
 
     def _live_versions(self) -> list[int]:
         """The committed versions, from the newest back to the last snapshot."""

@@ -71,10 +71,10 @@ EVENT_FEATURES = schema(
     rating=DOUBLE,
     target=INT,
 )
+SPLIT_FEATURES = schema(EVENT_FEATURES, split=STRING)
 ENCODED_EVENTS = schema(
     EVENT_FEATURES, user_id_enc=INT, item_id_enc=INT, categoryid_enc=INT, parentid_enc=INT
 )
-SPLIT_EVENTS = schema(ENCODED_EVENTS, split=STRING)
 CANDIDATES = schema(
     ENCODED_EVENTS, item_id_week=DOUBLE, item_viewed=BIGINT, rating_avg=DOUBLE, rating_std=DOUBLE
 )

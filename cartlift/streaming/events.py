@@ -8,7 +8,7 @@ from cartlift.operators.behaviour import daily_funnel
 from cartlift.operators.cleaning import clean_events, clean_properties
 from cartlift.operators.features import enrich_events, item_catalogue
 from cartlift.sources import schemas
-from cartlift.sources.storage import Folder, materialize
+from cartlift.sources.storage import Folder
 from cartlift.streaming.live_table import LiveTable, checkpointed, upserted
 
 
@@ -20,7 +20,7 @@ def stream_transform_events(
     The items' state is computed once, here; call this again to pick up newer properties.
     """
     name = "transformed_events"
-    catalogue = materialize(item_catalogue(clean_properties(raw_properties), tree))
+    catalogue = item_catalogue(clean_properties(raw_properties), tree)
     enriched = enrich_events(clean_events(raw_events), catalogue)
     writer = checkpointed(enriched, out, name).format("parquet").option("path", out.path_of(name))
     return LiveTable(writer, partial(out.read_parquet, name, schemas.ENRICHED_EVENTS))

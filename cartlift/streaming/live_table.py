@@ -46,5 +46,11 @@ def checkpointed(stream: DataFrame, out: Folder, name: str) -> DataStreamWriter:
 def upserted(aggregate: DataFrame, out: Folder, name: str, keys: list[str]) -> LiveTable:
     """A streaming aggregate as a table, into which each batch upserts the groups it changed."""
     table = KeyedTable(out.child(name), aggregate.schema, keys)
-    writer = checkpointed(aggregate, out, name).outputMode("update").foreachBatch(table.upsert)
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        if not table.upsert(changes, batch_id):
+            # The aggregate's state only advances if the batch is computed, even a replayed one.
+            changes.write.format("noop").mode("append").save()
+
+    writer = checkpointed(aggregate, out, name).outputMode("update").foreachBatch(update)
     return LiveTable(writer, table.read)

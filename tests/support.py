@@ -38,16 +38,16 @@ def write_shop(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def run_sql(data_dir: str, sql: str, **extra: DataFrame) -> pa.Table:
-    """Run a statement in DuckDB over a shop's tables and further named results."""
+    """Run a statement in DuckDB over a shop's tables, of which ``extra`` can replace some."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
+        for name in TABLE_SCHEMAS.keys() - extra.keys():
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
         for name, rows in extra.items():
             connection.register(name, _naive_times(rows.toArrow()))
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
