@@ -73,11 +73,12 @@ def events_of_users(events: DataFrame, others: DataFrame) -> DataFrame:
     These users are stored first. If they turn out to be few, the events need no shuffle.
     """
     users = materialize(others.select("user_id").distinct())
-    return events.join(users, "user_id", "left_semi").select(events.columns)
+    return join_hot(events, users, "user_id", "left_semi")
 
 
 def balanced_class_weights(sample: DataFrame) -> DataFrame:
     """Size and weight of each class, such that all classes weigh as much as the largest."""
-    classes = sample.groupBy("target").agg(F.count("*").alias("row_count"))
-    largest = classes.agg(F.max("row_count")).scalar()
-    return classes.withColumn("weight", largest / F.col("row_count"))
+    sizes = sample.agg(F.array(*(F.count_if(F.col("target") == t) for t in (0, 1))).alias("sizes"))
+    classes = sizes.select(F.posexplode("sizes").alias("target", "row_count"), "sizes")
+    weight = F.array_max("sizes") / F.col("row_count")
+    return classes.where("row_count > 0").select("target", "row_count", weight.alias("weight"))

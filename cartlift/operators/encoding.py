@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlift.functions.numbers import checked_int
-from cartlift.operators.joins import union_labelled
+from cartlift.operators.joins import join_hot, union_labelled
 from cartlift.operators.ordering import sliced_total
 
 ID_COLUMNS = ("user_id", "item_id", "categoryid", "parentid")
@@ -41,8 +41,7 @@ def encode_ids(
 ) -> DataFrame:
     """Add ``<column>_enc`` for each column; null for a value that its dictionary lacks."""
     for column in columns:
-        entries = _entries(dictionaries, column, value=column, code=f"{column}_enc")
-        rows = rows.join(entries, column, "left").select(*rows.columns, f"{column}_enc")
+        rows = join_hot(rows, _entries(dictionaries, column), column, "left")
     return rows
 
 
@@ -51,10 +50,10 @@ def decode_ids(
 ) -> DataFrame:
     """Add each column from its ``<column>_enc``; null for a code that its dictionary lacks."""
     for column in columns:
-        entries = _entries(dictionaries, column, value=column, code=f"{column}_enc")
-        rows = rows.join(entries, f"{column}_enc", "left").select(*rows.columns, column)
+        rows = join_hot(rows, _entries(dictionaries, column), f"{column}_enc", "left")
     return rows
 
 
-def _entries(dictionaries: DataFrame, name: str, value: str, code: str) -> DataFrame:
-    return dictionaries.where(F.col("dictionary") == name).select("value", "code").toDF(value, code)
+def _entries(dictionaries: DataFrame, name: str) -> DataFrame:
+    entries = dictionaries.where(F.col("dictionary") == name)
+    return entries.select("value", "code").toDF(name, f"{name}_enc")

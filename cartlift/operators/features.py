@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlift.functions.numbers import digits_to_number, or_zero
 from cartlift.functions.times import instant
 from cartlift.operators.cleaning import calendar_features, fill_defaults
-from cartlift.operators.joins import keep_keys
+from cartlift.operators.joins import join_hot, keep_keys
 from cartlift.operators.properties import known_items, latest_properties
 from cartlift.sources import schemas
 from cartlift.sources.storage import materialize
@@ -44,7 +45,7 @@ def enrich_events(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     The catalogue is stored first, so that Spark picks the join by its true size.
     """
-    enriched = events.join(materialize(catalogue), "item_id")
+    enriched = join_hot(events, materialize(catalogue), "item_id")
     return enriched.select(schemas.ENRICHED_EVENTS.fieldNames())
 
 
@@ -74,7 +75,7 @@ def item_ratings(events: DataFrame, items: DataFrame | None = None) -> DataFrame
 def features_of_enriched(enriched: DataFrame) -> DataFrame:
     """The feature table of stored events that ``enrich_events`` has prepared."""
     ratings = materialize(item_ratings(enriched))
-    return _feature_columns(_numeric_state(enriched).join(ratings, "item_id"))
+    return _feature_columns(join_hot(_numeric_state(enriched), ratings, "item_id"))
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class FeatureTable:
     those. Ratings and properties describe the whole period, also what followed an event.
     """
 
-    rows: DataFrame
+    events: DataFrame
     items: DataFrame
     end: Column
 
@@ -100,7 +101,16 @@ class FeatureTable:
             F.min("rating_count"), F.max("rating_count"), F.unix_micros(F.max("last_event"))
         ).first()
         items = items.withColumn("rating", minmax_rating(low or 0, high or 0))
-        return cls(_feature_columns(events.join(items, "item_id")), items, instant(end))
+        return cls(events, items, instant(end))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The features of all events on catalogued items."""
+        return self.describe(self.events)
+
+    def describe(self, events: DataFrame) -> DataFrame:
+        """The features of some of the events."""
+        return _feature_columns(join_hot(events, self.items, "item_id"))
 
 
 def _numeric_state(rows: DataFrame) -> DataFrame:

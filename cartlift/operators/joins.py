@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 def join_hot(
     facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows in which one key may dominate to a computed table with few rows per key.
+    """Join rows in which one id may dominate to a table with few rows per id.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight out of a shuffle. A dimension that was just grouped by the key does not: it keeps
-    its partitioning, and all facts of the hot key would meet in one task. Rebalancing it gives
-    the join a shuffle of its own, and lets Spark broadcast it if it measures small enough.
+    Spark broadcasts the dimension if it is small, and else splits the hot id over many tasks.
+    But it cannot split a join that shares the partitioning of an earlier grouping, and a later
+    top-k on that partitioning would gather the hot id again. Comparing the integer ids' bitwise
+    complements gives the same matches on a partitioning that no other step shares.
     """
-    return facts.join(dimension.hint("rebalance"), on, how)
+    names = {key: f"_{key}" for key in ([on] if isinstance(on, str) else on)}
+    same_id = [F.bitwise_not(key) == F.bitwise_not(other) for key, other in names.items()]
+    return facts.join(dimension.withColumnsRenamed(names), same_id, how).drop(*names.values())
 
 
 def keep_keys(facts: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows of ``facts`` whose key occurs in ``other``. The key may be hot on both sides."""
-    keys = other.select(key).distinct()
-    return join_hot(facts, keys, key, "left_semi").select(facts.columns)
+    return join_hot(facts, other.select(key).distinct(), key, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

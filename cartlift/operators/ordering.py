@@ -10,9 +10,8 @@ from cartlift.sources.storage import materialize
 
 Order = Sequence[Column | str]
 
-# A group counts as hot if it is among this many largest and has more than this many rows.
 MAX_HOT_GROUPS = 10_000
-HOT_GROUP_ROWS = 50_000
+MIN_HOT_GROUP_ROWS = 1_000
 
 
 def top_k(rows: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
@@ -50,8 +49,7 @@ def running_total(
     Ordinary groups take one shuffle and a window; hot ones go through ``sliced_total``. The rows
     are read more than once, so pass stored ones. The key must not be null.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > HOT_GROUP_ROWS)
-    hot_keys = [row[key] for row in large.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)]
+    hot_keys = find_hot_keys(rows, key)
     total = F.sum(F.lit(weight)).over(_rows_so_far([key], order))
     if not hot_keys:
         return rows.withColumn(name, total)
@@ -85,6 +83,18 @@ def sliced_total(
     return sliced.join(offsets, [key, "_slice"]).select(*rows.columns, total.alias(name))
 
 
+def find_hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that alone would fill half a shuffle partition.
+
+    Each has more than a fixed share of all rows, so there are fewer than ``MAX_HOT_GROUPS``.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(key).count()
+    share = sizes.agg(F.sum("count")).scalar() / min(2 * partitions, MAX_HOT_GROUPS)
+    hot = sizes.where(F.col("count") > F.greatest(share, F.lit(MIN_HOT_GROUP_ROWS)))
+    return [row[key] for row in hot.collect()]
+
+
 def most_frequent(rows: DataFrame, column: str) -> Column:
     """Scalar subquery: the column's most frequent value; the lowest one on a tie."""
     counts = rows.groupBy(column).count()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlift.operators.features import FeatureTable
 from cartlift.operators.ordering import top_k, top_k_per_group
 
 POPULAR_LIST_LENGTH = 50
@@ -39,11 +40,12 @@ def top_items_by_cart_users(events: DataFrame, k: int = 10) -> DataFrame:
     return carted.join(overall, "item_id", "left").fillna({"in_overall_top": False})
 
 
-def top_items_by_rating(features: DataFrame, k: int = 10) -> DataFrame:
-    """The first feature row of each of the ``k`` best-rated items."""
+def top_items_by_rating(table: FeatureTable, k: int = 10, carts_only: bool = False) -> DataFrame:
+    """The first feature row, or first cart, of each of the ``k`` best-rated items."""
+    events = table.events.where("target = 1") if carts_only else table.events
     first_order = ["timestamp", "user_id", "target", "istransaction"]
-    first_rows = top_k_per_group(features, "item_id", first_order, 1).drop("rank")
-    return top_k(first_rows, [F.desc("rating"), "item_id"], k).select("rank", *features.columns)
+    rows = table.describe(top_k_per_group(events, "item_id", first_order, 1))
+    return top_k(rows, [F.desc("rating"), "item_id"], k).select("rank", *rows.columns)
 
 
 def item_popularity(train: DataFrame, ratings: DataFrame) -> DataFrame:

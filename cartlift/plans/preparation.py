@@ -67,10 +67,8 @@ def target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_by_rating(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The best-rated items with their first feature row, overall and among the carts."""
-    rows = StudyData(spark, data_dir).feature_table.rows
-    scopes = {"all": rows, "carts": rows.where("target = 1")}
-    tops = {scope: popularity.top_items_by_rating(part, k) for scope, part in scopes.items()}
-    return union_labelled("scope", tops)
+    top = partial(popularity.top_items_by_rating, StudyData(spark, data_dir).feature_table, k)
+    return union_labelled("scope", {"all": top(), "carts": top(carts_only=True)})
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:

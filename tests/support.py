@@ -76,6 +76,11 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changes}

@@ -1,15 +1,17 @@
 """Operators give whole, exact results and spread their work when one key dominates."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartlift.operators import ordering
 from cartlift.operators.copies import COPIES_PER_CHUNK, repeat_rows
-from cartlift.operators.joins import join_hot
+from cartlift.operators.joins import join_hot, keep_keys
 from cartlift.operators.quality import duplicate_rows
 from cartlift.sources.storage import materialize
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, final_plan, settings
 
 ROWS = 240_000
 # These make a small table look large to adaptive execution.
@@ -70,7 +72,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed):
     joined = join_hot(skewed, skewed.groupBy("key").count(), "key")
     totals = joined.groupBy("key").agg(F.sum(F.col("score") * F.col("count")))
     assert len(totals.collect()) == 2_501
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in final_plan(totals)
+
+
+def test_a_top_k_after_a_split_join_is_still_cut_before_its_shuffle(skewed):
+    joined = keep_keys(skewed, skewed, "key")
+    top = ordering.top_k_per_group(joined, "key", ["score"], 1)
+    assert len(top.collect()) == 2_501
+    assert "skew=true" in final_plan(top)
+    assert re.search(r"WindowGroupLimit .*, Partial", final_plan(top))
 
 
 def test_many_copies_of_one_row_come_from_several_tasks(spark):

@@ -1,4 +1,4 @@
-"""Round trips through files, keyed tables and the shared folder."""
+"""Files, keyed tables and the shared folder give back what was written."""
 
 from datetime import datetime
 from types import SimpleNamespace
