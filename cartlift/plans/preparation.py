@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.operators import behaviour, candidates, encoding, popularity, splits
-from cartlift.operators.joins import union_labelled
+from cartlift.operators.joins import join_hot, union_labelled
 from cartlift.plans.ranker_steps import study_ranking_rows, study_training_rows
 from cartlift.plans.study_data import StudyData
-from cartlift.session import concurrently
+from cartlift.session import concurrently, spread
 from cartlift.sources import schemas
 from cartlift.sources.run_records import check_run_name, write_record
 from cartlift.sources.storage import Folder, materialize
@@ -21,7 +21,8 @@ def research_event_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the study's feature table as CSV."""
-    rows = StudyData(spark, data_dir).feature_table.rows
+    table = StudyData(spark, data_dir).feature_table
+    rows = table.describe(spread(table.events))
     return Folder.for_output(spark, output_dir).write_csv("study_features", rows)
 
 
@@ -74,7 +75,8 @@ def top_items_by_rating(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity span, event count and taste for popular items in the training period."""
     study = StudyData(spark, data_dir)
-    return candidates.user_features(study.all_train().join(materialize(study.ratings()), "item_id"))
+    rated = join_hot(study.all_train(), materialize(study.ratings()), "item_id")
+    return candidates.user_features(rated)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

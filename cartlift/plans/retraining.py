@@ -16,7 +16,7 @@ from cartlift.operators.properties import dedup_property_history, known_items
 from cartlift.plans import ranker_steps as steps
 from cartlift.plans.ingestion import read_staged, stage_sources
 from cartlift.plans.progress import Report, resumable_run
-from cartlift.session import concurrently
+from cartlift.session import concurrently, spread
 from cartlift.sources import schemas
 from cartlift.sources.database import ShopDatabase
 from cartlift.sources.shop import Shop
@@ -54,12 +54,13 @@ def transform_events(
     """Clean the events, drop those on unknown items, and add each item's latest state."""
     shop = Shop(spark, data_dir)
     out = Folder.for_output(spark, output_dir)
-    return _transform(out, shop.events(), shop.properties(), shop.category_tree())
+    return _transform(out, spread(shop.events()), shop.properties(), shop.category_tree())
 
 
 def event_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feature table: flags, item properties, calendar fields and a popularity rating."""
-    rows = _feature_table(Shop(spark, data_dir)).rows
+    table = _feature_table(Shop(spark, data_dir))
+    rows = table.describe(spread(table.events))
     return Folder.for_output(spark, output_dir).write_parquet("event_features", rows)
 
 
@@ -67,7 +68,7 @@ def split_tail_days(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the events of train, labels and holdout, and return the size of each split."""
     shop = Shop(spark, data_dir)
     events, items = clean_events(shop.events()), known_items(clean_properties(shop.properties()))
-    kept = features.events_with_known_items(events, items)
+    kept = features.events_with_known_items(spread(events), items)
     split = splits.split_tail_days(kept, end=splits.latest_time(events, items))
     out = Folder.for_output(spark, output_dir)
     return splits.split_summary(out.write_parquet("split_events", split, partition_by="split"))

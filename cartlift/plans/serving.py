@@ -50,10 +50,7 @@ def online_recs(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) ->
 
 def blended_recs(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Every requesting user's final list: stored items blended with neighbours of recent ones."""
-    shop = Shop(spark, data_dir)
-    users = serving.requesting_users(shop.requests())
-    lists = serving.blended_recs(users, shop.live_events(), load_stored_lists(spark, data_dir, k))
-    return serving.list_rows(lists, "user_id", "blended")
+    return recommend(serving.requesting_users(Shop(spark, data_dir).requests()), data_dir, k)
 
 
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +62,13 @@ def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend(users: DataFrame, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """The final lists of any table of distinct users, as ``user_id, position, item_id``."""
+    spark = users.sparkSession
+    live, stored = Shop(spark, data_dir).live_events(), load_stored_lists(spark, data_dir, k)
+    return serving.list_rows(serving.blended_recs(users, live, stored), "user_id", "blended")
+
+
 def load_stored_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> StoredLists:
     """The stored scores and neighbours, and the popular items, ready for lists of ``k``."""
     study = StudyData(spark, data_dir)

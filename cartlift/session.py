@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Joins on a hot user or item are split at run time, even where that costs a further shuffle.
 SKEW_SETTINGS = {
@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# ``spread`` cuts a piece into at most this many, so that small inputs make few files.
+MAX_SPREAD = 8
+
 
 def get_session(name: str = "cartlift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from ``spark-submit``."""
@@ -43,6 +46,15 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few pieces to keep half the cluster busy; else leave it.
+
+    It pays off before costly work per row, such as writing, on a file that cannot be split.
+    """
+    pieces, slots = scan.rdd.getNumPartitions(), task_slots(scan.sparkSession)
+    return scan.repartition(min(slots, MAX_SPREAD * pieces)) if 0 < 2 * pieces < slots else scan
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order.
 
