@@ -1,23 +1,31 @@
 """Times and calendar fields, always in UTC."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MILLIS_PER_MINUTE = 60_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
+def from_epoch_millis(millis: int) -> datetime:
+    """A collected time. Collecting a timestamp itself would shift it to the machine's zone."""
+    return EPOCH + timedelta(milliseconds=millis)
+
+
+def to_epoch_millis(time: datetime) -> int:
+    """A time with a zone, as the raw tables store it."""
+    return (time - EPOCH) // timedelta(milliseconds=1)
+
+
 def minute_of(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp, floored to the minute."""
     return F.timestamp_millis(millis - F.pmod(millis, F.lit(MILLIS_PER_MINUTE)))
 
 
-def instant(micros: int | None) -> Column:
-    """A literal timestamp from epoch microseconds, which no time zone can shift."""
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-
 def utc_date(time: Column) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
@@ -28,11 +36,6 @@ def utc_hour(time: Column) -> Column:
     return (F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
 
 
-def days_before(time: Column, days: int) -> Column:
-    """The instant ``days`` times 24 hours earlier."""
-    return F.timestamp_micros(F.unix_micros(time) - days * SECONDS_PER_DAY * 1_000_000)
-
-
 def whole_days_between(first: Column, last: Column) -> Column:
     """The number of complete 24-hour days from ``first`` to ``last``."""
     return F.floor((F.unix_seconds(last) - F.unix_seconds(first)) / SECONDS_PER_DAY)

@@ -30,7 +30,8 @@ def purchase_flag(events: DataFrame) -> DataFrame:
 
 def cart_target(events: DataFrame, event: str = CART) -> DataFrame:
     """Add ``target``, the label to predict: 1 for exactly that event, 0 even for a purchase."""
-    return events.withColumn("target", F.when(F.col("event") == event, 1).otherwise(0))
+    # Through a cast, unlike through a CASE, a filter on the target reaches the scan.
+    return events.withColumn("target", F.col("event").eqNullSafe(event).cast("int"))
 
 
 def calendar_features(events: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from typing import Self
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlift.functions.numbers import digits_to_number, or_zero
-from cartlift.functions.times import instant
+from cartlift.functions.times import from_epoch_millis
 from cartlift.operators.cleaning import calendar_features, fill_defaults
 from cartlift.operators.joins import join_hot, keep_keys
 from cartlift.operators.properties import known_items, latest_properties
@@ -82,13 +83,13 @@ def features_of_enriched(enriched: DataFrame) -> DataFrame:
 class FeatureTable:
     """The features of cleaned events, as their join to a stored table of rated items.
 
-    The join is left to whoever reads ``rows``, so a job that wants a few days or users joins only
-    those. Ratings and properties describe the whole period, also what followed an event.
+    The join is left to the reader, so a job that wants a few days or users joins only those.
+    Ratings and properties describe the whole period, also what followed an event.
     """
 
     events: DataFrame
     items: DataFrame
-    end: Column
+    end: datetime
 
     @classmethod
     def build(cls, events: DataFrame, catalogue: DataFrame) -> Self:
@@ -98,10 +99,10 @@ class FeatureTable:
         )
         items = materialize(activity.join(_numeric_state(catalogue), "item_id"))
         low, high, end = items.agg(
-            F.min("rating_count"), F.max("rating_count"), F.unix_micros(F.max("last_event"))
+            F.min("rating_count"), F.max("rating_count"), F.unix_millis(F.max("last_event"))
         ).first()
         items = items.withColumn("rating", minmax_rating(low or 0, high or 0))
-        return cls(events, items, instant(end))
+        return cls(events, items, from_epoch_millis(end or 0))
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -1,12 +1,23 @@
-"""Splits by time. Each adds or refines a ``split`` column, so every event is in exactly one."""
+"""Splitting events by time, and comparing the users of the periods.
 
-from datetime import UTC, datetime
+::
+
+    |------------ train ------------|-------------- test --------------|
+    |------------ train ------------|------ labels ------|-- holdout --|
+    |---------------------- history ---------------------|-- holdout --|
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlift.functions.numbers import or_zero
-from cartlift.functions.times import days_before, instant
+from cartlift.functions.times import from_epoch_millis, to_epoch_millis
+from cartlift.sources.schemas import BIGINT
 
 TRAIN = "train"
 TEST = "test"
@@ -17,60 +28,98 @@ HOLDOUT = "holdout"
 STUDY_CUT = datetime(2015, 9, 1, tzinfo=UTC)
 
 
-def split_at_date(events: DataFrame, cut: datetime | Column = STUDY_CUT) -> DataFrame:
-    """Events before ``cut`` are train; all others are test, also those without a time."""
-    is_train = F.col("timestamp") < F.lit(cut)
-    return events.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
-
-
-def split_labels_holdout(events: DataFrame, days: int = 3, end: Column | None = None) -> DataFrame:
-    """Divide test: its last ``days`` are the holdout, the rest labels for fitting the ranker.
+@dataclass(frozen=True)
+class TimeSplit:
+    """Events cut into periods. Each period includes its start; an event without a time is last.
 
-    The days are counted back from ``end``, by default the time of the latest event.
+    A period is filtered out of ``source`` before the ``steps`` are applied, so its time range
+    reaches the scan even if a step rewrites the times. The source's ``timestamp`` may be a time
+    or epoch milliseconds. Cut at whole minutes, so that flooring moves no event across a cut.
     """
-    cut = days_before(latest_time(events) if end is None else end, days)
-    split = (
-        F.when(F.col("split") == TRAIN, TRAIN)
-        .when(F.col("timestamp") < cut, LABELS)
-        .otherwise(HOLDOUT)
-    )
-    return events.withColumn("split", split)
 
+    source: DataFrame
+    test_start: datetime
+    holdout_start: datetime | None = None
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """The same periods, each passed through a further row-by-row step."""
+        return replace(self, steps=(*self.steps, step))
+
+    def with_holdout(self, end: datetime, days: int = 3) -> Self:
+        """Divide test: the last ``days`` before ``end`` are held out, and the rest gives labels."""
+        return replace(self, holdout_start=max(self.test_start, end - timedelta(days=days)))
+
+    @property
+    def train(self) -> DataFrame:
+        return self._period(end=self.test_start)
+
+    @property
+    def test(self) -> DataFrame:
+        return self._period(start=self.test_start)
+
+    @property
+    def labels(self) -> DataFrame:
+        return self._period(self.test_start, self._holdout_cut)
+
+    @property
+    def holdout(self) -> DataFrame:
+        return self._period(start=self._holdout_cut)
+
+    @property
+    def history(self) -> DataFrame:
+        """What is known when the recommendations for the holdout are made."""
+        return self._period(end=self._holdout_cut)
+
+    def labelled(self) -> DataFrame:
+        """All events with the name of their period in ``split``."""
+        events = self._period()
+        name = F.when(_before(events, self.test_start), TRAIN)
+        if self.holdout_start is None:
+            return events.withColumn("split", name.otherwise(TEST))
+        name = name.when(_before(events, self.holdout_start), LABELS)
+        return events.withColumn("split", name.otherwise(HOLDOUT))
+
+    @property
+    def _holdout_cut(self) -> datetime:
+        if self.holdout_start is None:
+            raise ValueError("This split has no holdout; see with_holdout")
+        return self.holdout_start
+
+    def _period(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        events = self.source
+        if start is not None:
+            events = events.where(~_before(events, start) | F.isnull("timestamp"))
+        if end is not None:
+            events = events.where(_before(events, end))
+        for step in self.steps:
+            events = step(events)
+        return events
+
+
+def split_at_date(events: DataFrame, cut: datetime = STUDY_CUT) -> TimeSplit:
+    """Train before a fixed time, and test from then on."""
+    return TimeSplit(events, cut)
 
-def split_tail_days(
-    events: DataFrame, test_days: int = 30, holdout_days: int = 3, end: Column | None = None
-) -> DataFrame:
-    """Train, labels and holdout, counted back from the latest event and not from midnight."""
-    end = latest_time(events) if end is None else end
-    return split_labels_holdout(
-        split_at_date(events, days_before(end, test_days)), holdout_days, end
-    )
 
+def split_tail_days(
+    events: DataFrame, end: datetime, test_days: int = 30, holdout_days: int = 3
+) -> TimeSplit:
+    """Train, labels and holdout, in days of 24 hours back from ``end`` and not from midnight."""
+    return TimeSplit(events, end - timedelta(days=test_days)).with_holdout(end, holdout_days)
 
-def latest_time(events: DataFrame, items: DataFrame | None = None) -> Column:
-    """The time of the latest event, or of the latest on one of the given items.
 
-    It is computed at once and returned as a literal, which scans can use to skip data.
-    """
+def latest_time(events: DataFrame, items: DataFrame | None = None) -> datetime:
+    """The time of the latest cleaned event, or of the latest on one of the given items."""
     if items is not None:
         per_item = events.groupBy("item_id").agg(F.max("timestamp").alias("timestamp"))
         events = per_item.join(items, "item_id", "left_semi")
-    return instant(events.agg(F.unix_micros(F.max("timestamp"))).first()[0])
-
-
-def part(events: DataFrame, *splits: str) -> DataFrame:
-    """The events of the given splits, without the ``split`` column."""
-    return events.where(F.col("split").isin(*splits)).drop("split")
-
+    return from_epoch_millis(events.agg(F.unix_millis(F.max("timestamp"))).first()[0] or 0)
 
-def inference_history(events: DataFrame) -> DataFrame:
-    """Everything before the holdout: what is known when recommendations are made."""
-    return part(events, TRAIN, LABELS)
 
-
-def split_summary(events: DataFrame) -> DataFrame:
-    """Events, distinct users, carts and the time range of every split."""
-    return events.groupBy("split").agg(
+def split_summary(labelled: DataFrame) -> DataFrame:
+    """Events, distinct users, carts and the time range of every period."""
+    return labelled.groupBy("split").agg(
         F.count("*").alias("events"),
         F.count_distinct("user_id").alias("users"),
         F.sum("target").alias("carts"),
@@ -79,20 +128,20 @@ def split_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def cold_users(events: DataFrame) -> DataFrame:
+def cold_users(labelled: DataFrame) -> DataFrame:
     """The users who first appear after the training period."""
-    return _events_per_user(events).where("train = 0").select("user_id")
+    return _events_per_user(labelled).where("train = 0").select("user_id")
 
 
-def common_users(events: DataFrame) -> DataFrame:
+def common_users(labelled: DataFrame) -> DataFrame:
     """The users with events both in and after the training period."""
-    return _events_per_user(events).where("train > 0 AND test > 0").select("user_id")
+    return _events_per_user(labelled).where("train > 0 AND test > 0").select("user_id")
 
 
-def split_user_overlap(events: DataFrame) -> DataFrame:
+def split_user_overlap(labelled: DataFrame) -> DataFrame:
     """Events and users of train and test, and how many test users are known or new."""
     in_train, in_test = F.col("train") > 0, F.col("test") > 0
-    return _events_per_user(events).agg(
+    return _events_per_user(labelled).agg(
         or_zero(F.sum("train")).alias("train_events"),
         or_zero(F.sum("test")).alias("test_events"),
         F.count_if(in_train).alias("train_users"),
@@ -102,8 +151,13 @@ def split_user_overlap(events: DataFrame) -> DataFrame:
     )
 
 
-def _events_per_user(events: DataFrame) -> DataFrame:
+def _events_per_user(labelled: DataFrame) -> DataFrame:
     is_train = F.col("split") == TRAIN
-    return events.groupBy("user_id").agg(
+    return labelled.groupBy("user_id").agg(
         F.count_if(is_train).alias("train"), F.count_if(~is_train).alias("test")
     )
+
+
+def _before(events: DataFrame, cut: datetime) -> Column:
+    is_raw = events.schema["timestamp"].dataType == BIGINT
+    return F.col("timestamp") < (to_epoch_millis(cut) if is_raw else cut)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.operators import evaluation, ranking, splits
-from cartlift.operators.cleaning import clean_events
+from cartlift.operators.candidates import events_of_users
+from cartlift.operators.cleaning import normalize_columns
 from cartlift.operators.joins import keep_keys, union_labelled
 from cartlift.operators.serving import StoredLists, blended_recs
 from cartlift.plans.preparation import DEFAULT_RUN
@@ -25,8 +26,8 @@ from cartlift.sources.storage import Folder
 def cold_events_vs_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of a new user, marked by whether the popular list holds its item."""
     study = StudyData(spark, data_dir)
-    kept = study.kept()
-    events = keep_keys(splits.part(kept, splits.TEST), splits.cold_users(kept), "user_id")
+    split = study.events()
+    events = keep_keys(split.test, splits.cold_users(split.labelled()), "user_id")
     flagged = evaluation.flag_popular_items(events, study.popular_items())
     return flagged.select("timestamp", "user_id", "event", "item_id", "hit")
 
@@ -34,7 +35,7 @@ def cold_events_vs_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new user, how much of their activity the popular list would have met."""
     study = StudyData(spark, data_dir)
-    return evaluation.cold_hit_ratio(study.kept(), study.popular_items())
+    return evaluation.cold_hit_ratio(study.events().labelled(), study.popular_items())
 
 
 def popular_list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +71,13 @@ def recs_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_seen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored recommendation, with how often its user had met the item in training."""
     study = StudyData(spark, data_dir)
-    return evaluation.flag_seen_items(study.shop.scores(), study.kept(study.all_train()))
+    return evaluation.flag_seen_items(study.shop.scores(), study.events().train)
 
 
 def novelty_at_k(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """How much of each user's top recommendations they had not seen in the training period."""
     study = StudyData(spark, data_dir)
-    train = study.kept(study.all_train())
+    train = study.events().train
     return _both_countings(partial(evaluation.novelty_at_k, study.shop.scores(), train, k))
 
 
@@ -84,11 +85,9 @@ def backtest_blended_recs(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     """How well the offline, online and blended lists foretell the carts of the holdout."""
     study = StudyData(spark, data_dir)
     shop = study.shop
-    # Past events play the part of live ones, so they keep their exact time besides the minute.
-    timed = shop.events().withColumns({"ts": F.timestamp_millis("timestamp"), "seq": F.lit(0)})
-    events = study.with_holdout(study.kept(splits.split_at_date(clean_events(timed))))
-    carts = splits.part(events, splits.HOLDOUT).where("target = 1")
-    live = keep_keys(splits.inference_history(events), carts, "user_id")
+    split = study.raw.with_holdout(study.end).then(_as_live_events).then(study.keep)
+    carts = split.holdout.where(F.col("event") == schemas.CART)
+    live = events_of_users(split.history, carts)
     stored = StoredLists.prepare(shop.scores(), study.popular_items(), shop.neighbours(), k)
     lists = blended_recs(carts.select("user_id").distinct(), live, stored)
     return evaluation.compare_lists(lists.drop("source"), carts, k)
@@ -100,21 +99,20 @@ def metrics_report(
     """Record the metrics of the popular list and the stored personal lists, one column each."""
     study = StudyData(spark, data_dir)
     out = Folder.for_output(spark, output_dir)
-    events = study.with_holdout(study.kept())
+    events = study.events_with_holdout()
     record_metrics(out, run, events, study.popular_items(), study.shop.scores())
     return read_metrics(out, run)
 
 
 def record_metrics(
-    out: Folder, run: str, events: DataFrame, popular: DataFrame, recs: DataFrame
+    out: Folder, run: str, events: splits.TimeSplit, popular: DataFrame, recs: DataFrame
 ) -> None:
     """Score both lists on events in train, labels and holdout; write a JSON object per model."""
-    history, truth = splits.inference_history(events), splits.part(events, splits.HOLDOUT)
     metrics = evaluation.model_metrics(
-        evaluation.popular_list_metrics(evaluation.cold_hit_ratio(events, popular)),
-        evaluation.precision_recall_at_k(history, truth, recs),
+        evaluation.popular_list_metrics(evaluation.cold_hit_ratio(events.labelled(), popular)),
+        evaluation.precision_recall_at_k(events.history, events.holdout, recs),
         evaluation.recs_coverage(recs),
-        evaluation.novelty_at_k(recs, splits.part(events, splits.TRAIN)),
+        evaluation.novelty_at_k(recs, events.train),
     )
     write_record(out, "metrics", run, metrics, partition_by="model")
 
@@ -127,8 +125,14 @@ def read_metrics(out: Folder, run: str) -> DataFrame:
 
 def _history_and_truth(study: StudyData) -> tuple[DataFrame, DataFrame]:
     """History is only asked which of the truth's items it holds, so it needs no filtering."""
-    events = study.with_holdout(study.all_events)
-    return splits.inference_history(events), study.kept(splits.part(events, splits.HOLDOUT))
+    split = study.raw.with_holdout(study.end).then(normalize_columns)
+    return split.history, study.keep(split.holdout)
+
+
+def _as_live_events(raw: DataFrame) -> DataFrame:
+    """Past events in the part of live ones, at their exact time."""
+    times = {"ts": F.timestamp_millis("timestamp"), "seq": F.lit(0)}
+    return normalize_columns(raw).withColumns(times)
 
 
 def _both_countings(report: Callable[[bool], DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.operators import behaviour, candidates, encoding, popularity, splits
+from cartlift.operators.cleaning import clean_events
 from cartlift.operators.joins import join_hot, union_labelled
 from cartlift.plans.ranker_steps import study_ranking_rows, study_training_rows
 from cartlift.plans.study_data import StudyData
@@ -33,7 +34,7 @@ def split_and_encode(
     check_run_name(run)
     out = Folder.for_output(spark, output_dir)
     research_event_features(spark, data_dir, out.path)
-    encoded = split_exported_features(out, StudyData(spark, data_dir).history, run)
+    encoded = split_exported_features(out, StudyData(spark, data_dir).properties, run)
     return encoded.select("split", *schemas.ENCODED_EVENTS.fieldNames())
 
 
@@ -44,25 +45,25 @@ def id_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def cold_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the users who first appear after the training period, and so need the popular list."""
-    users = splits.cold_users(StudyData(spark, data_dir).kept())
+    users = splits.cold_users(StudyData(spark, data_dir).events().labelled())
     return Folder.for_output(spark, output_dir).write_csv("cold_users", users)
 
 
 def common_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who return after the training period, and so can get a personal list."""
-    return splits.common_users(StudyData(spark, data_dir).kept())
+    return splits.common_users(StudyData(spark, data_dir).events().labelled())
 
 
 def split_user_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and users of train and test, and how many test users are known or new."""
-    return splits.split_user_overlap(StudyData(spark, data_dir).kept())
+    return splits.split_user_overlap(StudyData(spark, data_dir).events().labelled())
 
 
 def target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare carts are: in the whole log, and in the study's train, labels and holdout."""
     study = StudyData(spark, data_dir)
-    whole_log = study.all_events.withColumn("split", F.lit("all"))
-    scopes = whole_log.unionByName(study.with_holdout(study.kept()))
+    whole_log = clean_events(study.shop.events()).withColumn("split", F.lit("all"))
+    scopes = whole_log.unionByName(study.events_with_holdout().labelled())
     return behaviour.target_balance(scopes.withColumnRenamed("split", "scope"), "scope")
 
 
@@ -75,14 +76,13 @@ def top_items_by_rating(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity span, event count and taste for popular items in the training period."""
     study = StudyData(spark, data_dir)
-    rated = join_hot(study.all_train(), materialize(study.ratings()), "item_id")
+    rated = join_hot(clean_events(study.raw.train), materialize(study.ratings()), "item_id")
     return candidates.user_features(rated)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classes of the ranker's training sample, with the weights that balance them."""
-    study = StudyData(spark, data_dir)
-    labels = splits.part(study.with_holdout(study.kept()), splits.LABELS)
+    labels = StudyData(spark, data_dir).events_with_holdout().labels
     return candidates.balanced_class_weights(candidates.candidates_for_train(labels))
 
 
@@ -104,28 +104,29 @@ def ranking_candidates(
     return written
 
 
-def split_exported_features(out: Folder, history: DataFrame, run: str) -> DataFrame:
+def split_exported_features(out: Folder, properties: DataFrame, run: str) -> DataFrame:
     """From the folder's exported features, write dictionaries, splits, cold users and their sizes.
 
-    The export is parsed only once, into ``split_features``, which later stages read too.
+    The export is parsed only once, into ``parsed_features``, which later stages read too.
     """
     exported = out.read_csv("study_features", schemas.EVENT_FEATURES)
-    split = out.write_parquet("split_features", splits.split_at_date(exported))
-    sizes = split.agg(
+    rows = out.write_parquet("parsed_features", exported)
+    split = splits.split_at_date(rows)
+    sizes = split.labelled().agg(
         F.count_if(F.col("split") == splits.TRAIN).alias("train_size"),
         F.count_if(F.col("split") == splits.TEST).alias("test_size"),
         F.lit(schemas.ENCODED_EVENTS.fieldNames()).alias("columns"),
     )
     dictionaries, *_ = concurrently(
         out.spark,
-        lambda: out.write_parquet("dictionaries", encoding.id_dictionaries(split, history)),
-        partial(out.write_csv, "cold_users", splits.cold_users(split)),
+        lambda: out.write_parquet("dictionaries", encoding.id_dictionaries(rows, properties)),
+        partial(out.write_csv, "cold_users", splits.cold_users(split.labelled())),
         partial(write_record, out, "split_sizes", run, sizes),
     )
-    encoded = encoding.encode_ids(split, dictionaries)
+    encoded = split.then(partial(encoding.encode_ids, dictionaries=dictionaries))
     concurrently(
         out.spark,
-        partial(out.write_csv, "train_events", splits.part(encoded, splits.TRAIN)),
-        partial(out.write_csv, "test_events", splits.part(encoded, splits.TEST)),
+        partial(out.write_csv, "train_events", encoded.train),
+        partial(out.write_csv, "test_events", encoded.test),
     )
-    return encoded
+    return encoded.labelled()

@@ -14,47 +14,47 @@ from cartlift.operators import candidates
 from cartlift.operators.encoding import encode_ids
 from cartlift.operators.ranker import Ranker
 from cartlift.operators.ranking import rank_per_user
-from cartlift.operators.splits import HOLDOUT, LABELS, TRAIN, inference_history, part
+from cartlift.operators.splits import TimeSplit
 from cartlift.session import concurrently
 from cartlift.sources import schemas
 from cartlift.sources.storage import Folder, materialize
 
-Recipe = Callable[[DataFrame], DataFrame]
+Recipe = Callable[[TimeSplit], DataFrame]
 
 STUDY_SAMPLE_SEED = 42
 RETRAINING_SAMPLE_SEED = 0
 
 
-def study_training_rows(split: DataFrame) -> DataFrame:
+def study_training_rows(split: TimeSplit) -> DataFrame:
     """The labelled sample, described by the training period before it."""
     sample = _sample(split, STUDY_SAMPLE_SEED)
-    history = candidates.events_of_users(part(split, TRAIN), sample)
+    history = candidates.events_of_users(split.train, sample)
     return candidates.attach_user_features(sample, history)
 
 
-def study_ranking_rows(split: DataFrame) -> DataFrame:
+def study_ranking_rows(split: TimeSplit) -> DataFrame:
     """The past events of the holdout's users, described by all of these events."""
     rows = _past_events(split)
     return candidates.attach_user_features(rows, rows)
 
 
-def study_holdout_rows(split: DataFrame) -> DataFrame:
+def study_holdout_rows(split: TimeSplit) -> DataFrame:
     """The holdout's events, described by everything before it."""
-    return candidates.attach_user_features(part(split, HOLDOUT), _past_events(split))
+    return candidates.attach_user_features(split.holdout, _past_events(split))
 
 
-def retraining_training_rows(split: DataFrame) -> DataFrame:
+def retraining_training_rows(split: TimeSplit) -> DataFrame:
     """The labelled sample, described by each user's one drawn non-cart event."""
     return candidates.attach_nontarget_user_features(_sample(split, RETRAINING_SAMPLE_SEED))
 
 
-def retraining_ranking_rows(split: DataFrame) -> DataFrame:
+def retraining_ranking_rows(split: TimeSplit) -> DataFrame:
     """The past events of the holdout's users, described by those that are no carts."""
     return candidates.attach_nontarget_user_features(_past_events(split))
 
 
 def write_candidates(
-    out: Folder, split: DataFrame, dictionaries: Callable[[], DataFrame], **recipes: Recipe
+    out: Folder, split: TimeSplit, dictionaries: Callable[[], DataFrame], **recipes: Recipe
 ) -> list[DataFrame]:
     """Write one table per recipe, while ``dictionaries`` prepares their codes.
 
@@ -84,10 +84,9 @@ def fit_and_rank(out: Folder, trees: int) -> DataFrame:
     return recommendations
 
 
-def _sample(split: DataFrame, seed: int) -> DataFrame:
-    return materialize(candidates.candidates_for_train(part(split, LABELS), seed=seed))
+def _sample(split: TimeSplit, seed: int) -> DataFrame:
+    return materialize(candidates.candidates_for_train(split.labels, seed=seed))
 
 
-def _past_events(split: DataFrame) -> DataFrame:
-    history, holdout = inference_history(split), part(split, HOLDOUT)
-    return materialize(candidates.candidates_to_rank(history, holdout))
+def _past_events(split: TimeSplit) -> DataFrame:
+    return materialize(candidates.candidates_to_rank(split.history, split.holdout))

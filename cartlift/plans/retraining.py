@@ -69,9 +69,9 @@ def split_tail_days(spark: SparkSession, data_dir: str, output_dir: str | None =
     shop = Shop(spark, data_dir)
     events, items = clean_events(shop.events()), known_items(clean_properties(shop.properties()))
     kept = features.events_with_known_items(spread(events), items)
-    split = splits.split_tail_days(kept, end=splits.latest_time(events, items))
+    labelled = splits.split_tail_days(kept, splits.latest_time(events, items)).labelled()
     out = Folder.for_output(spark, output_dir)
-    return splits.split_summary(out.write_parquet("split_events", split, partition_by="split"))
+    return splits.split_summary(out.write_parquet("split_events", labelled, partition_by="split"))
 
 
 def retrain_training_set(
@@ -135,7 +135,7 @@ def _split_stage(out: Folder) -> None:
     history = out.read_parquet("property_history", schemas.PROPERTY_HISTORY)
     steps.write_candidates(
         out,
-        splits.split_tail_days(rows),
+        splits.split_tail_days(rows, splits.latest_time(rows)),
         lambda: out.write_parquet("dictionaries", id_dictionaries(rows, history)),
         training_set=steps.retraining_training_rows,
         ranking_set=steps.retraining_ranking_rows,
@@ -153,6 +153,6 @@ def _candidates_from_sources(shop: Shop, out: Folder, **recipe: steps.Recipe) ->
     def dictionaries() -> DataFrame:
         return out.write_parquet("dictionaries", id_dictionaries(table.rows, history, table.items))
 
-    split = splits.split_tail_days(table.rows, end=table.end)
+    split = splits.split_tail_days(shop.events(), table.end).then(clean_events).then(table.describe)
     [written] = steps.write_candidates(out, split, dictionaries, **recipe)
     return written

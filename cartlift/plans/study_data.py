@@ -4,79 +4,83 @@ The study keeps the events on items with one of the common properties. It trains
 a fixed date, and holds out the last three days of the later ones.
 """
 
+from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cartlift.operators import factors, features, popularity, splits
-from cartlift.operators.cleaning import clean_events, clean_properties
+from cartlift.operators import factors, features, popularity
+from cartlift.operators.cleaning import clean_events, clean_properties, normalize_columns
 from cartlift.operators.encoding import id_dictionaries
 from cartlift.operators.properties import COMMON_PROPERTIES, known_items
+from cartlift.operators.splits import TimeSplit, latest_time, split_at_date
 from cartlift.plans.ranker_steps import Recipe, write_candidates
 from cartlift.sources.shop import Shop
 from cartlift.sources.storage import Folder
 
 
 class StudyData:
-    """Lazy views of the study's data. ``end`` and ``feature_table`` start Spark jobs, each once."""
+    """Lazy views of the study's data. Only ``end`` and ``feature_table`` run Spark jobs, once.
+
+    Where a result is per item or pair, all events are aggregated first and the kept items picked
+    afterwards, which spares the join of every event.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.shop = Shop(spark, data_dir)
-        self.history = clean_properties(self.shop.properties())
-        self.items = known_items(self.history, COMMON_PROPERTIES)
-        self.all_events = splits.split_at_date(clean_events(self.shop.events()))
+        self.properties = clean_properties(self.shop.properties())
+        self.items = known_items(self.properties, COMMON_PROPERTIES)
+        self.raw = split_at_date(self.shop.events())
 
     @cached_property
-    def end(self) -> Column:
+    def end(self) -> datetime:
         """The minute of the latest kept event."""
-        return splits.latest_time(self.all_events, self.items)
+        return latest_time(clean_events(self.raw.source), self.items)
 
     @cached_property
     def feature_table(self) -> features.FeatureTable:
-        """The feature table of the kept events."""
+        """The features of the kept events."""
         tree = self.shop.category_tree()
-        catalogue = features.item_catalogue(self.history, tree, COMMON_PROPERTIES)
-        return features.FeatureTable.build(self.all_events, catalogue)
+        catalogue = features.item_catalogue(self.properties, tree, COMMON_PROPERTIES)
+        return features.FeatureTable.build(clean_events(self.raw.source), catalogue)
 
-    def kept(self, events: DataFrame | None = None) -> DataFrame:
-        """The events on the study's items; by default all of them, split into train and test."""
-        events = self.all_events if events is None else events
+    def keep(self, events: DataFrame) -> DataFrame:
+        """Only the events on the study's items."""
         return features.events_with_known_items(events, self.items)
 
-    def with_holdout(self, events: DataFrame) -> DataFrame:
-        """The events with their test split divided into labels and holdout."""
-        return splits.split_labels_holdout(events, end=self.end)
+    def events(self) -> TimeSplit:
+        """The kept, cleaned events in train and test."""
+        return self.raw.then(clean_events).then(self.keep)
 
-    def ratings(self) -> DataFrame:
-        """The kept items' ratings. A join with them keeps just the kept events."""
-        return features.item_ratings(self.all_events, self.items)
+    def events_with_holdout(self) -> TimeSplit:
+        """The kept, cleaned events in train, labels and holdout."""
+        return self.events().with_holdout(self.end)
 
-    def all_train(self) -> DataFrame:
-        """The training period's events on all items, for steps that aggregate before they join."""
-        return splits.part(self.all_events, splits.TRAIN)
+    def ratings(self) -> DataFrame:
+        """The kept items' ratings."""
+        return features.item_ratings(normalize_columns(self.raw.source), self.items)
 
     def popularity(self) -> DataFrame:
-        """Distinct users and rating of each item in the training period."""
-        return popularity.item_popularity(self.all_train(), self.ratings())
+        """Distinct users and rating of each kept item in the training period."""
+        return popularity.item_popularity(normalize_columns(self.raw.train), self.ratings())
 
     def popular_items(self) -> DataFrame:
         """The cold-start list without its ratings, which serving and evaluation do not need."""
-        users = popularity.item_users(self.all_train()).join(self.items, "item_id", "left_semi")
-        return popularity.top_popular(users)
+        users = popularity.item_users(normalize_columns(self.raw.train))
+        return popularity.top_popular(users.join(self.items, "item_id", "left_semi"))
 
     def matrix(self) -> DataFrame:
         """The user-item strengths of the training period."""
-        return factors.interaction_matrix(self.all_train(), self.ratings())
+        return factors.interaction_matrix(normalize_columns(self.raw.train), self.ratings())
 
     def write_dictionaries(self, out: Folder) -> DataFrame:
         """Write the dictionaries of the feature table's ids."""
         table = self.feature_table
-        return out.write_parquet(
-            "dictionaries", id_dictionaries(table.rows, self.history, table.items)
-        )
+        dictionaries = id_dictionaries(table.rows, self.properties, table.items)
+        return out.write_parquet("dictionaries", dictionaries)
 
     def write_candidates(self, out: Folder, **recipes: Recipe) -> list[DataFrame]:
         """Write one table of candidates per recipe, and the dictionaries of their codes."""
         table = self.feature_table
-        split = splits.split_labels_holdout(splits.split_at_date(table.rows), end=table.end)
+        split = self.raw.with_holdout(table.end).then(clean_events).then(table.describe)
         return write_candidates(out, split, partial(self.write_dictionaries, out), **recipes)

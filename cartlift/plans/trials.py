@@ -11,43 +11,61 @@ TRIAL_TREES = 10
 TRIAL_ITERATIONS = 5
 
 
-def retrain_ranker_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_ranker_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The scheduled retraining, with few trees."""
-    return retraining.retrain_ranker(spark, data_dir, trees=TRIAL_TREES)
+    return retraining.retrain_ranker(spark, data_dir, output_dir, trees=TRIAL_TREES)
 
 
-def personal_recommendations_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_recommendations_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The study's personal recommendations, with few trees."""
-    return recommenders.personal_recommendations(spark, data_dir, trees=TRIAL_TREES)
+    return recommenders.personal_recommendations(spark, data_dir, output_dir, trees=TRIAL_TREES)
 
 
-def ranker_holdout_scores_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranker_holdout_scores_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The holdout scores of the study's ranker, with few trees."""
-    return recommenders.ranker_holdout_scores(spark, data_dir, trees=TRIAL_TREES)
+    return recommenders.ranker_holdout_scores(spark, data_dir, output_dir, trees=TRIAL_TREES)
 
 
-def feature_importance_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The feature importances of the study's ranker, with few trees."""
-    return recommenders.feature_importance(spark, data_dir, trees=TRIAL_TREES)
+    return recommenders.feature_importance(spark, data_dir, output_dir, trees=TRIAL_TREES)
 
 
-def als_factors_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_factors_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The latent factors, with few iterations."""
-    return recommenders.als_factors(spark, data_dir, iterations=TRIAL_ITERATIONS)
+    return recommenders.als_factors(spark, data_dir, output_dir, iterations=TRIAL_ITERATIONS)
 
 
-def similar_items_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_items_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The similar items, with few iterations."""
-    return recommenders.similar_items(spark, data_dir, iterations=TRIAL_ITERATIONS)
+    return recommenders.similar_items(spark, data_dir, output_dir, iterations=TRIAL_ITERATIONS)
 
 
-def research_run_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def research_run_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The whole study, with few trees and iterations."""
-    return end_to_end.research_run(spark, data_dir, trees=TRIAL_TREES, iterations=TRIAL_ITERATIONS)
+    return end_to_end.research_run(
+        spark, data_dir, output_dir, trees=TRIAL_TREES, iterations=TRIAL_ITERATIONS
+    )
 
 
-def train_and_serve_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_serve_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Training and serving, with few trees and iterations."""
     return end_to_end.train_and_serve(
-        spark, data_dir, trees=TRIAL_TREES, iterations=TRIAL_ITERATIONS
+        spark, data_dir, output_dir, trees=TRIAL_TREES, iterations=TRIAL_ITERATIONS
     )

@@ -1,7 +1,8 @@
 """The Spark session and the settings that the jobs rely on."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ SKEW_SETTINGS = {
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     # The jobs run many short queries, for which these two save a good part of the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,6 +43,19 @@ def enable_skew_handling(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the duration of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

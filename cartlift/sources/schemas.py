@@ -71,7 +71,6 @@ EVENT_FEATURES = schema(
     rating=DOUBLE,
     target=INT,
 )
-SPLIT_FEATURES = schema(EVENT_FEATURES, split=STRING)
 ENCODED_EVENTS = schema(
     EVENT_FEATURES, user_id_enc=INT, item_id_enc=INT, categoryid_enc=INT, parentid_enc=INT
 )

@@ -62,15 +62,16 @@ class Folder:
     def write_parquet(
         self, name: str, rows: DataFrame, partition_by: str | None = None
     ) -> DataFrame:
-        rows.write.parquet(self.path_of(name), mode="overwrite", partitionBy=partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path_of(name), mode="overwrite", partitionBy=partition_by)
         written = self.read_parquet(name, rows.schema)
         return written.select(rows.columns) if partition_by else written
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
-        """Read CSV with a header. Empty fields and unreadable values are null."""
+        """Read CSV whose header must match the schema. Empty and unreadable values are null."""
         has_text = any(isinstance(field.dataType, StringType) for field in schema)
-        reader = self.spark.read.schema(schema).options(**CSV_DIALECT, multiLine=has_text)
-        return reader.csv(self.path_of(name))
+        reader = self.spark.read.schema(schema).options(**CSV_DIALECT)
+        return reader.csv(self.path_of(name), multiLine=has_text, enforceSchema=False)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)

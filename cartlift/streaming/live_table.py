@@ -1,16 +1,20 @@
 """Reading a folder as a stream, and running the query that keeps a table current."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartlift.session import enable_skew_handling
+from cartlift.session import changed_settings, enable_skew_handling
 from cartlift.sources.keyed_table import KeyedTable
 from cartlift.sources.storage import Folder
 
+# Rows are summed per time window before the shuffle, so the state is small at any traffic, and
+# each of its partitions costs a file per batch.
+STATE_PARTITIONS = 4
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000
@@ -25,16 +29,21 @@ def read_stream(
 class LiveTable:
     """A table and the streaming query that maintains it. Starting again resumes the query."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, every: str = "15 seconds") -> StreamingQuery:
-        """Keep the table current until the returned query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+    def start(self, every: str | None = "15 seconds") -> StreamingQuery:
+        """Keep the table current. With ``every=None`` the query ends when it has caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        # A query takes its own copy of the session's settings when it starts.
+        with changed_settings(self.spark, self.settings):
+            return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.start(every=None).awaitTermination()
         return self.read()
 
 
@@ -44,7 +53,7 @@ def checkpointed(stream: DataFrame, out: Folder, name: str) -> DataStreamWriter:
 
 
 def upserted(aggregate: DataFrame, out: Folder, name: str, keys: list[str]) -> LiveTable:
-    """A streaming aggregate as a table, into which each batch upserts the groups it changed."""
+    """An aggregate by time as a table, into which each batch upserts the groups it changed."""
     table = KeyedTable(out.child(name), aggregate.schema, keys)
 
     def update(changes: DataFrame, batch_id: int) -> None:
@@ -53,4 +62,5 @@ def upserted(aggregate: DataFrame, out: Folder, name: str, keys: list[str]) -> L
             changes.write.format("noop").mode("append").save()
 
     writer = checkpointed(aggregate, out, name).outputMode("update").foreachBatch(update)
-    return LiveTable(writer, table.read)
+    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    return LiveTable(out.spark, writer, table.read, settings)

@@ -2,7 +2,7 @@
 
 Each user's newest events are kept in a keyed table rather than in per-user stream state. A batch
 can then be cut to the newest events before it is shuffled, so a robot's flood of events never
-meets in one task, and no Python runs per user.
+meets in one task, and no Python runs per user. The price is one scan of that table per batch.
 """
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,7 @@ def stream_recent_items(live: DataFrame, out: Folder) -> LiveTable:
         lists = store.read().withColumn("items", F.col("events.item_id"))
         return list_rows(lists, "user_id", "items")
 
-    return LiveTable(checkpointed(live, out, name).foreachBatch(update), read)
+    return LiveTable(out.spark, checkpointed(live, out, name).foreachBatch(update), read)
 
 
 def stream_blended_recs(live: DataFrame, stored: StoredLists, out: Folder) -> LiveTable:
@@ -62,7 +62,7 @@ def stream_blended_recs(live: DataFrame, stored: StoredLists, out: Folder) -> Li
     def read() -> DataFrame:
         return list_rows(lists.read(), "user_id", "blended")
 
-    return LiveTable(checkpointed(live, out, name).foreachBatch(update), read)
+    return LiveTable(out.spark, checkpointed(live, out, name).foreachBatch(update), read)
 
 
 def remember_events(store: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -14,7 +14,7 @@ ITEMS = [HOT_ITEM, 0, -9, 2**62, *range(1, 70)]
 ORPHAN_ITEMS = [900, 901]
 RARE_ITEMS = [800, 801]
 
-# Deliberately corrupted or unusual text.
+# Corrupted or unusual text, made up for the tests.
 ODD_TEXTS = [
     "",
     " ",

@@ -1,15 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,18 +80,6 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _naive_times(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartlift.functions import lists, numbers, times
-from tests.support import assert_rows, millis, settings, utc
+from cartlift.session import changed_settings
+from tests.support import assert_rows, millis, utc
 
 
 @pytest.mark.parametrize(
@@ -36,7 +37,7 @@ def test_only_ascii_digits_that_fit_make_a_number(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_checked_int_never_wraps_around(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert spark.range(5, 6).select(numbers.checked_int(F.col("id"))).first()[0] == 5
         with pytest.raises(PySparkException, match="does not fit"):
             spark.range(2**31, 2**31 + 1).select(numbers.checked_int(F.col("id"))).collect()
@@ -55,7 +56,7 @@ def test_minutes_are_floored_and_calendars_are_utc(spark):
 
 
 def test_days_have_24_hours_across_a_clock_change(spark):
-    after_change = F.lit(utc("2015-11-03 12:00"))
-    earlier = times.days_before(after_change, 3)
-    almost_a_week = times.whole_days_between(F.lit(utc("2015-10-27 12:01")), after_change)
-    assert_rows(spark.range(1).select(earlier, almost_a_week), [(datetime(2015, 10, 31, 12), 6)])
+    last = F.lit(utc("2015-11-03 12:00"))
+    firsts = [F.lit(utc(time)) for time in ("2015-10-27 12:00", "2015-10-27 12:01")]
+    spans = [times.whole_days_between(first, last) for first in firsts]
+    assert_rows(spark.range(1).select(spans), [(7, 6)])

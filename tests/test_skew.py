@@ -10,8 +10,9 @@ from cartlift.operators import ordering
 from cartlift.operators.copies import COPIES_PER_CHUNK, repeat_rows
 from cartlift.operators.joins import join_hot, keep_keys
 from cartlift.operators.quality import duplicate_rows
+from cartlift.session import changed_settings
 from cartlift.sources.storage import materialize
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, final_plan
 
 ROWS = 240_000
 # These make a small table look large to adaptive execution.
@@ -30,7 +31,7 @@ def skewed(spark):
     row = F.col("id")
     key = F.when(row % 2 == 0, 0).otherwise(row % 5_000)
     score = F.when(row % 3 > 0, 0).otherwise(F.hash(row) % 1_000)
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield spark.range(0, ROWS, 1, 12).select(key.alias("key"), score.alias("score"))
 
 
@@ -55,7 +56,7 @@ def test_numbering_matches_a_plain_window_and_splits_the_hot_group(skewed, monke
 def test_weighted_totals_carry_over_between_slices(spark):
     rows = spark.range(5_000).withColumn("key", F.col("id") % 2)
     weight = F.col("id") % 7
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         totals = ordering.sliced_total(rows, "key", ["id"], "total", weight)
         expected = [(i, i % 2, sum(j % 7 for j in range(i % 2, i + 1, 2))) for i in range(5_000)]
         assert_rows(totals, expected)
