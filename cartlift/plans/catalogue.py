@@ -67,8 +67,10 @@ def current_properties_table(out: Folder) -> KeyedTable:
 
 def merge_properties(table: KeyedTable, raw_properties: DataFrame) -> None:
     """Merge one delivery. Only newer values are written, so order and repeats do not matter."""
-    incoming = properties.current_values(clean_properties(raw_properties))
-    table.upsert(properties.newer_values(incoming, table.read()), table.next_version())
+    delivery = clean_properties(raw_properties)
+    stored = table.read(only=delivery.select(*table.keys).distinct())
+    newer = properties.newer_values(properties.current_values(delivery), stored)
+    table.upsert(newer, table.next_version())
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

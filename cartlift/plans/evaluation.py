@@ -10,17 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlift.operators import evaluation, ranking, splits
+from cartlift.operators import evaluation, popularity, ranking, splits
 from cartlift.operators.candidates import events_of_users
-from cartlift.operators.cleaning import normalize_columns
+from cartlift.operators.cleaning import clean_events, normalize_columns
 from cartlift.operators.joins import keep_keys, union_labelled
 from cartlift.operators.serving import StoredLists, blended_recs
 from cartlift.plans.preparation import DEFAULT_RUN
-from cartlift.plans.study_data import StudyData
+from cartlift.plans.study_data import StudyData, split_kept_events
 from cartlift.sources import schemas
 from cartlift.sources.run_records import read_record, write_record
 from cartlift.sources.shop import Shop
-from cartlift.sources.storage import Folder
+from cartlift.sources.storage import Folder, materialize
 
 
 def cold_events_vs_popular(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,9 @@ def backtest_blended_recs(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     """How well the offline, online and blended lists foretell the carts of the holdout."""
     study = StudyData(spark, data_dir)
     shop = study.shop
-    split = study.raw.with_holdout(study.end).then(_as_live_events).then(study.keep)
-    carts = split.holdout.where(F.col("event") == schemas.CART)
-    live = events_of_users(split.history, carts)
+    split = study.raw.with_holdout(study.end).then(_as_live_events)
+    carts = materialize(study.keep(split.holdout.where(F.col("event") == schemas.CART)))
+    live = study.keep(events_of_users(split.history, carts))
     stored = StoredLists.prepare(shop.scores(), study.popular_items(), shop.neighbours(), k)
     lists = blended_recs(carts.select("user_id").distinct(), live, stored)
     return evaluation.compare_lists(lists.drop("source"), carts, k)
@@ -99,8 +99,11 @@ def metrics_report(
     """Record the metrics of the popular list and the stored personal lists, one column each."""
     study = StudyData(spark, data_dir)
     out = Folder.for_output(spark, output_dir)
-    events = study.events_with_holdout()
-    record_metrics(out, run, events, study.popular_items(), study.shop.scores())
+    # Every metric reads the kept events, so they are joined to their items only once.
+    events = clean_events(study.shop.events()).select("timestamp", "user_id", "item_id")
+    split = split_kept_events(materialize(study.keep(events)))
+    popular = popularity.top_items_by_users(split.train, popularity.POPULAR_LIST_LENGTH)
+    record_metrics(out, run, split, popular, study.shop.scores())
     return read_metrics(out, run)
 
 

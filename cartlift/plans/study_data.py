@@ -84,3 +84,8 @@ class StudyData:
         table = self.feature_table
         split = self.raw.with_holdout(table.end).then(clean_events).then(table.describe)
         return write_candidates(out, split, partial(self.write_dictionaries, out), **recipes)
+
+
+def split_kept_events(stored: DataFrame) -> TimeSplit:
+    """The study's train, labels and holdout of a stored table of its kept events."""
+    return split_at_date(stored).with_holdout(latest_time(stored))

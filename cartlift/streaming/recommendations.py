@@ -37,8 +37,7 @@ def stream_recent_items(live: DataFrame, out: Folder) -> LiveTable:
         remember_events(store, batch, batch_id)
 
     def read() -> DataFrame:
-        lists = store.read().withColumn("items", F.col("events.item_id"))
-        return list_rows(lists, "user_id", "items")
+        return _item_rows(store.read())
 
     return LiveTable(out.spark, checkpointed(live, out, name).foreachBatch(update), read)
 
@@ -55,9 +54,8 @@ def stream_blended_recs(live: DataFrame, stored: StoredLists, out: Folder) -> Li
 
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = remember_events(store, batch, batch_id)
-        items = touched.withColumn("items", F.col("events.item_id"))
-        seeds = list_rows(items, "user_id", "items")
-        lists.upsert(stored.answer(touched.select("user_id"), seeds), batch_id)
+        users = touched.select("user_id")
+        lists.upsert(stored.of_users(users).answer(users, _item_rows(touched)), batch_id)
 
     def read() -> DataFrame:
         return list_rows(lists.read(), "user_id", "blended")
@@ -73,3 +71,7 @@ def remember_events(store: KeyedTable, batch: DataFrame, batch_id: int) -> DataF
     events = collect_in_order("position", F.struct(*RECENCY)).alias("events")
     store.upsert(newest.groupBy("user_id").agg(events), batch_id)
     return store.written_in(batch_id).join(users, "user_id", "left_semi")
+
+
+def _item_rows(remembered: DataFrame) -> DataFrame:
+    return list_rows(remembered.withColumn("items", F.col("events.item_id")), "user_id", "items")
