@@ -42,10 +42,14 @@ class KeyedTable:
         return max(self._live_versions(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Insert or replace rows, one per key. False, and no change, if the version exists."""
+        """Insert or replace rows, one per key. False, and no change, for a repeated version."""
         live = self._live_versions()
-        if version <= max(live, default=-1):
+        newest = max(live, default=-1)
+        if version == newest:
             return False
+        if version < newest:
+            # Most likely a stream has lost its checkpoint, and would now skip or double its input.
+            raise ValueError(f"{self.folder.path} is at version {newest}, past {version}")
         rows = rows.select(self.schema.fieldNames())
         is_snapshot = len(live) >= self.snapshot_every
         if is_snapshot:

@@ -78,6 +78,8 @@ def test_keyed_table_ignores_replays_and_unfinished_writes(spark, out):
     assert_rows(table.read(), [(1, "committed")])
     table.upsert(rows("repeated"), table.next_version())
     assert_rows(table.read(), [(1, "repeated")])
+    with pytest.raises(ValueError, match="is at version 1"):
+        table.upsert(rows("from a stream that started over"), 0)
 
 
 def test_property_merges_commute_and_can_be_repeated(spark, awkward_shop, out):

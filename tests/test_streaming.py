@@ -70,7 +70,10 @@ class Delivery:
 
     def land(self, *numbers):
         for number in numbers:
-            pq.write_table(self.files[number], self.landing / f"{number}.parquet")
+            # A stream ignores names that start with a dot, so it never sees half a file.
+            hidden = self.landing / f".{number}.parquet"
+            pq.write_table(self.files[number], hidden)
+            hidden.rename(self.landing / f"{number}.parquet")
 
     def update(self):
         return update_live_table(*self.arguments, data_dir=self.data_dir, files_per_batch=1)
@@ -115,3 +118,18 @@ def test_a_lateness_limit_ignores_only_older_requests(spark, out, tmp_path):
         write_table(landing / f"{number}.parquet", rows, schemas.REQUEST_LOG)
         table.catch_up()
     assert table.read().count() == 2
+
+
+def test_a_running_query_follows_new_files(spark, awkward_shop, out, tmp_path):
+    delivery = Delivery(spark, awkward_shop, "request_rate", tmp_path)
+    table = stream_request_rate(read_stream(spark, str(delivery.landing), schemas.REQUEST_LOG), out)
+    query = table.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        delivery.land(0, 1, 2)
+        # A trigger that listed the folder just before the files landed can end the first wait.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert_same_rows(table.read(), delivery.expected)
+    finally:
+        query.stop()
