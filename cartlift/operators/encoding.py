@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlift.functions.numbers import checked_int
 from cartlift.operators.joins import join_hot, union_labelled
 from cartlift.operators.ordering import sliced_total
+from cartlift.sources.storage import materialize
 
 ID_COLUMNS = ("user_id", "item_id", "categoryid", "parentid")
 
@@ -18,7 +19,7 @@ def build_dictionaries(**sources: DataFrame) -> DataFrame:
     A code is the value's position among the distinct values in numeric order, from 0.
     """
     columns = {name: rows.select(F.col(name).alias("value")) for name, rows in sources.items()}
-    values = union_labelled("dictionary", columns).dropna().distinct()
+    values = materialize(union_labelled("dictionary", columns).dropna().distinct())
     numbered = sliced_total(values, "dictionary", ["value"], "code")
     return numbered.withColumn("code", checked_int(F.col("code") - 1))
 

@@ -12,6 +12,7 @@ Order = Sequence[Column | str]
 
 MAX_HOT_GROUPS = 10_000
 MIN_HOT_GROUP_ROWS = 1_000
+MIN_SLICE_ROWS = 10_000
 
 
 def top_k(rows: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
@@ -61,26 +62,29 @@ def running_total(
 def sliced_total(
     rows: DataFrame, key: str, order: Order, name: str, weight: Column | int = 1
 ) -> DataFrame:
-    """``running_total`` for at most ``MAX_HOT_GROUPS`` groups of any size.
+    """``running_total`` for stored rows in at most ``MAX_HOT_GROUPS`` groups of any size.
 
     The rows are cut into ranges of even size, so a large group spreads over many slices. Each
     slice is summed by itself and then shifted by what its group has in earlier slices.
     """
+    # Slices are counted in rows. Spark would go by bytes, of which equal rows have next to none.
+    slices = min(1 + rows.count() // MIN_SLICE_ROWS, _shuffle_partitions(rows))
     # The source partition breaks ties, so that even a flood of equal rows is split. Range bounds
     # are sampled anew for each execution; writing the slices fixes them for both readers below.
     sliced = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(key, *order, "_source")
+        .repartitionByRange(slices, key, *order, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     weights = F.sum(F.lit(weight))
     # At most one row per group plus one per slice, so it is safe to broadcast.
-    slices = sliced.groupBy(key, "_slice").agg(weights.alias("_total"))
+    totals = sliced.groupBy(key, "_slice").agg(weights.alias("_total"))
     earlier = F.sum("_total").over(_rows_so_far([key], ["_slice"])) - F.col("_total")
-    offsets = F.broadcast(slices.select(key, "_slice", earlier.alias("_offset")))
+    offsets = F.broadcast(totals.select(key, "_slice", earlier.alias("_offset")))
 
+    shifted = sliced.repartitionById(slices, "_slice").join(offsets, [key, "_slice"])
     total = F.col("_offset") + weights.over(_rows_so_far([key, "_slice"], order))
-    return sliced.join(offsets, [key, "_slice"]).select(*rows.columns, total.alias(name))
+    return shifted.select(*rows.columns, total.alias(name))
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
@@ -88,9 +92,8 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
 
     Each has more than a fixed share of all rows, so there are fewer than ``MAX_HOT_GROUPS``.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(key).count()
-    share = sizes.agg(F.sum("count")).scalar() / min(2 * partitions, MAX_HOT_GROUPS)
+    share = sizes.agg(F.sum("count")).scalar() / min(2 * _shuffle_partitions(rows), MAX_HOT_GROUPS)
     hot = sizes.where(F.col("count") > F.greatest(share, F.lit(MIN_HOT_GROUP_ROWS)))
     return [row[key] for row in hot.collect()]
 
@@ -101,6 +104,10 @@ def most_frequent(rows: DataFrame, column: str) -> Column:
     return counts.orderBy(F.desc("count"), column).limit(1).select(column).scalar()
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _rows_so_far(keys: list[str], order: Order) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

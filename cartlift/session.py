@@ -46,14 +46,17 @@ def enable_skew_handling(spark: SparkSession) -> None:
 @contextmanager
 def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the duration of a ``with`` block."""
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def task_slots(spark: SparkSession) -> int:

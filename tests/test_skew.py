@@ -53,13 +53,21 @@ def test_numbering_matches_a_plain_window_and_splits_the_hot_group(skewed, monke
     assert slices.groupBy("_slice").count().agg(F.max("count")).first()[0] < ROWS / 10
 
 
-def test_weighted_totals_carry_over_between_slices(spark):
+def test_weighted_totals_carry_over_between_slices(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 100)
     rows = spark.range(5_000).withColumn("key", F.col("id") % 2)
-    weight = F.col("id") % 7
-    with changed_settings(spark, AS_IF_LARGE):
-        totals = ordering.sliced_total(rows, "key", ["id"], "total", weight)
-        expected = [(i, i % 2, sum(j % 7 for j in range(i % 2, i + 1, 2))) for i in range(5_000)]
-        assert_rows(totals, expected)
+    totals = ordering.sliced_total(rows, "key", ["id"], "total", F.col("id") % 7)
+    expected = [(i, i % 2, sum(j % 7 for j in range(i % 2, i + 1, 2))) for i in range(5_000)]
+    assert_rows(totals, expected)
+
+
+def test_equal_rows_are_numbered_in_many_tasks_although_they_compress_to_nothing(spark):
+    flood = materialize(spark.range(0, ROWS, 1, 8).selectExpr("1 AS key", "0.5D AS score"))
+    with changed_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        numbered = ordering.number_rows(flood, "key", ["score"])
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("rank")).collect()
+    assert sum(ranks for _, _, ranks in per_task) == ROWS * (ROWS + 1) / 2
+    assert max(rows for _, rows, _ in per_task) <= ROWS / 4
 
 
 @pytest.mark.parametrize("k", [3, 2_000])
