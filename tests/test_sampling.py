@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlift.operators import candidates
 from cartlift.operators.sampling import sample_per_group, sample_rows
-from cartlift.plans import data_checks, preparation, retraining
+from cartlift.plans import data_quality, preparation, retraining
 from cartlift.plans.sql import statement
 from cartlift.sources import schemas
 from cartlift.sources.shop import Shop
@@ -32,7 +32,7 @@ def test_copies_are_not_drawn_together(spark):
 
 def test_the_sample_depends_on_the_seed_but_not_on_order(spark, awkward_shop):
     events = Shop(spark, awkward_shop).events()
-    sample = rows_of(data_checks.sample_events(spark, awkward_shop))
+    sample = rows_of(data_quality.sample_events(spark, awkward_shop))
     assert [row[0] for row in sample] == [1, 2, 3, 4, 5]
     assert not Counter(row[1:] for row in sample) - Counter(rows_of(events))
     assert rows_of(sample_rows(events.repartition(5).sortWithinPartitions("itemid"))) == sample

@@ -6,7 +6,7 @@ import pytest
 
 from cartlift.functions.times import to_epoch_millis
 from cartlift.operators.splits import STUDY_CUT
-from cartlift.plans import data_checks, exploration, monitoring
+from cartlift.plans import data_quality, exploration, monitoring
 from cartlift.plans.study_data import StudyData
 from cartlift.session import changed_settings
 from tests.support import final_plan
@@ -37,7 +37,7 @@ def test_cart_reports_read_only_carts_and_two_columns(spark, tiny_shop):
 
 
 def test_lookups_and_latency_reports_filter_at_the_scan(spark, tiny_shop):
-    lookup = data_checks.lookup_events(spark, tiny_shop, user=13)
+    lookup = data_quality.lookup_events(spark, tiny_shop, user=13)
     assert "EqualTo(visitorid,13)" in pushed_filters(lookup)
     latency = monitoring.mean_latency(spark, tiny_shop)
     assert "EqualTo(endpoint,/recommendations)" in pushed_filters(latency)
