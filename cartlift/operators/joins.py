@@ -6,6 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numeric columns for broadcast, if it has few enough rows.
+
+    That spares the other side of a join its shuffle. A larger table is joined by shuffle.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
 
 def join_hot(
     facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner"

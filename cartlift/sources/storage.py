@@ -115,18 +115,37 @@ class Folder:
         return _hadoop_path(self.spark, self.path_of(name))
 
 
+class Scratch:
+    """A new folder for intermediate tables, which goes away at the end of its ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, f"{shared_root(spark)}/cartlift-scratch-{uuid.uuid4().hex}")
+        self._file_system, self._path = _hadoop_path(spark, self._folder.path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._file_system.delete(self._path, True)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and continue from the written table."""
+        return self._folder.write_parquet(uuid.uuid4().hex, rows)
+
+    def remove_at_exit(self) -> None:
+        """Without a ``with`` block: let the folder go when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and continue from the written table.
 
     Unlike a cache, the table survives lost executors, and it tells the optimizer its true size.
-    It gets a new folder of its own, which goes away when the application ends.
+    It stays until the application ends; use ``Scratch`` for tables that no result reads.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, shared_root(spark))
-    name = f"cartlift-scratch-{uuid.uuid4().hex}"
-    written = scratch.write_parquet(name, rows)
-    file_system, path = _hadoop_path(spark, scratch.path_of(name))
-    file_system.deleteOnExit(path)
+    scratch = Scratch(rows.sparkSession)
+    written = scratch.materialize(rows)
+    scratch.remove_at_exit()
     return written
 
 
