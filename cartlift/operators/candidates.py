@@ -79,6 +79,18 @@ def events_of_users(events: DataFrame, others: DataFrame) -> DataFrame:
 def balanced_class_weights(sample: DataFrame) -> DataFrame:
     """Size and weight of each class, such that all classes weigh as much as the largest."""
     sizes = sample.agg(F.array(*(F.count_if(F.col("target") == t) for t in (0, 1))).alias("sizes"))
+    return _class_weights(sizes)
+
+
+def sample_class_weights(labels: DataFrame, n: int = 1) -> DataFrame:
+    """The ``balanced_class_weights`` of ``candidates_for_train``, without drawing it."""
+    carts, others = (F.count_if(F.col("target") == target) for target in (1, 0))
+    users = labels.groupBy("user_id").agg(carts.alias("carts"), others.alias("others"))
+    sizes = F.array(F.sum(F.least("others", F.lit(n))), F.sum("carts"))
+    return _class_weights(users.where("carts > 0").agg(sizes.alias("sizes")))
+
+
+def _class_weights(sizes: DataFrame) -> DataFrame:
     classes = sizes.select(F.posexplode("sizes").alias("target", "row_count"), "sizes")
     weight = F.array_max("sizes") / F.col("row_count")
     return classes.where("row_count > 0").select("target", "row_count", weight.alias("weight"))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlift.session import task_slots
+from cartlift.session import shuffle_partitions
+from cartlift.sources.storage import materialize
 
 COPIES_PER_CHUNK = 10_000
 
@@ -16,11 +17,17 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row as often as ``times`` says; not at all below 1.
 
-    A large count is first cut into chunks that are spread over the cluster, so that no task has
-    to produce all copies of one row.
+    Rows are repeated where they are. Only a count above ``COPIES_PER_CHUNK`` is cut into chunks
+    that are spread over the cluster, so that no task has to produce all copies of one row.
     """
-    chunk_starts = F.sequence(times, F.lit(1), F.lit(-COPIES_PER_CHUNK))
-    chunks = rows.where(times > 0).withColumn("_left", F.explode(chunk_starts))
-    spread = chunks.repartition(task_slots(rows.sparkSession), *chunks.columns)
-    chunk = F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_CHUNK)))
-    return spread.withColumn("_copy", F.explode(chunk)).select(rows.columns)
+    left = F.col("_left")
+    chunks = materialize(rows.withColumn("_left", times).where(left > 0))
+    is_flood = left > COPIES_PER_CHUNK
+    starts = F.sequence(left, F.lit(1), F.lit(-COPIES_PER_CHUNK))
+    floods = chunks.where(is_flood).withColumn("_left", F.explode(starts))
+    if count := floods.count():
+        # Chunks are tiny until they are expanded, so Spark itself would leave them in one task.
+        tasks = min(count, shuffle_partitions(rows.sparkSession))
+        chunks = chunks.where(~is_flood).union(floods.repartition(tasks))
+    chunk = F.sequence(F.lit(1), F.least(left, F.lit(COPIES_PER_CHUNK)))
+    return chunks.withColumn("_copy", F.explode(chunk)).select(rows.columns)

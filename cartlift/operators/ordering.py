@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlift.functions.numbers import checked_int
+from cartlift.session import shuffle_partitions
 from cartlift.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -68,7 +69,7 @@ def sliced_total(
     slice is summed by itself and then shifted by what its group has in earlier slices.
     """
     # Slices are counted in rows. Spark would go by bytes, of which equal rows have next to none.
-    slices = min(1 + rows.count() // MIN_SLICE_ROWS, _shuffle_partitions(rows))
+    slices = min(1 + rows.count() // MIN_SLICE_ROWS, shuffle_partitions(rows.sparkSession))
     # The source partition breaks ties, so that even a flood of equal rows is split. Range bounds
     # are sampled anew for each execution; writing the slices fixes them for both readers below.
     sliced = materialize(
@@ -93,7 +94,8 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     Each has more than a fixed share of all rows, so there are fewer than ``MAX_HOT_GROUPS``.
     """
     sizes = rows.groupBy(key).count()
-    share = sizes.agg(F.sum("count")).scalar() / min(2 * _shuffle_partitions(rows), MAX_HOT_GROUPS)
+    parts = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_GROUPS)
+    share = sizes.agg(F.sum("count")).scalar() / parts
     hot = sizes.where(F.col("count") > F.greatest(share, F.lit(MIN_HOT_GROUP_ROWS)))
     return [row[key] for row in hot.collect()]
 
@@ -104,10 +106,6 @@ def most_frequent(rows: DataFrame, column: str) -> Column:
     return counts.orderBy(F.desc("count"), column).limit(1).select(column).scalar()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _rows_so_far(keys: list[str], order: Order) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlift.operators.features import FeatureTable
+from cartlift.operators.joins import keep_keys
 from cartlift.operators.ordering import top_k, top_k_per_group
 
 POPULAR_LIST_LENGTH = 50
@@ -43,9 +44,13 @@ def top_items_by_cart_users(events: DataFrame, k: int = 10) -> DataFrame:
 def top_items_by_rating(table: FeatureTable, k: int = 10, carts_only: bool = False) -> DataFrame:
     """The first feature row, or first cart, of each of the ``k`` best-rated items."""
     events = table.events.where("target = 1") if carts_only else table.events
+    items = keep_keys(table.items, events, "item_id") if carts_only else table.items
+    best_first = [F.desc("rating"), "item_id"]
+    best = [row.item_id for row in items.orderBy(*best_first).limit(k).collect()]
+    events = events.where(F.col("item_id").isin(best))
     first_order = ["timestamp", "user_id", "target", "istransaction"]
     rows = table.describe(top_k_per_group(events, "item_id", first_order, 1))
-    return top_k(rows, [F.desc("rating"), "item_id"], k).select("rank", *rows.columns)
+    return top_k(rows, best_first, k).select("rank", *rows.columns)
 
 
 def item_popularity(train: DataFrame, ratings: DataFrame) -> DataFrame:

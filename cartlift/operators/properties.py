@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlift.operators.copies import repeat_rows
+from cartlift.operators.copies import count_copies, repeat_rows
 from cartlift.operators.ordering import top_k
 
 # The twelve properties that most items have.
@@ -39,11 +39,10 @@ def dedup_property_history(history: DataFrame) -> DataFrame:
 
 def repeated_property_values(history: DataFrame) -> DataFrame:
     """All observations of each value but one of its earliest, so ``n`` rows give ``n - 1``."""
-    values = history.groupBy("item_id", "property", "value")
-    earliest = values.agg(F.min("timestamp").alias("timestamp"), F.lit(-1).alias("copies"))
-    tally = history.withColumn("copies", F.lit(1)).unionByName(earliest)
-    repeats = tally.groupBy(history.columns).agg(F.sum("copies").alias("copies"))
-    return repeat_rows(repeats, F.col("copies")).select(history.columns)
+    # After counting, a value has at most one row per minute, so the window cannot be flooded.
+    same_value = Window.partitionBy("item_id", "property", "value").orderBy("timestamp")
+    is_earliest = (F.row_number().over(same_value) == 1).cast("int")
+    return repeat_rows(count_copies(history), F.col("copies") - is_earliest).select(history.columns)
 
 
 def latest_properties(history: DataFrame, names: Sequence[str] = COMMON_PROPERTIES) -> DataFrame:

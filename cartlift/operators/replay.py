@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlift.operators import serving
 from cartlift.operators.joins import join_hot, union_all
 from cartlift.operators.monitoring import BLENDED_ENDPOINT, OFFLINE_ENDPOINT, ONLINE_ENDPOINT
 from cartlift.operators.ordering import running_total
@@ -23,7 +24,9 @@ def replay_requests(
     """
     requests = _answerable(log)
     longest = requests.agg(F.max("k")).first()[0] or LIST_LENGTH
-    stored = StoredLists.prepare(scores, popular, neighbours, longest)
+    personal = serving.personal_lists_by_length(scores, requests, longest)
+    closest = serving.closest_neighbours(neighbours, longest)
+    stored = StoredLists(personal, popular, closest, longest)
 
     timeline = materialize(_timeline(requests, live))
     placed = timeline.where("is_request").select("request_id", "endpoint", *_SITUATION)

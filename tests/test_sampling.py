@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cartlift.operators import candidates
+from cartlift.operators import candidates, sampling
+from cartlift.operators.copies import count_copies
 from cartlift.operators.sampling import sample_per_group, sample_rows
 from cartlift.plans import data_quality, preparation, retraining
 from cartlift.plans.sql import statement
@@ -39,6 +40,19 @@ def test_the_sample_depends_on_the_seed_but_not_on_order(spark, awkward_shop):
     assert rows_of(sample_rows(events, seed=43)) != sample
 
 
+def test_a_few_draws_sort_few_rows_and_weigh_copies_by_their_number(spark, monkeypatch):
+    shuffled = []
+
+    def count_and_remember(rows):
+        shuffled.append(rows.count())
+        return count_copies(rows)
+
+    monkeypatch.setattr(sampling, "count_copies", count_and_remember)
+    assert sample_rows(spark.range(200_000)).count() == 5 and shuffled[0] < 200
+    flooded = spark.range(30_000).select(F.greatest("id", F.lit(10_000)).alias("id"))
+    assert sample_rows(flooded, 900).where("id = 10000").count() == pytest.approx(300, abs=45)
+
+
 def test_a_small_table_is_drawn_whole(spark):
     rows = [(1, None), (1, None), (None, 1)]
     assert_rows(sample_rows(spark.createDataFrame(rows, "a int, b int")).drop("draw"), rows)

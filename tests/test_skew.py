@@ -103,3 +103,7 @@ def test_many_copies_of_one_row_come_from_several_tasks(spark):
 
 def test_duplicates_and_distinct_rows_make_up_the_table(skewed):
     assert duplicate_rows(skewed).count() + skewed.distinct().count() == ROWS
+
+
+def test_rows_with_few_copies_are_repeated_without_a_shuffle(spark):
+    assert "Exchange" not in final_plan(repeat_rows(spark.range(100), F.col("id")))
