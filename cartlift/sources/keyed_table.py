@@ -1,17 +1,28 @@
 """Upserts on plain Parquet."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlift.sources import schemas
-from cartlift.sources.storage import Folder
+from cartlift.sources.storage import Folder, Scratch
 
-_VERSION_PREFIX = "version="
 _COMMIT_NOTE = "_commit.json"
+_ROWS = "rows"
+
+
+class _Version(NamedTuple):
+    """A committed folder, which holds the changes of the versions from ``first`` to ``number``."""
+
+    number: int
+    name: str
+    first: int
+    size: int
 
 
 @dataclass(frozen=True)
@@ -20,67 +31,78 @@ class KeyedTable:
 
     An upsert writes only its own rows, and a reader takes each key's newest row. A version
     counts once its commit note is there, so a stopped write is invisible and can be repeated.
-    Whenever ``snapshot_every`` versions have piled up, the next holds the whole table. Folders
-    before a snapshot are never read again and may be left to the storage's retention rules.
-    There must be only one writer at a time.
+    Whenever ``merge_every`` versions have piled up, the next takes in the newest of them, but none
+    that is over twice as large as all newer ones. So small changes do not rewrite a large table.
+
+    The writer removes its own folders one merge after they were superseded, which gives readers
+    time to finish. It leaves those of earlier runs alone. There must be only one writer at a time.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 16
+    merge_every: int = 16
+    _written: dict[str, Scratch] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those whose key occurs there."""
-        return self._newest(self._stored(self._live_versions(), only))
+        rows = self._stored(self._live_versions())
+        return self._newest(rows if only is None else rows.join(only, list(self.keys), "left_semi"))
 
     def written_in(self, version: int) -> DataFrame:
-        """The rows that one committed version wrote; all rows if it is a snapshot."""
-        return self._stored([version]).drop("version")
+        """The stored rows that one version wrote."""
+        rows = self._stored(self._live_versions())
+        return rows.where(F.col("version") == version).drop("version")
 
     def next_version(self) -> int:
-        return max(self._live_versions(), default=-1) + 1
+        return max((version.number for version in self._live_versions()), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace rows, one per key. False, and no change, for a repeated version."""
         live = self._live_versions()
-        newest = max(live, default=-1)
+        newest = live[0].number if live else -1
         if version == newest:
             return False
         if version < newest:
-            # Most likely a stream has lost its checkpoint, and would now skip or double its input.
             raise ValueError(f"{self.folder.path} is at version {newest}, past {version}")
-        rows = rows.select(self.schema.fieldNames())
-        is_snapshot = len(live) >= self.snapshot_every
-        if is_snapshot:
-            changed = rows.withColumn("version", F.lit(version))
-            rows = self._newest(self._stored(live).unionByName(changed))
-        self.folder.write_parquet(f"{_VERSION_PREFIX}{version}", rows)
-        self._version_folder(version).write_note(_COMMIT_NOTE, {"snapshot": is_snapshot})
+        rows = rows.select(*self.schema.fieldNames(), F.lit(version).cast("long").alias("version"))
+        merged = _newest_of_like_size(live) if len(live) >= self.merge_every else []
+        if merged:
+            rows = self._newest(self._stored(merged).unionByName(rows), "version")
+            for name in self._written.keys() - {version.name for version in live}:
+                self._written.pop(name).remove()
+
+        own = Scratch(self.folder.spark, self.folder, f"version-{version}-")
+        self._written[own.name] = own
+        own.folder.write_parquet(_ROWS, rows)
+        first = merged[-1].first if merged else version
+        own.folder.write_note(_COMMIT_NOTE, {"first": first, "size": own.folder.size(_ROWS)})
         return True
 
-    def _live_versions(self) -> list[int]:
-        """The committed versions, from the newest back to the last snapshot."""
-        names = [name for name in self.folder.names() if name.startswith(_VERSION_PREFIX)]
+    def _live_versions(self) -> list[_Version]:
+        """The committed versions that no later one has taken in, the newest first."""
+        matches = (re.fullmatch(r"version-(\d+)-\w+", name) for name in self.folder.names())
         live = []
-        for version in sorted((int(n.removeprefix(_VERSION_PREFIX)) for n in names), reverse=True):
-            if commit := self._version_folder(version).read_note(_COMMIT_NOTE):
-                live.append(version)
-                if commit["snapshot"]:
-                    break
+        for number, name in sorted(((int(m[1]), m[0]) for m in matches if m), reverse=True):
+            is_taken_in = live and number >= live[-1].first
+            if not is_taken_in and (commit := self.folder.child(name).read_note(_COMMIT_NOTE)):
+                live.append(_Version(number, name, **commit))
         return live
 
-    def _version_folder(self, version: int) -> Folder:
-        return self.folder.child(f"{_VERSION_PREFIX}{version}")
+    def _stored(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.folder.spark.read.schema(schemas.schema(self.schema, version=schemas.BIGINT))
+        return reader.parquet(*(self.folder.child(v.name).path_of(_ROWS) for v in versions))
 
-    def _stored(self, versions: Sequence[int], only: DataFrame | None = None) -> DataFrame:
-        versioned = schemas.schema(self.schema, version=schemas.BIGINT)
-        reader = self.folder.spark.read.schema(versioned)
-        if versions:
-            reader = reader.option("basePath", self.folder.path)
-        rows = reader.parquet(*(self._version_folder(version).path for version in versions))
-        return rows if only is None else rows.join(only, list(self.keys), "left_semi")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame, *others: str) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return rows.withColumn("age", age).where("age = 1").select(self.schema.fieldNames())
+        current = rows.withColumn("age", age).where("age = 1")
+        return current.select(*self.schema.fieldNames(), *others)
+
+
+def _newest_of_like_size(live: Sequence[_Version]) -> list[_Version]:
+    chosen = [live[0]]
+    for version in live[1:]:
+        if version.size > 2 * sum(newer.size for newer in chosen):
+            break
+        chosen.append(version)
+    return chosen

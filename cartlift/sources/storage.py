@@ -20,6 +20,8 @@ CSV_DIALECT = {
 }
 # A CSV file whose values may hold line breaks is read by one task, so no file may grow large.
 CSV_ROWS_PER_FILE = 1_000_000
+# Where Spark lists the finished batches of a table that a stream appends to.
+STREAM_LOG = "_spark_metadata"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -62,6 +64,8 @@ class Folder:
     def write_parquet(
         self, name: str, rows: DataFrame, partition_by: str | None = None
     ) -> DataFrame:
+        if self.exists(f"{name}/{STREAM_LOG}"):
+            raise ValueError(f"{self.path_of(name)} is kept by a stream, and cannot be replaced")
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path_of(name), mode="overwrite", partitionBy=partition_by)
         written = self.read_parquet(name, rows.schema)
@@ -111,40 +115,53 @@ class Folder:
         file_system, path = self._locate("")
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files of a table."""
+        file_system, path = self._locate(name)
+        return file_system.getContentSummary(path).getLength()
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         return _hadoop_path(self.spark, self.path_of(name))
 
 
 class Scratch:
-    """A new folder for intermediate tables, which goes away at the end of its ``with`` block."""
+    """A folder with a new name, which its maker may remove again; a ``with`` block does so.
+
+    It lies in ``parent``, by default in the cluster's shared folder.
+    """
 
-    def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, f"{shared_root(spark)}/cartlift-scratch-{uuid.uuid4().hex}")
-        self._file_system, self._path = _hadoop_path(spark, self._folder.path)
+    def __init__(
+        self, spark: SparkSession, parent: Folder | None = None, prefix: str = "cartlift-scratch-"
+    ):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.folder = (parent or Folder(spark, shared_root(spark))).child(self.name)
+        self._file_system, self._path = _hadoop_path(spark, self.folder.path)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._file_system.delete(self._path, True)
+        self.remove()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and continue from the written table."""
-        return self._folder.write_parquet(uuid.uuid4().hex, rows)
+        return self.folder.write_parquet(uuid.uuid4().hex, rows, partition_by)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Without a ``with`` block: let the folder go when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into the shared folder and continue from the written table.
 
     Unlike a cache, the table survives lost executors, and it tells the optimizer its true size.
     It stays until the application ends; use ``Scratch`` for tables that no result reads.
     """
     scratch = Scratch(rows.sparkSession)
-    written = scratch.materialize(rows)
+    written = scratch.materialize(rows, partition_by)
     scratch.remove_at_exit()
     return written
 

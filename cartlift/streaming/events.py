@@ -23,7 +23,7 @@ def stream_transform_events(
     catalogue = item_catalogue(clean_properties(raw_properties), tree)
     enriched = enrich_events(clean_events(raw_events), catalogue)
     writer = checkpointed(enriched, out, name).format("parquet").option("path", out.path_of(name))
-    return LiveTable(out.spark, writer, partial(out.read_parquet, name, schemas.ENRICHED_EVENTS))
+    return LiveTable(out, name, writer, partial(out.read_parquet, name, schemas.ENRICHED_EVENTS))
 
 
 def stream_daily_funnel(raw_events: DataFrame, out: Folder) -> LiveTable:

@@ -1,5 +1,6 @@
 """Reading a folder as a stream, and running the query that keeps a table current."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -13,7 +14,8 @@ from cartlift.sources.storage import Folder
 
 # Rows are summed per time window before the shuffle, so the state is small at any traffic, and
 # each of its partitions costs a file per batch.
-STATE_PARTITIONS = 4
+WINDOW_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+STREAM_NOTE = "_stream.json"
 
 
 def read_stream(
@@ -29,7 +31,8 @@ def read_stream(
 class LiveTable:
     """A table and the streaming query that maintains it. Starting again resumes the query."""
 
-    spark: SparkSession
+    out: Folder
+    name: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
@@ -37,8 +40,9 @@ class LiveTable:
     def start(self, every: str | None = "15 seconds") -> StreamingQuery:
         """Keep the table current. With ``every=None`` the query ends when it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._match_checkpoint()
         # A query takes its own copy of the session's settings when it starts.
-        with changed_settings(self.spark, self.settings):
+        with changed_settings(self.out.spark, self.settings):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -46,14 +50,37 @@ class LiveTable:
         self.start(every=None).awaitTermination()
         return self.read()
 
+    def _match_checkpoint(self) -> None:
+        """Mark a new table and its checkpoint as a pair, and refuse one without the other.
+
+        A new checkpoint counts its batches from 0 again, and the table would skip them as replays.
+        """
+        table, checkpoint = self.out.child(self.name), _checkpoint(self.out, self.name)
+        if set(table.names()) <= {STREAM_NOTE} and not checkpoint.exists("offsets"):
+            mark = uuid.uuid4().hex
+            checkpoint.write_note(STREAM_NOTE, mark)
+            table.write_note(STREAM_NOTE, mark)
+        mark = table.read_note(STREAM_NOTE)
+        if mark is None or mark != checkpoint.read_note(STREAM_NOTE):
+            raise ValueError(
+                f"{table.path} does not belong to the checkpoint {checkpoint.path}; "
+                "restore the missing one, or stream into a new folder"
+            )
+
 
 def checkpointed(stream: DataFrame, out: Folder, name: str) -> DataStreamWriter:
     """A writer that keeps its progress beside the table ``name``; the two belong together."""
-    return stream.writeStream.option("checkpointLocation", out.path_of(f"checkpoints/{name}"))
+    return stream.writeStream.option("checkpointLocation", _checkpoint(out, name).path)
 
 
-def upserted(aggregate: DataFrame, out: Folder, name: str, keys: list[str]) -> LiveTable:
-    """An aggregate by time as a table, into which each batch upserts the groups it changed."""
+def upserted(
+    aggregate: DataFrame,
+    out: Folder,
+    name: str,
+    keys: list[str],
+    settings: Mapping[str, str] = WINDOW_STATE_SETTINGS,
+) -> LiveTable:
+    """A streaming aggregate as a table, into which each batch upserts the groups it changed."""
     table = KeyedTable(out.child(name), aggregate.schema, keys)
 
     def update(changes: DataFrame, batch_id: int) -> None:
@@ -62,5 +89,8 @@ def upserted(aggregate: DataFrame, out: Folder, name: str, keys: list[str]) -> L
             changes.write.format("noop").mode("append").save()
 
     writer = checkpointed(aggregate, out, name).outputMode("update").foreachBatch(update)
-    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
-    return LiveTable(out.spark, writer, table.read, settings)
+    return LiveTable(out, name, writer, table.read, settings)
+
+
+def _checkpoint(out: Folder, name: str) -> Folder:
+    return out.child(f"checkpoints/{name}")

@@ -1,77 +1,97 @@
 """Live tables over what users are looking at: their recent items and their final lists.
 
-Each user's newest events are kept in a keyed table rather than in per-user stream state. A batch
-can then be cut to the newest events before it is shuffled, so a robot's flood of events never
-meets in one task, and no Python runs per user. The price is one scan of that table per batch.
+Each user's newest events are keyed stream state, so a batch touches only its own users, however
+many are stored. A batch is cut to the newest events before it is shuffled, so a robot's flood of
+events never meets in one task.
 """
 
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
-from cartlift.functions.lists import collect_in_order
-from cartlift.operators.serving import (
-    RECENCY,
-    RECENT_CAPACITY,
-    StoredLists,
-    list_rows,
-    recent_events,
-)
+from cartlift.operators.serving import RECENCY, RECENT_CAPACITY, StoredLists, list_rows
+from cartlift.session import concurrently
 from cartlift.sources.keyed_table import KeyedTable
-from cartlift.sources.schemas import BIGINT, TIMESTAMP, schema
-from cartlift.sources.storage import Folder
-from cartlift.streaming.live_table import LiveTable, checkpointed
+from cartlift.sources.lookup_table import LookupTable
+from cartlift.sources.schemas import BIGINT, schema
+from cartlift.sources.storage import Folder, Scratch, materialize
+from cartlift.streaming.live_table import LiveTable, checkpointed, upserted
 
-RECENT_EVENTS = schema(
-    user_id=BIGINT, events=ArrayType(schema(ts=TIMESTAMP, seq=BIGINT, item_id=BIGINT))
-)
+RECENT_ITEMS = schema(user_id=BIGINT, items=ArrayType(BIGINT))
 USER_LISTS = schema(user_id=BIGINT, blended=ArrayType(BIGINT))
 
+# State per user can outgrow the heap, and a batch should save only what it changed of it.
+USER_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_recent_items(live: DataFrame, out: Folder) -> LiveTable:
     """Each user's newest items. A late event takes the place that its time gives it."""
-    name = "recent_items"
-    store = KeyedTable(out.child(name), RECENT_EVENTS, ["user_id"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        remember_events(store, batch, batch_id)
-
-    def read() -> DataFrame:
-        return _item_rows(store.read())
-
-    return LiveTable(out.spark, checkpointed(live, out, name).foreachBatch(update), read)
+    table = upserted(remember_items(live), out, "recent_items", ["user_id"], USER_STATE_SETTINGS)
+    return replace(table, read=lambda: list_rows(table.read(), "user_id", "items"))
 
 
 def stream_blended_recs(live: DataFrame, stored: StoredLists, out: Folder) -> LiveTable:
     """Each active user's final list, replaced as a whole whenever the user has a new event.
 
-    The stored lists are computed once, here; call this again after publishing new ones.
+    The stored lists are laid out by key once, here; call this again after publishing new ones.
     """
     name = "blended_recs"
-    store = KeyedTable(out.child(f"{name}_events"), RECENT_EVENTS, ["user_id"])
     lists = KeyedTable(out.child(name), USER_LISTS, ["user_id"])
-    stored = stored.materialized()
+    personal, popular, closest = concurrently(
+        out.spark,
+        partial(LookupTable.build, stored.personal, "user_id"),
+        partial(materialize, stored.popular),
+        partial(LookupTable.build, stored.closest, "item_id"),
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = remember_events(store, batch, batch_id)
-        users = touched.select("user_id")
-        lists.upsert(stored.of_users(users).answer(users, _item_rows(touched)), batch_id)
+        with Scratch(out.spark) as scratch:
+            changes = scratch.materialize(batch)
+            users, seeds = changes.select("user_id"), list_rows(changes, "user_id", "items")
+            needed = (personal.rows_of(users), popular, closest.rows_of(seeds))
+            lists.upsert(StoredLists(*needed, stored.length).answer(users, seeds), batch_id)
+
+    writer = checkpointed(remember_items(live), out, name).outputMode("update").foreachBatch(update)
 
     def read() -> DataFrame:
         return list_rows(lists.read(), "user_id", "blended")
 
-    return LiveTable(out.spark, checkpointed(live, out, name).foreachBatch(update), read)
-
-
-def remember_events(store: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Merge a batch into the store, at most once, and return its users' rows there."""
-    users = batch.select("user_id").distinct()
-    remembered = store.read(only=users).select("user_id", F.inline("events"))
-    newest = recent_events(remembered.unionByName(batch), RECENT_CAPACITY)
-    events = collect_in_order("position", F.struct(*RECENCY)).alias("events")
-    store.upsert(newest.groupBy("user_id").agg(events), batch_id)
-    return store.written_in(batch_id).join(users, "user_id", "left_semi")
-
-
-def _item_rows(remembered: DataFrame) -> DataFrame:
-    return list_rows(remembered.withColumn("items", F.col("events.item_id")), "user_id", "items")
+    return LiveTable(out, name, writer, read, USER_STATE_SETTINGS)
+
+
+def remember_items(live: DataFrame) -> DataFrame:
+    """A stream of each touched user's newest ``items``, the newest first."""
+    order = list(RECENCY)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(order).groupby("user_id").tail(RECENT_CAPACITY)
+
+    def merge(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        events = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
+        events = events.reshape(-1, len(order))
+        for batch in batches:
+            events = np.concatenate([events, batch.to_numpy(np.int64)[:, 1:]])
+            events = events[np.lexsort(events.T[::-1])[-RECENT_CAPACITY:]]
+        state.update((events.tobytes(),))
+        yield pd.DataFrame({"user_id": key, "items": [events[::-1, -1]]})
+
+    numbers = live.withColumn("ts", F.unix_micros("ts")).select("user_id", *order)
+    by_user = numbers.mapInPandas(cut, numbers.schema).groupBy("user_id")
+    return by_user.applyInPandasWithState(
+        merge, RECENT_ITEMS, "events binary", "update", GroupStateTimeout.NoTimeout
+    )

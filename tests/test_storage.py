@@ -1,5 +1,6 @@
 """Files, keyed tables and the shared folder give back what was written."""
 
+import re
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -7,13 +8,13 @@ import pytest
 
 from cartlift.plans.catalogue import current_properties_table, merge_properties
 from cartlift.plans.sql import statement
-from cartlift.sources import schemas
+from cartlift.sources import lookup_table, schemas
 from cartlift.sources.keyed_table import KeyedTable
 from cartlift.sources.run_records import write_record
 from cartlift.sources.shop import Shop
-from cartlift.sources.storage import materialize, shared_root
+from cartlift.sources.storage import Scratch, materialize, shared_root
 from tests.awkward_shop import ODD_TEXTS
-from tests.support import assert_rows, assert_same_rows, run_sql, utc
+from tests.support import assert_rows, assert_same_rows, final_plan, run_sql, utc
 
 KEY_VALUE = schemas.schema(key=schemas.BIGINT, value=schemas.STRING)
 
@@ -55,16 +56,41 @@ def test_a_run_name_cannot_point_elsewhere(spark, out, run):
         write_record(out, "metrics", run, spark.range(1))
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, out):
-    table, expected = KeyedTable(out, KEY_VALUE, ["key"], snapshot_every=3), {}
+def test_keyed_table_follows_a_dictionary_through_merges(spark, out):
+    table, expected = KeyedTable(out, KEY_VALUE, ["key"], merge_every=3), {}
     assert table.read().isEmpty()
     for version in range(7):
         changes = {version: "new", version // 2: f"changed in {version}"}
         table.upsert(spark.createDataFrame(changes.items(), KEY_VALUE), version)
         expected |= changes
         assert_rows(table.read(), expected.items())
-    folders_read = {file.split("/")[-2] for file in table.read().inputFiles()}
-    assert folders_read == {"version=6"}
+    [folder_read] = {file.split("/")[-3] for file in table.read().inputFiles()}
+    assert folder_read.startswith("version-6-")
+
+
+def test_small_changes_never_rewrite_a_large_table_and_leave_few_folders(spark, out):
+    table = KeyedTable(out, KEY_VALUE, ["key"], merge_every=3)
+    table.upsert(spark.range(200_000).selectExpr("id AS key", "md5(string(id)) AS value"), 0)
+    large_files = set(table.read().inputFiles())
+    for version in range(1, 16):
+        table.upsert(spark.sql(f"SELECT {version}L AS key, 'changed' AS value"), version)
+    assert large_files < set(table.read().inputFiles()) and len(out.names()) <= 6
+    assert table.read().where("value = 'changed'").count() == 15
+
+
+def test_a_lookup_reads_only_the_folders_of_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(lookup_table, "ROWS_PER_BUCKET", 500)
+    table = lookup_table.LookupTable.build(spark.range(10_000), "id")
+    found = table.rows_of(spark.range(77, 78))
+    assert [tuple(row) for row in found.collect()] == [(77,)]
+    assert table.buckets == 20
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+L = ", final_plan(found))
+
+
+def test_a_scratch_folder_goes_with_its_block(spark):
+    with Scratch(spark) as scratch:
+        assert scratch.materialize(spark.range(3)).count() == 3
+    assert not scratch.folder.exists()
 
 
 def test_keyed_table_ignores_replays_and_unfinished_writes(spark, out):
