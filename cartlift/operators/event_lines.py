@@ -17,10 +17,11 @@ _LINE_PATTERN = r"\A" + ",".join(f'(?:{field}|"{field}")' for field in _FIELD_PA
 def number_lines(text_files: DataFrame) -> DataFrame:
     """What ``spark.read.text`` returns, as rows of ``file_name, line_no, line``.
 
-    A large file is read in pieces, so lines are ordered by their piece and their place in it.
+    The name is the file's full path, since deliveries reuse base names. A large file is read in
+    pieces, so lines are ordered by their piece and their place in it.
     """
     placed = text_files.select(
-        "_metadata.file_name",
+        F.col("_metadata.file_path").alias("file_name"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),

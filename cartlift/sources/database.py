@@ -1,6 +1,6 @@
 """Parallel reads from the shop's relational database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,31 +8,37 @@ from pyspark.sql.types import StructType
 
 from cartlift.sources import schemas
 
+# The usual names of the event log, the property history and the category tree.
+TABLES = ("events", "items", "category_tree")
+OPTION_PREFIX = "spark.cartlift.jdbc."
+
 
 @dataclass(frozen=True)
 class ShopDatabase:
-    """The tables ``events``, ``items`` and ``category_tree`` behind a JDBC URL.
+    """The three source ``tables`` behind a JDBC URL.
 
     The database must quote names the standard way, as PostgreSQL does. ``options`` go to Spark's
-    JDBC reader (user, password, ...). Each table is read in ``connections`` ranges at once.
+    JDBC reader, and so do the session's settings that start with ``OPTION_PREFIX``. User and
+    password can thus stay in a properties file. Each table is read in ``connections`` ranges.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    tables: Sequence[str] = TABLES
 
     def events(self) -> DataFrame:
         """The raw log of views, carts and purchases."""
-        return self.read("events", schemas.RAW_EVENTS, "timestamp")
+        return self.read(self.tables[0], schemas.RAW_EVENTS, "timestamp")
 
     def properties(self) -> DataFrame:
         """The raw property history."""
-        return self.read("items", schemas.RAW_PROPERTIES, "timestamp")
+        return self.read(self.tables[1], schemas.RAW_PROPERTIES, "timestamp")
 
     def category_tree(self) -> DataFrame:
         """Every category with its direct parent."""
-        return self.read("category_tree", schemas.CATEGORY_TREE, "categoryid")
+        return self.read(self.tables[2], schemas.CATEGORY_TREE, "categoryid")
 
     def read(self, table: str, schema: StructType, split_by: str) -> DataFrame:
         """A table with the declared types, read in even ranges of the integer ``split_by``."""
@@ -48,5 +54,10 @@ class ShopDatabase:
         return rows.to(schema)
 
     def _load(self, table: str, **options: str | int) -> DataFrame:
-        settings = {"fetchsize": 10_000, **self.options, **options}
+        configured = {
+            key.removeprefix(OPTION_PREFIX): value
+            for key, value in self.spark.conf.getAll.items()
+            if key.startswith(OPTION_PREFIX)
+        }
+        settings = {"fetchsize": 10_000, **configured, **self.options, **options}
         return self.spark.read.load(format="jdbc", url=self.url, dbtable=table, **settings)
