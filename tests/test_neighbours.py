@@ -97,6 +97,21 @@ def test_distant_cells_are_not_visited(spark):
     assert visits < 0.2 * 4_000 * len(index.centres)
 
 
+def test_the_exact_search_multiplies_few_of_all_pairs(spark, medium_shop, monkeypatch):
+    indexes, search = [], CellIndex.search
+
+    def remember_and_search(index, *arguments):
+        indexes.append(index)
+        return search(index, *arguments)
+
+    monkeypatch.setattr(CellIndex, "search", remember_and_search)
+    catalogue.item_neighbours(spark, medium_shop)
+    [index] = indexes
+    meetings = index.probes(5).join(index.blocks, "cell")
+    pairs = meetings.agg(F.sum(F.length("query_ids") / 8 * F.length("member_ids") / 8)).first()[0]
+    assert pairs < 0.12 * len(stored_vectors(spark, medium_shop)) ** 2
+
+
 @pytest.mark.parametrize("shop", ["awkward_shop", "medium_shop"])
 def test_approximate_search(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
