@@ -26,6 +26,8 @@ HOLDOUT = "holdout"
 
 # The study's training period ends here.
 STUDY_CUT = datetime(2015, 9, 1, tzinfo=UTC)
+# The retraining's training period ends this many days before the last event.
+TEST_DAYS = 30
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def split_at_date(events: DataFrame, cut: datetime = STUDY_CUT) -> TimeSplit:
 
 
 def split_tail_days(
-    events: DataFrame, end: datetime, test_days: int = 30, holdout_days: int = 3
+    events: DataFrame, end: datetime, test_days: int = TEST_DAYS, holdout_days: int = 3
 ) -> TimeSplit:
     """Train, labels and holdout, in days of 24 hours back from ``end`` and not from midnight."""
     return TimeSplit(events, end - timedelta(days=test_days)).with_holdout(end, holdout_days)
