@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartlift.functions.numbers import checked_int
 from cartlift.operators.joins import join_hot, union_labelled
 from cartlift.operators.ordering import sliced_total
-from cartlift.sources.storage import materialize
+from cartlift.sources import schemas
+from cartlift.sources.storage import Folder, materialize
 
 ID_COLUMNS = ("user_id", "item_id", "categoryid", "parentid")
 
@@ -37,6 +38,17 @@ def id_dictionaries(
     )
 
 
+def write_dictionaries(folder: Folder, dictionaries: DataFrame) -> DataFrame:
+    """Store each dictionary by itself, so that a join with a small one is planned as small."""
+    return folder.write_parquet("dictionaries", dictionaries, partition_by="dictionary")
+
+
+def read_dictionaries(folder: Folder) -> DataFrame:
+    """What ``write_dictionaries`` stored."""
+    stored = folder.read_parquet("dictionaries", schemas.DICTIONARIES)
+    return stored.select(schemas.DICTIONARIES.fieldNames())
+
+
 def encode_ids(
     rows: DataFrame, dictionaries: DataFrame, columns: Sequence[str] = ID_COLUMNS
 ) -> DataFrame:

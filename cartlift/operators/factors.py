@@ -29,9 +29,14 @@ def als_fit(
     iterations: int = ITERATIONS,
     regularisation: float = 0.05,
     seed: int = 42,
+    base_confidence: float = 40.0,
 ) -> DataFrame:
     """Rows of ``side`` ('user' or 'item'), ``id`` and ``factors`` for all ids of the matrix.
 
+    A pair with a positive strength weighs ``1 + base_confidence + strength``, and any other pair 1.
+    Most strengths are far below 1. Without the base, the factors would hardly tell these pairs from
+    unseen ones, and would spend themselves on the few most popular items.
+
     An id without a positive strength gets the zero vector, which is what the solver would
     arrive at. The matrix is read several times, so pass a stored one.
     """
@@ -40,7 +45,8 @@ def als_fit(
     zeros = F.array_repeat(F.lit(0.0).cast("float"), factors)
     vectors = dictionaries.withColumn("factors", zeros)
 
-    positive = matrix.where("strength > 0")
+    strength = F.col("strength")
+    positive = matrix.where(strength > 0).withColumn("confidence", base_confidence + strength)
     if pairs := positive.count():
         blocks = max(task_slots(matrix.sparkSession), math.ceil(pairs / PAIRS_PER_BLOCK))
         model = ALS(
@@ -51,7 +57,7 @@ def als_fit(
             seed=seed,
             userCol="user_id_enc",
             itemCol="item_id_enc",
-            ratingCol="strength",
+            ratingCol="confidence",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(encode_ids(positive, dictionaries, ["user_id", "item_id"]))

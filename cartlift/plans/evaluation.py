@@ -16,31 +16,36 @@ from cartlift.operators.cleaning import clean_events, normalize_columns
 from cartlift.operators.joins import keep_keys, union_labelled
 from cartlift.operators.serving import StoredLists, blended_recs
 from cartlift.plans.preparation import DEFAULT_RUN
-from cartlift.plans.study_data import StudyData, split_kept_events
+from cartlift.plans.study_data import DEFAULT_CUT, StudyData, split_kept_events
+from cartlift.session import concurrently
 from cartlift.sources import schemas
 from cartlift.sources.run_records import read_record, write_record
 from cartlift.sources.shop import Shop
 from cartlift.sources.storage import Folder, materialize
 
 
-def cold_events_vs_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_events_vs_popular(
+    spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Every event of a new user, marked by whether the popular list holds its item."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     split = study.events()
     events = keep_keys(split.test, splits.cold_users(split.labelled()), "user_id")
     flagged = evaluation.flag_popular_items(events, study.popular_items())
     return flagged.select("timestamp", "user_id", "event", "item_id", "hit")
 
 
-def cold_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_hit_ratio(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """For each new user, how much of their activity the popular list would have met."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     return evaluation.cold_hit_ratio(study.events().labelled(), study.popular_items())
 
 
-def popular_list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_list_metrics(
+    spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Recall and coverage of the cold-start list on new users."""
-    return evaluation.popular_list_metrics(cold_hit_ratio(spark, data_dir))
+    return evaluation.popular_list_metrics(cold_hit_ratio(spark, data_dir, cut=cut))
 
 
 def top_k_per_user(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
@@ -49,16 +54,23 @@ def top_k_per_user(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFra
     return lists.select("counting", "user_id", "rank", "item_id", "score")
 
 
-def label_recs_vs_truth(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def label_recs_vs_truth(
+    spark: SparkSession, data_dir: str, *, k: int = 5, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Each top recommendation and each holdout event as a hit, a false alarm or a miss."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     return evaluation.label_recs_vs_truth(*_history_and_truth(study), study.shop.scores(), k)
 
 
-def precision_recall_at_k(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def precision_recall_at_k(
+    spark: SparkSession, data_dir: str, *, k: int = 5, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Precision and recall of the first places of the stored personal lists on the holdout."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     history, truth = _history_and_truth(study)
+    # Both countings read the truth and the history's items, so these are computed only once.
+    needed = (history.select("item_id").distinct(), truth.select(evaluation.PAIR))
+    history, truth = concurrently(spark, *(partial(materialize, rows) for rows in needed))
     scores = study.shop.scores()
     return _both_countings(partial(evaluation.precision_recall_at_k, history, truth, scores, k))
 
@@ -68,22 +80,26 @@ def recs_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.recs_coverage(Shop(spark, data_dir).scores())
 
 
-def flag_seen_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_seen_items(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """Every stored recommendation, with how often its user had met the item in training."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     return evaluation.flag_seen_items(study.shop.scores(), study.events().train)
 
 
-def novelty_at_k(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def novelty_at_k(
+    spark: SparkSession, data_dir: str, *, k: int = 5, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """How much of each user's top recommendations they had not seen in the training period."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     train = study.events().train
     return _both_countings(partial(evaluation.novelty_at_k, study.shop.scores(), train, k))
 
 
-def backtest_blended_recs(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def backtest_blended_recs(
+    spark: SparkSession, data_dir: str, *, k: int = 5, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """How well the offline, online and blended lists foretell the carts of the holdout."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     shop = study.shop
     split = study.raw.with_holdout(study.end).then(_as_live_events)
     carts = materialize(study.keep(split.holdout.where(F.col("event") == schemas.CART)))
@@ -94,14 +110,19 @@ def backtest_blended_recs(spark: SparkSession, data_dir: str, *, k: int = 5) ->
 
 
 def metrics_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run: str = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run: str = DEFAULT_RUN,
+    cut: str = DEFAULT_CUT,
 ) -> DataFrame:
     """Record the metrics of the popular list and the stored personal lists, one column each."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     out = Folder.for_output(spark, output_dir)
     # Every metric reads the kept events, so they are joined to their items only once.
     events = clean_events(study.shop.events()).select("timestamp", "user_id", "item_id")
-    split = split_kept_events(materialize(study.keep(events)))
+    split = split_kept_events(materialize(study.keep(events)), cut)
     popular = popularity.top_items_by_users(split.train, popularity.POPULAR_LIST_LENGTH)
     record_metrics(out, run, split, popular, study.shop.scores())
     return read_metrics(out, run)

@@ -5,6 +5,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlift.operators.serving import StoredLists
+from cartlift.plans.publishing import read_published
 from cartlift.plans.serving import load_stored_lists
 from cartlift.sources.schemas import LIVE_EVENTS, RAW_EVENTS, REQUEST_LOG
 from cartlift.sources.shop import Shop
@@ -29,13 +31,15 @@ def update_live_table(
     output_dir: str,
     *,
     data_dir: str | None = None,
+    lists_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int = 1_000,
 ) -> DataFrame:
     """Bring a live table up to date with the files that have landed since its last update.
 
-    With ``every``, such as "15 seconds", it keeps running. ``blended_recs`` and
-    ``transformed_events`` also need the shop's stored tables in ``data_dir``.
+    With ``every``, such as "15 seconds", it keeps running. ``transformed_events`` also needs the
+    shop's stored tables in ``data_dir``, and ``blended_recs`` either those or the published lists
+    in ``lists_dir``.
     """
     stream = partial(read_stream, spark, landing_dir, files_per_batch=files_per_batch)
     out = Folder(spark, output_dir)
@@ -48,6 +52,9 @@ def update_live_table(
             live = monitoring.stream_latency_metrics(stream(REQUEST_LOG), out)
         case "daily_funnel":
             live = events.stream_daily_funnel(stream(RAW_EVENTS), out)
+        case "blended_recs" if lists_dir:
+            stored = StoredLists.of_ranked(*read_published(Folder(spark, lists_dir)))
+            live = recommendations.stream_blended_recs(stream(LIVE_EVENTS), stored, out)
         case "blended_recs" if data_dir:
             stored = load_stored_lists(spark, data_dir)
             live = recommendations.stream_blended_recs(stream(LIVE_EVENTS), stored, out)

@@ -9,7 +9,7 @@ from cartlift.operators import behaviour, candidates, encoding, popularity, spli
 from cartlift.operators.cleaning import clean_events
 from cartlift.operators.joins import join_hot, union_labelled
 from cartlift.plans.ranker_steps import study_ranking_rows, study_training_rows
-from cartlift.plans.study_data import StudyData
+from cartlift.plans.study_data import DEFAULT_CUT, StudyData, start_of_day
 from cartlift.session import concurrently, spread
 from cartlift.sources import schemas
 from cartlift.sources.run_records import check_run_name, write_record
@@ -28,13 +28,18 @@ def research_event_features(
 
 
 def split_and_encode(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run: str = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run: str = DEFAULT_RUN,
+    cut: str = DEFAULT_CUT,
 ) -> DataFrame:
     """Split the feature table into train and test, give its ids dense codes, and save it all."""
     check_run_name(run)
     out = Folder.for_output(spark, output_dir)
     research_event_features(spark, data_dir, out.path)
-    encoded = split_exported_features(out, StudyData(spark, data_dir).properties, run)
+    encoded = split_exported_features(out, StudyData(spark, data_dir).properties, run, cut)
     return encoded.select("split", *schemas.ENCODED_EVENTS.fieldNames())
 
 
@@ -43,25 +48,27 @@ def id_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None =
     return StudyData(spark, data_dir).write_dictionaries(Folder.for_output(spark, output_dir))
 
 
-def cold_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cold_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Export the users who first appear after the training period, and so need the popular list."""
-    users = splits.cold_users(StudyData(spark, data_dir).events().labelled())
+    users = splits.cold_users(StudyData(spark, data_dir, cut).events().labelled())
     return Folder.for_output(spark, output_dir).write_csv("cold_users", users)
 
 
-def common_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_users(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """The users who return after the training period, and so can get a personal list."""
-    return splits.common_users(StudyData(spark, data_dir).events().labelled())
+    return splits.common_users(StudyData(spark, data_dir, cut).events().labelled())
 
 
-def split_user_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_user_overlap(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """Events and users of train and test, and how many test users are known or new."""
-    return splits.split_user_overlap(StudyData(spark, data_dir).events().labelled())
+    return splits.split_user_overlap(StudyData(spark, data_dir, cut).events().labelled())
 
 
-def target_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_balance(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """How rare carts are: in the whole log, and in the study's train, labels and holdout."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     whole_log = clean_events(study.shop.events()).withColumn("split", F.lit("all"))
     scopes = whole_log.unionByName(study.events_with_holdout().labelled())
     return behaviour.target_balance(scopes.withColumnRenamed("split", "scope"), "scope")
@@ -73,45 +80,53 @@ def top_items_by_rating(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
     return union_labelled("scope", {"all": top(), "carts": top(carts_only=True)})
 
 
-def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """Each user's activity span, event count and taste for popular items in the training period."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     rated = join_hot(clean_events(study.raw.train), materialize(study.ratings()), "item_id")
     return candidates.user_features(rated)
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(
+    spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT, negatives_per_user: int = 1
+) -> DataFrame:
     """Both classes of the ranker's training sample, with the weights that balance them."""
-    labels = StudyData(spark, data_dir).events_with_holdout().labels
-    return candidates.balanced_class_weights(candidates.candidates_for_train(labels))
+    labels = StudyData(spark, data_dir, cut).events_with_holdout().labels
+    return candidates.sample_class_weights(labels, negatives_per_user)
 
 
 def training_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cut: str = DEFAULT_CUT,
+    negatives_per_user: int = 1,
 ) -> DataFrame:
     """Write the labelled sample: the label period's carts, and one other event per cart user."""
     out = Folder.for_output(spark, output_dir)
-    [written] = StudyData(spark, data_dir).write_candidates(out, training_set=study_training_rows)
+    recipe = partial(study_training_rows, negatives_per_user=negatives_per_user)
+    [written] = StudyData(spark, data_dir, cut).write_candidates(out, training_set=recipe)
     return written
 
 
 def ranking_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: str = DEFAULT_CUT
 ) -> DataFrame:
     """Write the rows to score: all past events of the users who are active in the holdout."""
-    out = Folder.for_output(spark, output_dir)
-    [written] = StudyData(spark, data_dir).write_candidates(out, ranking_set=study_ranking_rows)
+    study, out = StudyData(spark, data_dir, cut), Folder.for_output(spark, output_dir)
+    [written] = study.write_candidates(out, ranking_set=study_ranking_rows)
     return written
 
 
-def split_exported_features(out: Folder, properties: DataFrame, run: str) -> DataFrame:
+def split_exported_features(out: Folder, properties: DataFrame, run: str, cut: str) -> DataFrame:
     """From the folder's exported features, write dictionaries, splits, cold users and their sizes.
 
     The export is parsed only once, into ``parsed_features``, which later stages read too.
     """
     exported = out.read_csv("study_features", schemas.EVENT_FEATURES)
     rows = out.write_parquet("parsed_features", exported)
-    split = splits.split_at_date(rows)
+    split = splits.split_at_date(rows, start_of_day(cut))
     sizes = split.labelled().agg(
         F.count_if(F.col("split") == splits.TRAIN).alias("train_size"),
         F.count_if(F.col("split") == splits.TEST).alias("test_size"),
@@ -119,7 +134,7 @@ def split_exported_features(out: Folder, properties: DataFrame, run: str) -> Dat
     )
     dictionaries, *_ = concurrently(
         out.spark,
-        lambda: out.write_parquet("dictionaries", encoding.id_dictionaries(rows, properties)),
+        lambda: encoding.write_dictionaries(out, encoding.id_dictionaries(rows, properties)),
         partial(out.write_csv, "cold_users", splits.cold_users(split.labelled())),
         partial(write_record, out, "split_sizes", run, sizes),
     )

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cartlift.operators import candidates
-from cartlift.operators.encoding import encode_ids
+from cartlift.operators.encoding import encode_ids, read_dictionaries
 from cartlift.operators.ranker import Ranker
 from cartlift.operators.ranking import rank_per_user
 from cartlift.operators.splits import TimeSplit
@@ -25,9 +25,9 @@ STUDY_SAMPLE_SEED = 42
 RETRAINING_SAMPLE_SEED = 0
 
 
-def study_training_rows(split: TimeSplit) -> DataFrame:
+def study_training_rows(split: TimeSplit, negatives_per_user: int = 1) -> DataFrame:
     """The labelled sample, described by the training period before it."""
-    sample = _sample(split, STUDY_SAMPLE_SEED)
+    sample = _sample(split, negatives_per_user, STUDY_SAMPLE_SEED)
     history = candidates.events_of_users(split.train, sample)
     return candidates.attach_user_features(sample, history)
 
@@ -43,9 +43,10 @@ def study_holdout_rows(split: TimeSplit) -> DataFrame:
     return candidates.attach_user_features(split.holdout, _past_events(split))
 
 
-def retraining_training_rows(split: TimeSplit) -> DataFrame:
-    """The labelled sample, described by each user's one drawn non-cart event."""
-    return candidates.attach_nontarget_user_features(_sample(split, RETRAINING_SAMPLE_SEED))
+def retraining_training_rows(split: TimeSplit, negatives_per_user: int = 1) -> DataFrame:
+    """The labelled sample, described by each user's drawn non-cart events."""
+    sample = _sample(split, negatives_per_user, RETRAINING_SAMPLE_SEED)
+    return candidates.attach_nontarget_user_features(sample)
 
 
 def retraining_ranking_rows(split: TimeSplit) -> DataFrame:
@@ -73,7 +74,8 @@ def write_candidates(
 
 def fit_and_rank(out: Folder, trees: int) -> DataFrame:
     """Fit and save a ranker on the folder's ``training_set``, and rank its ``ranking_set``."""
-    ranker = Ranker.fit(out.read_parquet("training_set", schemas.CANDIDATES), trees)
+    sample = out.read_parquet("training_set", schemas.CANDIDATES)
+    ranker = Ranker.fit(sample, read_dictionaries(out), trees)
 
     def publish() -> DataFrame:
         scored = ranker.score(out.read_parquet("ranking_set", schemas.CANDIDATES))
@@ -84,8 +86,8 @@ def fit_and_rank(out: Folder, trees: int) -> DataFrame:
     return recommendations
 
 
-def _sample(split: TimeSplit, seed: int) -> DataFrame:
-    return materialize(candidates.candidates_for_train(split.labels, seed=seed))
+def _sample(split: TimeSplit, negatives_per_user: int, seed: int) -> DataFrame:
+    return materialize(candidates.candidates_for_train(split.labels, negatives_per_user, seed))
 
 
 def _past_events(split: TimeSplit) -> DataFrame:

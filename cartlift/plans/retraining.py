@@ -1,39 +1,52 @@
 """The scheduled retraining of the ranker, as a whole and stage by stage.
 
 It keeps the events on items with any property, and splits them by their own end date: the last
-3 days are the holdout, and the 27 days before them give the labels.
+3 days are the holdout, and the rest of the last ``test_days`` give the labels.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlift.operators import features, splits
 from cartlift.operators.cleaning import clean_events, clean_properties
-from cartlift.operators.encoding import id_dictionaries
+from cartlift.operators.encoding import id_dictionaries, write_dictionaries
 from cartlift.operators.properties import dedup_property_history, known_items
+from cartlift.operators.splits import TEST_DAYS
 from cartlift.plans import ranker_steps as steps
 from cartlift.plans.ingestion import read_staged, stage_sources
 from cartlift.plans.progress import Report, resumable_run
 from cartlift.session import concurrently, spread
 from cartlift.sources import schemas
-from cartlift.sources.database import ShopDatabase
+from cartlift.sources.database import TABLES, ShopDatabase
 from cartlift.sources.shop import Shop
 from cartlift.sources.storage import Folder
 
 RETRAINING_TREES = 3500
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """How many last days are not trained on, and how many non-carts each cart user adds."""
+
+    test_days: int = TEST_DAYS
+    negatives_per_user: int = 1
+
+
 def retrain_ranker(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     trees: int = RETRAINING_TREES,
+    test_days: int = TEST_DAYS,
+    negatives_per_user: int = 1,
 ) -> DataFrame:
     """Go from the raw sources to a saved ranker and ranked personal recommendations."""
-    return retrain(Shop(spark, data_dir), Folder.for_output(spark, output_dir), data_dir, trees)
+    out, sampling = Folder.for_output(spark, output_dir), Sampling(test_days, negatives_per_user)
+    return retrain(Shop(spark, data_dir), out, data_dir, trees, sampling=sampling)
 
 
 def retrain_from_database(
@@ -43,9 +56,37 @@ def retrain_from_database(
     *,
     run: str = "scheduled",
     trees: int = RETRAINING_TREES,
+    test_days: int = TEST_DAYS,
+    negatives_per_user: int = 1,
+    tables: Sequence[str] = TABLES,
 ) -> DataFrame:
     """The same retraining, with the sources extracted from the database at a JDBC URL."""
-    return retrain(ShopDatabase(spark, url), Folder.for_output(spark, output_dir), run, trees)
+    out, sampling = Folder.for_output(spark, output_dir), Sampling(test_days, negatives_per_user)
+    return retrain(ShopDatabase(spark, url, tables=tables), out, run, trees, sampling=sampling)
+
+
+def retrain_from_stream(
+    spark: SparkSession,
+    data_dir: str,
+    stream_dir: str,
+    output_dir: str | None = None,
+    *,
+    trees: int = RETRAINING_TREES,
+    test_days: int = TEST_DAYS,
+    negatives_per_user: int = 1,
+) -> DataFrame:
+    """Retrain on the finished batches of the live table ``transformed_events`` in ``stream_dir``.
+
+    That table is only read, so its stream may keep running, and ``output_dir`` may be its folder.
+    ``data_dir`` only supplies the items to give codes to. A sample needs both targets.
+    """
+    history = clean_properties(Shop(spark, data_dir).properties())
+    out = Folder.for_output(spark, output_dir)
+    _features_stage(Folder(spark, stream_dir), out)
+    sample, _ = _split_stage(out, history, Sampling(test_days, negatives_per_user))
+    if sample.select("target").distinct().count() < 2:
+        raise ValueError("The label period needs carts, and other events of their users")
+    return steps.fit_and_rank(out, trees)
 
 
 def transform_events(
@@ -64,30 +105,38 @@ def event_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Folder.for_output(spark, output_dir).write_parquet("event_features", rows)
 
 
-def split_tail_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def split_tail_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_days: int = TEST_DAYS
+) -> DataFrame:
     """Write the events of train, labels and holdout, and return the size of each split."""
     shop = Shop(spark, data_dir)
     events, items = clean_events(shop.events()), known_items(clean_properties(shop.properties()))
     kept = features.events_with_known_items(spread(events), items)
-    labelled = splits.split_tail_days(kept, splits.latest_time(events, items)).labelled()
+    labelled = splits.split_tail_days(kept, splits.latest_time(events, items), test_days).labelled()
     out = Folder.for_output(spark, output_dir)
     return splits.split_summary(out.write_parquet("split_events", labelled, partition_by="split"))
 
 
 def retrain_training_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_days: int = TEST_DAYS,
+    negatives_per_user: int = 1,
 ) -> DataFrame:
     """Write the labelled sample: all recent carts, and one random other event per cart user."""
     shop, out = Shop(spark, data_dir), Folder.for_output(spark, output_dir)
-    return _candidates_from_sources(shop, out, training_set=steps.retraining_training_rows)
+    recipe = partial(steps.retraining_training_rows, negatives_per_user=negatives_per_user)
+    return _candidates_from_sources(shop, out, test_days, training_set=recipe)
 
 
 def retrain_ranking_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_days: int = TEST_DAYS
 ) -> DataFrame:
     """Write the rows to score: the past events of the users who were active in the last days."""
     shop, out = Shop(spark, data_dir), Folder.for_output(spark, output_dir)
-    return _candidates_from_sources(shop, out, ranking_set=steps.retraining_ranking_rows)
+    return _candidates_from_sources(shop, out, test_days, ranking_set=steps.retraining_ranking_rows)
 
 
 def retrain(
@@ -96,17 +145,20 @@ def retrain(
     run: str,
     trees: int = RETRAINING_TREES,
     notify: Callable[[Report], None] | None = None,
+    sampling: Sampling = Sampling(),
 ) -> DataFrame:
     """Run all five stages on files or on the database, and return the recommendations.
 
-    Called again after a stop, with the same ``run`` and ``trees``, it skips the finished stages.
+    Called again after a stop, with the same ``run`` and settings, it skips the finished stages.
     ``notify`` is told whether the run succeeded.
     """
-    with resumable_run(out, {"job": "retraining", "run": run, "trees": trees}, notify) as stage:
+    settings = {"job": "retraining", "run": run, "trees": trees, **asdict(sampling)}
+    with resumable_run(out, settings, notify) as stage:
         stage("staging", lambda: stage_sources(source, out))
         stage("transform", lambda: _transform(out, **read_staged(out)))
-        stage("features", lambda: _features_stage(out))
-        stage("split", lambda: _split_stage(out))
+        history = out.read_parquet("property_history", schemas.PROPERTY_HISTORY)
+        stage("features", lambda: _features_stage(out, out))
+        stage("split", lambda: _split_stage(out, history, sampling))
         stage("fit", lambda: steps.fit_and_rank(out, trees))
     return out.read_parquet("recommendations", schemas.RECOMMENDATIONS)
 
@@ -125,19 +177,19 @@ def _transform(
     return written
 
 
-def _features_stage(out: Folder) -> None:
-    enriched = out.read_parquet("transformed_events", schemas.ENRICHED_EVENTS)
+def _features_stage(source: Folder, out: Folder) -> None:
+    enriched = source.read_parquet("transformed_events", schemas.ENRICHED_EVENTS)
     out.write_parquet("event_features", features.features_of_enriched(enriched))
 
 
-def _split_stage(out: Folder) -> None:
+def _split_stage(out: Folder, history: DataFrame, sampling: Sampling) -> list[DataFrame]:
     rows = out.read_parquet("event_features", schemas.EVENT_FEATURES)
-    history = out.read_parquet("property_history", schemas.PROPERTY_HISTORY)
-    steps.write_candidates(
+    negatives = sampling.negatives_per_user
+    return steps.write_candidates(
         out,
-        splits.split_tail_days(rows, splits.latest_time(rows)),
-        lambda: out.write_parquet("dictionaries", id_dictionaries(rows, history)),
-        training_set=steps.retraining_training_rows,
+        splits.split_tail_days(rows, splits.latest_time(rows), sampling.test_days),
+        lambda: write_dictionaries(out, id_dictionaries(rows, history)),
+        training_set=partial(steps.retraining_training_rows, negatives_per_user=negatives),
         ranking_set=steps.retraining_ranking_rows,
     )
 
@@ -147,12 +199,15 @@ def _feature_table(shop: Shop) -> features.FeatureTable:
     return features.FeatureTable.build(clean_events(shop.events()), catalogue)
 
 
-def _candidates_from_sources(shop: Shop, out: Folder, **recipe: steps.Recipe) -> DataFrame:
+def _candidates_from_sources(
+    shop: Shop, out: Folder, test_days: int, **recipe: steps.Recipe
+) -> DataFrame:
     table, history = _feature_table(shop), clean_properties(shop.properties())
 
     def dictionaries() -> DataFrame:
-        return out.write_parquet("dictionaries", id_dictionaries(table.rows, history, table.items))
+        return write_dictionaries(out, id_dictionaries(table.rows, history, table.items))
 
-    split = splits.split_tail_days(shop.events(), table.end).then(clean_events).then(table.describe)
-    [written] = steps.write_candidates(out, split, dictionaries, **recipe)
+    split = splits.split_tail_days(shop.events(), table.end, test_days)
+    described = split.then(clean_events).then(table.describe)
+    [written] = steps.write_candidates(out, described, dictionaries, **recipe)
     return written

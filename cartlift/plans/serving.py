@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.operators import ranking, replay, serving
+from cartlift.operators.attribution import attribute_carts
+from cartlift.operators.cleaning import normalize_columns
+from cartlift.operators.event_lines import parse_event_lines
+from cartlift.operators.joins import join_hot
 from cartlift.operators.serving import LIST_LENGTH, StoredLists
-from cartlift.plans.study_data import StudyData
+from cartlift.plans.study_data import DEFAULT_CUT, StudyData
+from cartlift.sources.schemas import CART
 from cartlift.sources.shop import Shop
-from cartlift.sources.storage import Folder
+from cartlift.sources.storage import Folder, materialize
 
 
 def rank_per_user(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,9 +33,11 @@ def similar_lookup(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFra
     return serving.similar_lookup(shop.live_events(), shop.neighbours(), k)
 
 
-def offline_recs(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def offline_recs(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Every requesting user's stored personal list, or the popular list if they have none."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     users = serving.requesting_users(study.shop.requests())
     personal = serving.personal_lists(study.shop.scores(), k)
     lists = serving.offline_lists(users, personal, study.popular_items(), k)
@@ -48,29 +55,50 @@ def online_recs(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) ->
     return places.select("user_id", "position", "item_id", score.alias("score"))
 
 
-def blended_recs(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def blended_recs(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """Every requesting user's final list: stored items blended with neighbours of recent ones."""
-    return recommend(serving.requesting_users(Shop(spark, data_dir).requests()), data_dir, k)
+    shop, stored = Shop(spark, data_dir), load_stored_lists(spark, data_dir, k, cut)
+    users = serving.requesting_users(shop.requests())
+    lists = serving.blended_recs(users, shop.live_events(), stored)
+    return serving.list_rows(lists, "user_id", "blended")
 
 
-def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_requests(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """The answer to every logged request, from the events that the service knew at that moment."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     shop = study.shop
     return replay.replay_requests(
         shop.requests(), shop.live_events(), shop.scores(), study.popular_items(), shop.neighbours()
     )
 
 
-def recommend(users: DataFrame, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """The final lists of any table of distinct users, as ``user_id, position, item_id``."""
-    spark = users.sparkSession
-    live, stored = Shop(spark, data_dir).live_events(), load_stored_lists(spark, data_dir, k)
-    return serving.list_rows(serving.blended_recs(users, live, stored), "user_id", "blended")
+def attribute_carts_to_recs(
+    spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT
+) -> DataFrame:
+    """Trace each newly delivered cart back to the last answer that recommended its item.
+
+    A request without a latency has failed, and so recommended nothing.
+    """
+    study = StudyData(spark, data_dir, cut)
+    shop = study.shop
+    lines = normalize_columns(parse_event_lines(shop.table("event_csv_lines")))
+    carted = lines.where(F.col("event") == CART)
+    carts = materialize(carted.select("file_name", "line_no", "timestamp", "user_id", "item_id"))
+
+    users = materialize(carts.select("user_id").distinct())
+    tables = (shop.requests().where(F.isnotnull("latency_s")), shop.live_events(), shop.scores())
+    requests, live, scores = (join_hot(rows, users, "user_id", "left_semi") for rows in tables)
+    popular, neighbours = study.popular_items(), shop.neighbours()
+    answers = replay.replay_requests(requests, live, scores, popular, neighbours)
+    return attribute_carts(carts, requests, answers)
 
 
-def load_stored_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> StoredLists:
+def load_stored_lists(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, cut: str = DEFAULT_CUT
+) -> StoredLists:
     """The stored scores and neighbours, and the popular items, ready for lists of ``k``."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir, cut)
     shop = study.shop
     return StoredLists.prepare(shop.scores(), study.popular_items(), shop.neighbours(), k)

@@ -1,23 +1,25 @@
 """The tables that the offline study derives from the shop's sources.
 
 The study keeps the events on items with one of the common properties. It trains on those before
-a fixed date, and holds out the last three days of the later ones.
+the date ``cut``, and holds out the last three days of the later ones.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlift.operators import factors, features, popularity
 from cartlift.operators.cleaning import clean_events, clean_properties, normalize_columns
-from cartlift.operators.encoding import id_dictionaries
+from cartlift.operators.encoding import id_dictionaries, write_dictionaries
 from cartlift.operators.properties import COMMON_PROPERTIES, known_items
-from cartlift.operators.splits import TimeSplit, latest_time, split_at_date
+from cartlift.operators.splits import STUDY_CUT, TimeSplit, latest_time, split_at_date
 from cartlift.plans.ranker_steps import Recipe, write_candidates
 from cartlift.sources.shop import Shop
 from cartlift.sources.storage import Folder
 
+DEFAULT_CUT = STUDY_CUT.date().isoformat()
+
 
 class StudyData:
     """Lazy views of the study's data. Only ``end`` and ``feature_table`` run Spark jobs, once.
@@ -26,11 +28,11 @@ class StudyData:
     afterwards, which spares the join of every event.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT):
         self.shop = Shop(spark, data_dir)
         self.properties = clean_properties(self.shop.properties())
         self.items = known_items(self.properties, COMMON_PROPERTIES)
-        self.raw = split_at_date(self.shop.events())
+        self.raw = split_at_date(self.shop.events(), start_of_day(cut))
 
     @cached_property
     def end(self) -> datetime:
@@ -40,9 +42,17 @@ class StudyData:
     @cached_property
     def feature_table(self) -> features.FeatureTable:
         """The features of the kept events."""
+        return features.FeatureTable.build(clean_events(self.raw.source), self.catalogue())
+
+    def catalogue(self) -> DataFrame:
+        """The study's items with their latest state."""
         tree = self.shop.category_tree()
-        catalogue = features.item_catalogue(self.properties, tree, COMMON_PROPERTIES)
-        return features.FeatureTable.build(clean_events(self.raw.source), catalogue)
+        return features.item_catalogue(self.properties, tree, COMMON_PROPERTIES)
+
+    def described_events(self) -> TimeSplit:
+        """The feature rows in train, labels and holdout."""
+        table = self.feature_table
+        return self.raw.with_holdout(table.end).then(clean_events).then(table.describe)
 
     def keep(self, events: DataFrame) -> DataFrame:
         """Only the events on the study's items."""
@@ -76,16 +86,19 @@ class StudyData:
     def write_dictionaries(self, out: Folder) -> DataFrame:
         """Write the dictionaries of the feature table's ids."""
         table = self.feature_table
-        dictionaries = id_dictionaries(table.rows, self.properties, table.items)
-        return out.write_parquet("dictionaries", dictionaries)
+        return write_dictionaries(out, id_dictionaries(table.rows, self.properties, table.items))
 
     def write_candidates(self, out: Folder, **recipes: Recipe) -> list[DataFrame]:
         """Write one table of candidates per recipe, and the dictionaries of their codes."""
-        table = self.feature_table
-        split = self.raw.with_holdout(table.end).then(clean_events).then(table.describe)
+        split = self.described_events()
         return write_candidates(out, split, partial(self.write_dictionaries, out), **recipes)
 
 
-def split_kept_events(stored: DataFrame) -> TimeSplit:
+def split_kept_events(stored: DataFrame, cut: str) -> TimeSplit:
     """The study's train, labels and holdout of a stored table of its kept events."""
-    return split_at_date(stored).with_holdout(latest_time(stored))
+    return split_at_date(stored, start_of_day(cut)).with_holdout(latest_time(stored))
+
+
+def start_of_day(day: str) -> datetime:
+    """Midnight UTC of a date such as 2015-09-01."""
+    return datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=UTC)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlift.operators.factors import als_fit, item_vectors
 from cartlift.operators.neighbours import item_neighbours
-from cartlift.plans import trials
+from cartlift.plans import recommenders
 from cartlift.plans.sql import statement
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -37,7 +37,7 @@ def test_without_any_positive_strength_all_vectors_are_zero(spark):
 
 def test_factors_prefer_the_observed_pairs(spark, tiny_shop):
     matrix = rows_of(run_sql(tiny_shop, statement("interaction_matrix")))
-    rows = rows_of(trials.als_factors_trial(spark, tiny_shop))
+    rows = rows_of(recommenders.als_factors(spark, tiny_shop))
     users, items = (
         {key: np.array(vector) for side, key, vector in rows if side == wanted}
         for wanted in ("user", "item")
@@ -52,7 +52,7 @@ def test_factors_prefer_the_observed_pairs(spark, tiny_shop):
 
 
 def test_similar_items_share_their_category(spark, small_shop):
-    similar = trials.similar_items_trial(spark, small_shop)
+    similar = recommenders.similar_items(spark, small_shop)
     pairs = rows_of(similar)
     matrix = rows_of(run_sql(small_shop, statement("interaction_matrix")))
     items = {item for _, item, strength in matrix if strength > 0}

@@ -1,6 +1,7 @@
 """Live tables equal their batch counterparts, whatever the batches, order and restarts."""
 
 import random
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -12,12 +13,14 @@ from cartlift.operators.cleaning import clean_events
 from cartlift.plans import retraining
 from cartlift.plans.live_tables import update_live_table
 from cartlift.plans.serving import load_stored_lists
+from cartlift.plans.sql import statement
 from cartlift.sources import schemas
 from cartlift.sources.keyed_table import KeyedTable
 from cartlift.sources.shop import Shop
 from cartlift.streaming.live_table import read_stream
 from cartlift.streaming.monitoring import stream_request_rate
-from tests.support import assert_same_rows, utc, write_table
+from cartlift.streaming.recommendations import RECENT_ITEMS, stream_recent_items
+from tests.support import assert_rows, assert_same_rows, run_sql, utc, write_table
 
 
 def recent_items(spark, data_dir):
@@ -107,6 +110,49 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(
     assert_same_rows(delivery.update(), delivery.expected)
 
 
+@pytest.mark.parametrize("table", ["daily_funnel", "transformed_events"])
+def test_a_table_without_its_checkpoint_is_refused(spark, awkward_shop, tmp_path, table):
+    delivery = Delivery(spark, awkward_shop, table, tmp_path)
+    delivery.land(0)
+    delivery.update()
+    shutil.copytree(tmp_path / "out" / table, tmp_path / "restored" / table)
+    delivery.land(1)
+    places = (str(delivery.landing), str(tmp_path / "restored"))
+    with pytest.raises(ValueError, match="does not belong to the checkpoint"):
+        update_live_table(spark, table, *places, data_dir=awkward_shop)
+
+
+def test_retraining_shares_a_folder_with_the_stream_that_feeds_it(spark, awkward_shop, tmp_path):
+    delivery = Delivery(spark, awkward_shop, "transformed_events", tmp_path)
+    folder = str(tmp_path / "out")
+    delivery.land(0, 1)
+    delivery.update()
+    retraining.retrain_from_stream(spark, awkward_shop, folder, folder, negatives_per_user=3)
+    with pytest.raises(ValueError, match="kept by a stream"):
+        retraining.transform_events(spark, awkward_shop, folder)
+
+    delivery.land(2)
+    assert_same_rows(delivery.update(), delivery.expected)
+    ranked = retraining.retrain_from_stream(spark, awkward_shop, folder, folder)
+    pairs = f"SELECT user_id, item_id FROM ({statement('retrain_ranking_set')})"
+    assert_same_rows(ranked.select("user_id", "item_id"), run_sql(awkward_shop, pairs))
+
+
+def test_a_batch_of_one_user_touches_one_row_of_a_large_store(spark, out, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = stream_recent_items(read_stream(spark, str(landing), schemas.LIVE_EVENTS), out)
+    for number, users in enumerate([range(5_000), [7] * 3_000]):
+        rows = [(seq, utc("2015-09-20"), user, seq) for seq, user in enumerate(users)]
+        write_table(landing / f"{number}.parquet", rows, schemas.LIVE_EVENTS)
+        query = table.start(every=None)
+        query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (5_000, 1)
+    written = KeyedTable(out.child("recent_items"), RECENT_ITEMS, ["user_id"]).written_in(1)
+    assert_rows(written, [(7, list(range(2_999, 2_988, -1)))])
+
+
 def test_a_lateness_limit_ignores_only_older_requests(spark, out, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
