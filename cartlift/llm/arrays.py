@@ -1,7 +1,8 @@
 """A task's batch of texts as flat NumPy arrays, so that no Python loop runs over characters."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,13 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """Runs of whole texts that exceed ``max_bytes`` by at most their last text."""
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
+    return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several runs begins when they are laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

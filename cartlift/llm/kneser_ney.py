@@ -19,6 +19,8 @@ from cartlift.llm import arrays
 from cartlift.llm.corpus import whole_text
 
 SPACE = ord(" ")
+# Every character takes about 80 bytes of working memory, so batches are taken in smaller steps.
+BYTES_PER_STEP = 1 << 20
 # Below the shortest n-grams lies an even distribution over about as many letters as Unicode has.
 ALPHABET_SIZE = 150_000
 DEFAULT_DISCOUNT, MIN_DISCOUNT, MAX_DISCOUNT = 0.75, 0.1, 0.9
@@ -73,6 +75,10 @@ class CharacterModels:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``[text, language]`` in bits per symbol, and each text's number of symbols."""
+        parts = map(self._cross_entropies, arrays.slices(texts, BYTES_PER_STEP))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+    def _cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         grams, codes, bounds = character_ngrams(texts, self.order)
         bits = np.zeros((len(texts), len(self.languages)))
         for language, chances in enumerate(self.probabilities(grams)):
@@ -113,15 +119,12 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             groups = pa.table(batch).group_by(["lang", "fold"], use_threads=False).aggregate([])
             for lang, fold in zip(groups["lang"], groups["fold"], strict=True):
                 is_own = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["fold"], fold))
-                grams, codes, _ = character_ngrams(batch["text"].filter(is_own), order)
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(lang, len(grams)),
-                        "fold": pa.repeat(fold, len(grams)),
-                        "gram": pa.array(grams.view(f"U{order}").ravel().tolist(), pa.string()),
-                        "count": np.bincount(codes),
-                    }
-                )
+                for texts in arrays.slices(batch["text"].filter(is_own), BYTES_PER_STEP):
+                    grams, codes, _ = character_ngrams(texts, order)
+                    strings = pa.array(grams.view(f"U{order}").ravel().tolist(), pa.string())
+                    keys = [pa.repeat(key, len(grams)) for key in (lang, fold)]
+                    columns = [*keys, strings, np.bincount(codes)]
+                    yield pa.record_batch(columns, ["lang", "fold", "gram", "count"])
 
     texts = docs.select("lang", F.col("fold").cast("int"), whole_text().alias("text"))
     counts = texts.mapInArrow(count, "lang string, fold int, gram string, count long")

@@ -14,7 +14,7 @@ from cartlift.session import concurrently
 from cartlift.sources.storage import Scratch
 
 UNDETERMINED = "und"
-FOLDS = 10
+CALIBRATE_ONE_IN = 10
 # At this many symbols, chance moves a text's cross-entropy about as much as its subject does.
 SHORT_TEXT = 100
 SHARPNESS_CHOICES = tuple(2 ** (step / 2) for step in range(-4, 7))
@@ -60,7 +60,7 @@ def fit_language_identifier(
         raise ValueError("Kneser-Ney models need an order of at least 2")
     spark = docs.sparkSession
     prepare_session(spark)
-    fold = F.crc32(whole_text()) % FOLDS
+    fold = (F.crc32(whole_text()) % CALIBRATE_ONE_IN > 0).cast("int")
     labelled = docs.select(F.col("lang").cast("string"), "text", fold.alias("fold"))
     labelled = labelled.where(F.col("lang").isNotNull())
     with Scratch(spark) as scratch:
