@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -17,24 +18,31 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``cartlift.plans`` that take a session and return a table."""
+    """The jobs of all modules of ``cartlift.plans``."""
     jobs = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            hints = function.__annotations__
-            is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and "spark" in hints and hints.get("return") is DataFrame:
-                jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(entry.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take a session and return a table."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        hints = function.__annotations__
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and "spark" in hints and hints.get("return") is DataFrame:
+            jobs[name] = function
+    return jobs
+
+
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="cartlift", description="Run a job and show its result.")
     parser.add_argument("--show", type=int, default=20, help="rows to print; 0 prints none")
+    parser.add_argument("--save", default=argparse.SUPPRESS, help="a new folder for the result")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         manual = inspect.getdoc(job)
         command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
         command.set_defaults(job=job)
@@ -43,12 +51,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, rows = arguments.pop("job"), arguments.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, rows, path = arguments.pop("job"), arguments.pop("show"), arguments.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlift").setLevel(logging.INFO)
     result = job(get_session(f"cartlift {job.__name__}"), **arguments)
+    if path:
+        result.write.parquet(path)
+        result = result.sparkSession.read.parquet(path)
     if rows:
         result.show(rows, truncate=60)
 

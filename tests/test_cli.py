@@ -22,3 +22,9 @@ def test_a_job_writes_its_output_and_shows_it(spark, tiny_shop, out, capsys, mon
     cli.main(["--show", "3", "top_popular", tiny_shop, "--output-dir", out.path])
     assert "avg_rating" in capsys.readouterr().out
     assert out.read_parquet("top_popular", schemas.TOP_POPULAR).count() == 50
+
+
+def test_a_report_can_be_saved(spark, tiny_shop, out, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda name: spark)
+    cli.main(["--show", "0", "--save", out.path, "latency_histogram", tiny_shop])
+    assert spark.read.parquet(out.path).count() == 7
