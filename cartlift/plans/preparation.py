@@ -119,7 +119,9 @@ def ranking_candidates(
     return written
 
 
-def split_exported_features(out: Folder, properties: DataFrame, run: str, cut: str) -> DataFrame:
+def split_exported_features(
+    out: Folder, properties: DataFrame, run: str, cut: str = DEFAULT_CUT
+) -> DataFrame:
     """From the folder's exported features, write dictionaries, splits, cold users and their sizes.
 
     The export is parsed only once, into ``parsed_features``, which later stages read too.

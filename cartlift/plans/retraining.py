@@ -9,7 +9,9 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlift.functions.times import utc_date
 from cartlift.operators import features, splits
 from cartlift.operators.cleaning import clean_events, clean_properties
 from cartlift.operators.encoding import id_dictionaries, write_dictionaries
@@ -102,7 +104,7 @@ def event_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the feature table: flags, item properties, calendar fields and a popularity rating."""
     table = _feature_table(Shop(spark, data_dir))
     rows = table.describe(spread(table.events))
-    return Folder.for_output(spark, output_dir).write_parquet("event_features", rows)
+    return _write_features(Folder.for_output(spark, output_dir), rows)
 
 
 def split_tail_days(
@@ -179,7 +181,13 @@ def _transform(
 
 def _features_stage(source: Folder, out: Folder) -> None:
     enriched = source.read_parquet("transformed_events", schemas.ENRICHED_EVENTS)
-    out.write_parquet("event_features", features.features_of_enriched(enriched))
+    _write_features(out, features.features_of_enriched(enriched))
+
+
+def _write_features(out: Folder, rows: DataFrame) -> DataFrame:
+    """One folder per month, so that a reader of the last weeks skips the files of all others."""
+    dated = rows.withColumn("month", F.trunc(utc_date(F.col("timestamp")), "month"))
+    return out.write_parquet("event_features", dated, partition_by="month").drop("month")
 
 
 def _split_stage(out: Folder, history: DataFrame, sampling: Sampling) -> list[DataFrame]:

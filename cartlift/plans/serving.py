@@ -1,4 +1,8 @@
-"""Answering the users of the request log from the published lists and their live events."""
+"""Answering the users of the request log from the published lists and their live events.
+
+The popular list is counted from the event log before ``cut``, unless ``lists_dir`` names a folder
+into which ``top_popular`` was published.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from cartlift.operators.event_lines import parse_event_lines
 from cartlift.operators.joins import join_hot
 from cartlift.operators.serving import LIST_LENGTH, StoredLists
 from cartlift.plans.study_data import DEFAULT_CUT, StudyData
-from cartlift.sources.schemas import CART
+from cartlift.sources.schemas import CART, TOP_POPULAR
 from cartlift.sources.shop import Shop
 from cartlift.sources.storage import Folder, materialize
 
@@ -34,13 +38,18 @@ def similar_lookup(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFra
 
 
 def offline_recs(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, cut: str = DEFAULT_CUT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    cut: str = DEFAULT_CUT,
+    lists_dir: str | None = None,
 ) -> DataFrame:
     """Every requesting user's stored personal list, or the popular list if they have none."""
     study = StudyData(spark, data_dir, cut)
     users = serving.requesting_users(study.shop.requests())
     personal = serving.personal_lists(study.shop.scores(), k)
-    lists = serving.offline_lists(users, personal, study.popular_items(), k)
+    lists = serving.offline_lists(users, personal, _popular(study, lists_dir), k)
     return serving.list_rows(lists, "user_id", "offline", "source")
 
 
@@ -56,26 +65,33 @@ def online_recs(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) ->
 
 
 def blended_recs(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, cut: str = DEFAULT_CUT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    cut: str = DEFAULT_CUT,
+    lists_dir: str | None = None,
 ) -> DataFrame:
     """Every requesting user's final list: stored items blended with neighbours of recent ones."""
-    shop, stored = Shop(spark, data_dir), load_stored_lists(spark, data_dir, k, cut)
+    shop, stored = Shop(spark, data_dir), load_stored_lists(spark, data_dir, k, cut, lists_dir)
     users = serving.requesting_users(shop.requests())
     lists = serving.blended_recs(users, shop.live_events(), stored)
     return serving.list_rows(lists, "user_id", "blended")
 
 
-def replay_requests(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
+def replay_requests(
+    spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT, lists_dir: str | None = None
+) -> DataFrame:
     """The answer to every logged request, from the events that the service knew at that moment."""
     study = StudyData(spark, data_dir, cut)
-    shop = study.shop
+    shop, popular = study.shop, _popular(study, lists_dir)
     return replay.replay_requests(
-        shop.requests(), shop.live_events(), shop.scores(), study.popular_items(), shop.neighbours()
+        shop.requests(), shop.live_events(), shop.scores(), popular, shop.neighbours()
     )
 
 
 def attribute_carts_to_recs(
-    spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT, lists_dir: str | None = None
 ) -> DataFrame:
     """Trace each newly delivered cart back to the last answer that recommended its item.
 
@@ -90,15 +106,25 @@ def attribute_carts_to_recs(
     users = materialize(carts.select("user_id").distinct())
     tables = (shop.requests().where(F.isnotnull("latency_s")), shop.live_events(), shop.scores())
     requests, live, scores = (join_hot(rows, users, "user_id", "left_semi") for rows in tables)
-    popular, neighbours = study.popular_items(), shop.neighbours()
+    popular, neighbours = _popular(study, lists_dir), shop.neighbours()
     answers = replay.replay_requests(requests, live, scores, popular, neighbours)
     return attribute_carts(carts, requests, answers)
 
 
 def load_stored_lists(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, cut: str = DEFAULT_CUT
+    spark: SparkSession,
+    data_dir: str,
+    k: int = LIST_LENGTH,
+    cut: str = DEFAULT_CUT,
+    lists_dir: str | None = None,
 ) -> StoredLists:
     """The stored scores and neighbours, and the popular items, ready for lists of ``k``."""
     study = StudyData(spark, data_dir, cut)
     shop = study.shop
-    return StoredLists.prepare(shop.scores(), study.popular_items(), shop.neighbours(), k)
+    return StoredLists.prepare(shop.scores(), _popular(study, lists_dir), shop.neighbours(), k)
+
+
+def _popular(study: StudyData, lists_dir: str | None) -> DataFrame:
+    if lists_dir is None:
+        return study.popular_items()
+    return Folder(study.items.sparkSession, lists_dir).read_parquet("top_popular", TOP_POPULAR)

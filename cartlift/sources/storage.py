@@ -59,7 +59,9 @@ class Folder:
         return type(self)(self.spark, self.path_of(name))
 
     def read_parquet(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path_of(name))
+        """The table's declared columns, without any that only divide it into folders."""
+        rows = self.spark.read.schema(schema).parquet(self.path_of(name))
+        return rows.drop(*set(rows.columns) - set(schema.fieldNames()))
 
     def write_parquet(
         self, name: str, rows: DataFrame, partition_by: str | None = None
