@@ -1,15 +1,19 @@
 """Each operator applied to the tables of a corpus folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``quality``) and ``embeddings`` (``vec_id``, ``embedding``), each as ``<name>.parquet``.
+``quality``), ``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (see ``chat``), each
+as ``<name>.parquet``.
 """
 
+import json
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.llm import permutation_index
+from cartlift.llm.chat import format_conversations
 from cartlift.llm.corpus import is_held_out, read_table
 from cartlift.llm.jaccard_join import jaccard_components
 from cartlift.llm.language_id import fit_language_identifier, identify_languages
@@ -83,6 +87,14 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def formatted_conversations(
+    spark: SparkSession, data_dir: str, tools_file: str | None = None
+) -> DataFrame:
+    """Each conversation as canonical JSON; ``tools_file`` maps tool names to their JSON schemas."""
+    tools = json.loads(Path(tools_file).read_text(encoding="utf-8")) if tools_file else {}
+    return format_conversations(read_table(spark, data_dir, "conversations"), tools)
+
+
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85
 ) -> DataFrame:
