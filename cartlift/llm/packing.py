@@ -91,12 +91,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Searc
     items = partial.select(shard.alias("shard"), length.cast("int"), F.col(number).alias("item"))
     places = materialize(_pack(items, capacity, search).withColumnRenamed("item", number))
 
-    is_full = length == capacity
-    return numbered.join(broadcast_if_few(places), number, "left").select(
-        *(numbered[index] for index in range(len(numbered.columns) - 1)),
-        F.when(is_full, F.col(number)).otherwise(F.col("sequence_id")).alias("sequence_id"),
-        F.when(is_full, 0).otherwise(F.col("offset")).alias("offset"),
-    )
+    is_full, alone = length == capacity, {"sequence_id": F.col(number), "offset": F.lit(0)}
+    columns = {name: F.when(is_full, alone[name]).otherwise(F.col(name)) for name in alone}
+    return numbered.join(broadcast_if_few(places), number, "left").withColumns(columns).drop(number)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

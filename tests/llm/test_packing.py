@@ -95,6 +95,7 @@ def test_the_lower_bound_on_worked_cases(lengths, capacity, bound):
 
 def test_a_flood_of_equal_rows_is_spread_and_other_columns_stay(spark):
     clashing = {"number": F.lit("mine"), "shard": F.lit(-1), "offset": F.lit("old")}
+    clashing["a.b"] = F.lit(0)
     pieces = spark.range(3000).select(F.lit(3).alias("length")).withColumns(clashing)
     placed = place_pieces(pieces, 10, Search(shard_pieces=500)).collect()
     assert len(placed) == 3000 and 1000 <= count_valid_sequences(placed, 10) <= 1006
