@@ -6,14 +6,16 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlift.operators.encoding import build_dictionaries, encode_ids
+from cartlift.functions.numbers import checked_int
 from cartlift.operators.joins import join_hot, union_labelled
+from cartlift.operators.ordering import sliced_total
 from cartlift.session import task_slots
 from cartlift.sources.storage import materialize
 
 FACTORS = 50
 ITERATIONS = 50
 PAIRS_PER_BLOCK = 2_000_000
+SIDES = {"user": "user_id", "item": "item_id"}
 
 
 def interaction_matrix(train: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -30,6 +32,7 @@ def als_fit(
     regularisation: float = 0.05,
     seed: int = 42,
     base_confidence: float = 40.0,
+    max_pairs: int = PAIRS_PER_BLOCK,
 ) -> DataFrame:
     """Rows of ``side`` ('user' or 'item'), ``id`` and ``factors`` for all ids of the matrix.
 
@@ -37,17 +40,24 @@ def als_fit(
     Most strengths are far below 1. Without the base, the factors would hardly tell these pairs from
     unseen ones, and would spend themselves on the few most popular items.
 
+    MLlib solves each id in one task. So the pairs of an id with more than ``max_pairs`` are dealt
+    out to several stand-ins, and it gets the mean of their vectors. No pair is left out, but such
+    a vector comes out shorter than an unsplit one would.
+
     An id without a positive strength gets the zero vector, which is what the solver would
     arrive at. The matrix is read several times, so pass a stored one.
     """
-    # MLlib takes 32-bit ids only.
-    dictionaries = materialize(build_dictionaries(user_id=matrix, item_id=matrix))
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), factors)
-    vectors = dictionaries.withColumn("factors", zeros)
+    strength, parts = F.col("strength"), F.col("parts")
+    codes = _number_ids(matrix, max_pairs)
+    zeros = F.array_repeat(F.lit(0.0), factors)
+    vectors = codes.withColumn("factors", zeros)
 
-    strength = F.col("strength")
     positive = matrix.where(strength > 0).withColumn("confidence", base_confidence + strength)
     if pairs := positive.count():
+        for side, key in SIDES.items():
+            own = codes.where(F.col("side") == side).select(F.col("id").alias(key), "first", parts)
+            code = checked_int(F.col("first") + F.pmod(F.xxhash64(*SIDES.values()), parts))
+            positive = join_hot(positive, own, key).withColumn(side, code).drop("first", "parts")
         blocks = max(task_slots(matrix.sparkSession), math.ceil(pairs / PAIRS_PER_BLOCK))
         model = ALS(
             implicitPrefs=True,
@@ -55,19 +65,21 @@ def als_fit(
             maxIter=iterations,
             regParam=regularisation,
             seed=seed,
-            userCol="user_id_enc",
-            itemCol="item_id_enc",
             ratingCol="confidence",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-        ).fit(encode_ids(positive, dictionaries, ["user_id", "item_id"]))
-        sides = {"user_id": model.userFactors, "item_id": model.itemFactors}
-        learned = union_labelled("dictionary", sides).withColumnRenamed("id", "code")
-        decoded = dictionaries.join(learned, ["dictionary", "code"], "left")
-        vectors = decoded.withColumn("factors", F.coalesce("features", zeros))
-
-    side = F.when(F.col("dictionary") == "user_id", "user").otherwise("item")
-    return vectors.select(side.alias("side"), F.col("value").alias("id"), "factors")
+        ).fit(positive)
+        sides = {"user": model.userFactors, "item": model.itemFactors}
+        learned = union_labelled("side", sides).withColumnRenamed("id", "code")
+        each_code = F.explode(F.sequence("first", F.col("first") + parts - 1))
+        decoded = codes.withColumn("code", each_code).join(learned, ["side", "code"], "left")
+        mean = F.aggregate(
+            F.collect_list("features"),
+            zeros,
+            lambda total, vector: F.zip_with(total, vector, lambda a, b: a + b / parts),
+        )
+        vectors = decoded.groupBy("side", "id", "parts").agg(mean.alias("factors"))
+    return vectors.select("side", "id", F.col("factors").cast("array<float>"))
 
 
 def item_vectors(factors: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -75,3 +87,18 @@ def item_vectors(factors: DataFrame, matrix: DataFrame) -> DataFrame:
     items = factors.where(F.col("side") == "item").select(F.col("id").alias("item_id"), "factors")
     learned = matrix.where("strength > 0").select("item_id").distinct()
     return items.join(learned, "item_id", "left_semi")
+
+
+def _number_ids(matrix: DataFrame, max_pairs: int) -> DataFrame:
+    """Give each ``side`` and ``id`` its number of ``parts``, with the codes from ``first`` on.
+
+    MLlib takes 32-bit ids only.
+    """
+    parts = F.greatest(F.lit(1), F.ceil(F.count_if(F.col("strength") > 0) / max_pairs))
+    sides = {
+        side: matrix.groupBy(F.col(key).alias("id")).agg(parts.alias("parts"))
+        for side, key in SIDES.items()
+    }
+    ids = materialize(union_labelled("side", sides))
+    numbered = sliced_total(ids, "side", ["id"], "end", F.col("parts"))
+    return materialize(numbered.withColumn("first", F.col("end") - F.col("parts")).drop("end"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartlift.operators.factors import als_fit, item_vectors
@@ -15,7 +16,8 @@ from tests.support import assert_rows, rows_of, run_sql
 MATRIX = "user_id long, item_id long, strength double"
 
 
-def test_neighbours_stay_within_planted_groups(spark):
+@pytest.mark.parametrize("max_pairs", [1_000, 10], ids=["whole", "split"])
+def test_neighbours_stay_within_planted_groups(spark, max_pairs):
     rng = random.Random(1)
     rows = [
         (2**40 * group + user, 2**40 * group + item, 1.0)
@@ -24,7 +26,7 @@ def test_neighbours_stay_within_planted_groups(spark):
         for item in rng.sample(range(10), 7)
     ]
     matrix = spark.createDataFrame(rows, MATRIX)
-    vectors = item_vectors(als_fit(matrix, factors=2, iterations=4), matrix)
+    vectors = item_vectors(als_fit(matrix, factors=2, iterations=4, max_pairs=max_pairs), matrix)
     pairs = rows_of(item_neighbours(vectors))
     assert len(pairs) == 20 * 5
     assert all(item // 2**40 == other // 2**40 for item, other, _, _ in pairs)
