@@ -44,7 +44,7 @@ def whole_text() -> Column:
 
 
 def is_held_out() -> Column:
-    """True for the fixed quarter of all ``doc_id`` values that is set aside to judge models."""
+    """True for the fixed quarter of all ``doc_id`` values that is set aside to test models."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 

@@ -21,9 +21,10 @@ from cartlift.functions.numbers import or_zero
 from cartlift.llm import arrays
 from cartlift.llm.components import connected_components
 from cartlift.llm.corpus import one_row_per_id, prepare_session, unused_name
-from cartlift.llm.shingle_sets import holders_of, survey_shingles, token_sets
+from cartlift.llm.shingle_sets import holders_of, profile_shingles, token_sets
 from cartlift.operators.joins import broadcast_if_few, join_hot
 from cartlift.operators.ordering import top_k_per_group
+from cartlift.session import changed_settings
 from cartlift.sources.storage import Scratch, materialize
 
 MAX_MATCHES = 8
@@ -33,6 +34,8 @@ BLOCK_DOCUMENTS = 256
 BLOCK_TOKENS = 1 << 18
 # The visitors of a block are verified in portions, each from this many blocks of a family.
 VISITING_BLOCKS = 8
+# The shuffle of all shingles is the largest by far, and should not outlast its one use.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 BEYOND_PREFIX, ABSENT = MAX_MATCHES + 1, MAX_MATCHES + 2
 SET_COLUMNS = ["doc_id", "n_shingles", "copies", "tokens", "matches"]
@@ -48,9 +51,9 @@ def jaccard_components(
     union. ``component_id`` is the smallest id that links lead to. No link is lost, short of a
     collision between the 64-bit hashes of two shingles of a pair.
 
-    Documents with equal sets are compared only once. Counting the links of near copies takes a
-    comparison of each pair; without ``count_links``, those already known to be connected are not
-    compared, so that a huge group costs little more than its size.
+    Copies, and near copies that differ only in shingles of their own, are compared as one. Counting
+    the links of other near copies takes a comparison of each pair. Without ``count_links``, those
+    already known to be connected are not compared, so a huge group costs little more than its size.
 
     A text that is null or has no word links with nothing. Rows that share a ``doc_id`` are one
     document with the greatest of their texts, and rows without one take no part.
@@ -61,12 +64,7 @@ def jaccard_components(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = one_row_per_id(docs, "doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
-        surveyed = scratch.materialize(survey_shingles(texts, width))
-        members = scratch.materialize(_with_originals(surveyed))
-        is_original = (F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0)
-        sets = token_sets(texts, surveyed, members.where(is_original), width, ratio)
-        sets = scratch.materialize(sets.withColumns({"matches": _matches(ratio), "kin": _kin()}))
-
+        members, sets = _distinct_sets(texts, width, ratio, scratch)
         found = (_count_and_connect if count_links else _connect)(sets, ratio, scratch)
         by_original = found.withColumnRenamed("doc_id", "original")
         result = join_hot(members, by_original, "original", "left")
@@ -91,18 +89,46 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return once.union(docs.where(~has_id))
 
 
-def _with_originals(surveyed: DataFrame) -> DataFrame:
-    """Each document with the number of ``copies`` of its set, and the first as its ``original``."""
-    groups = surveyed.where(F.col("n_shingles") > 0).groupBy("fingerprint")
-    counted = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    repeated = counted.where(F.col("copies") > 1).withColumnRenamed("fingerprint", "repeated")
-    # On a key of its own the join does not share the grouping's partitions, so it can be split.
-    return surveyed.join(repeated, F.hex("fingerprint") == F.hex("repeated"), "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("original", "doc_id").alias("original"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
+def _distinct_sets(
+    texts: DataFrame, width: int, threshold: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Every document with the ``original`` that stands for it and its other ``copies``, and the
+    token sets of those originals that may link with another."""
+    profiles = scratch.materialize(profile_shingles(texts, width))
+    has_words, is_original = F.col("n_shingles") > 0, F.col("doc_id") == F.col("original")
+    alone = profiles.withColumns({"original": F.col("doc_id"), "copies": F.lit(1)})
+    copies = _equals(alone.where(has_words), F.hex("fingerprint"))
+    members = scratch.materialize(_merge(alone.drop("fingerprint", "frequent"), copies))
+
+    sets = token_sets(texts, profiles, members.where(has_words & is_original), width, threshold)
+    sets = sets.withColumn("original", F.col("doc_id"))
+    with changed_settings(texts.sparkSession, FREE_SHUFFLE_FILES):
+        sets = scratch.materialize(sets)
+    # Sets of one size that differ only in shingles of their own look alike to all others. If they
+    # also link with each other, as pages from one template do, they are as good as copies.
+    link_with_twins = sets.where(_spare_tokens(_share_of_smaller(threshold)) >= 0)
+    outline = F.md5(F.struct("n_shingles", "tokens").cast("string"))
+    twins = scratch.materialize(_equals(link_with_twins, outline))
+    originals = _merge(sets, twins).where(is_original)
+    prepared = originals.withColumns({"matches": _matches(threshold), "kin": _kin()})
+    return _merge(members, twins), scratch.materialize(prepared)
+
+
+def _equals(originals: DataFrame, key: Column) -> DataFrame:
+    """Each ``original`` that shares a text key, with the ``first`` and the ``total`` copies."""
+    keyed = originals.select("original", "copies", key.alias("key"))
+    groups = keyed.groupBy(F.col("key").alias("shared")).agg(
+        F.min("original").alias("first"), F.sum("copies").alias("total"), F.count("*").alias("n")
     )
+    # On a key of its own the join does not share the grouping's partitions, so it can be split.
+    joined = keyed.join(groups.where(F.col("n") > 1), F.reverse("key") == F.reverse("shared"))
+    return joined.select("original", "first", "total")
+
+
+def _merge(rows: DataFrame, equals: DataFrame) -> DataFrame:
+    """Let the first of equal originals stand for all their copies."""
+    merged = {"original": F.coalesce("first", "original"), "copies": F.coalesce("total", "copies")}
+    return join_hot(rows, equals, "original", "left").withColumns(merged).select(rows.columns)
 
 
 def _spare_tokens(share: Fraction) -> Column:

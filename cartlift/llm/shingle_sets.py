@@ -34,7 +34,7 @@ STEPS_PER_DOUBLING = 4
 # The modulus and multiplier of the "minimal standard" generator, here to scatter document ids.
 SCATTER_MODULUS, SCATTER_MULTIPLIER = 2**31 - 1, 48271
 
-SURVEY_SCHEMA = """
+PROFILE_SCHEMA = """
     n_shingles long, fingerprint binary, frequent array<struct<shingle: long, holders: long>>
 """
 PACKED_SCHEMA = "bucket long, doc_gaps binary, values binary"
@@ -63,13 +63,13 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[is_new], arrays.bounds_of(arrays.sums_between(is_new, bounds))
 
 
-def survey_shingles(docs: DataFrame, width: int) -> DataFrame:
+def profile_shingles(docs: DataFrame, width: int) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and a 128-bit ``fingerprint`` of its set.
 
     The first row of each batch also reports the shingles that are ``frequent`` in the batch.
     """
 
-    def survey(texts: pa.Array) -> dict:
+    def profile(texts: pa.Array) -> dict:
         hashes, bounds = shingle_hashes(texts, width)
         prints = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds.tolist())]
         distinct, holders = np.unique(hashes, return_counts=True)
@@ -82,23 +82,23 @@ def survey_shingles(docs: DataFrame, width: int) -> DataFrame:
             "frequent": arrays.list_array(frequent, all_in_first_row),
         }
 
-    describe = arrays.batch_function(survey, SURVEY_SCHEMA)
+    describe = arrays.batch_function(profile, PROFILE_SCHEMA)
     return with_fields(docs, describe(whole_text())).drop("text")
 
 
 def token_sets(
-    docs: DataFrame, surveyed: DataFrame, wanted: DataFrame, width: int, threshold: Fraction
+    docs: DataFrame, profiles: DataFrame, wanted: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
     """The sorted ``tokens`` of those ``wanted`` documents (``doc_id``, ``n_shingles``, ``copies``)
     of whose shingles at least the share ``threshold`` occurs elsewhere.
 
     Shingles meet their equals in buckets of a fixed size. A hot one is spread by document instead,
-    and has the frequency that the survey found.
+    and has the frequency that the profiles report.
     """
     spark = docs.sparkSession
-    total = surveyed.agg(F.sum("n_shingles")).first()[0] or 0
+    total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(task_slots(spark), -(-total // SHINGLES_PER_BUCKET))
-    hot = spark.sparkContext.broadcast(_hot_shingles(surveyed))
+    hot = spark.sparkContext.broadcast(_hot_shingles(profiles))
 
     def post_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +146,9 @@ def holders_of(token: Column) -> Column:
     return F.pow(F.lit(2), F.shiftright(token, FREQUENCY_SHIFT) / STEPS_PER_DOUBLING)
 
 
-def _hot_shingles(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _hot_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of at most ``MAX_HOT_SHINGLES``, and their reported holders."""
-    reports = surveyed.select(F.inline("frequent"))
+    reports = profiles.select(F.inline("frequent"))
     totals = reports.groupBy("shingle").agg(F.sum("holders").alias("holders"))
     hottest = totals.where(F.col("holders") >= MIN_HOT_HOLDERS).orderBy(F.desc("holders"))
     hot = hottest.limit(MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
@@ -178,6 +178,7 @@ def _pack(buckets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.Re
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    gaps = [np.frombuffer(row, np.int64) for row in rows["doc_gaps"].to_pylist()]
-    doc_ids = np.concatenate([np.empty(0, np.int64), *map(np.cumsum, gaps)])
-    return doc_ids, np.frombuffer(b"".join(rows["values"].to_pylist()), np.int64)
+    gaps, byte_bounds = arrays.flat_bytes(rows["doc_gaps"].combine_chunks())
+    values, _ = arrays.flat_bytes(rows["values"].combine_chunks())
+    running, bounds = arrays.bounds_of(gaps.view(np.int64)), byte_bounds // 8
+    return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)), values.view(np.int64)

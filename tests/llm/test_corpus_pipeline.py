@@ -1,4 +1,4 @@
-"""Each stage of the pipeline, judged on what the stage before it wrote."""
+"""Each stage of the pipeline, compared with what the stage before it wrote."""
 
 from collections import Counter
 

@@ -97,7 +97,8 @@ def test_prefixes_grow_only_while_further_tokens_are_rare(spark):
     assert [row[0] for row in chosen] == [1, 3, jaccard_join.MAX_MATCHES]
 
 
-def test_visits_in_a_connected_group_grow_only_with_its_size(spark, small_blocks, monkeypatch):
+@pytest.fixture
+def visit_counts(monkeypatch):
     counts, verify = [], jaccard_join._verify
 
     def count_and_verify(placed, visits, *rest, **options):
@@ -105,9 +106,21 @@ def test_visits_in_a_connected_group_grow_only_with_its_size(spark, small_blocks
         return verify(placed, visits, *rest, **options)
 
     monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
-    docs = documents(spark, [f"{prose(0, 100)} page {n}" for n in range(800)])
+    return counts
+
+
+def test_visits_in_a_connected_group_grow_only_with_its_size(spark, small_blocks, visit_counts):
+    docs = documents(spark, [f"{n % 40} {prose(0, 100)} {n // 40}" for n in range(800)])
     assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
-    assert sum(counts) <= 2 * 800
+    assert 800 <= sum(visit_counts) <= 2 * 800
+
+
+def test_the_links_of_pages_from_one_template_are_counted_as_one(spark, visit_counts):
+    pages = [f"{prose(0, 100)} page {n}" for n in range(800)]
+    docs = documents(spark, [*pages, pages[5], prose(0, 100)])
+    rows = jaccard_components(docs).collect()
+    assert [(row.component_id, row.n_links) for row in rows] == [(0, 801)] * 802
+    assert sum(visit_counts) <= 3
 
 
 def test_components_of_a_long_path_and_a_star(spark):
