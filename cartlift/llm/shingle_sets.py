@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartlift.llm import arrays
 from cartlift.llm.corpus import whole_text, with_fields
-from cartlift.session import task_slots
+from cartlift.session import shuffle_partitions, task_slots
 
 SHINGLES_PER_BUCKET = 500_000
 # A shingle is reported if this many documents of one batch hold it, and is hot if reports add up.
@@ -37,7 +37,7 @@ SCATTER_MODULUS, SCATTER_MULTIPLIER = 2**31 - 1, 48271
 PROFILE_SCHEMA = """
     n_shingles long, fingerprint binary, frequent array<struct<shingle: long, holders: long>>
 """
-PACKED_SCHEMA = "bucket long, doc_gaps binary, values binary"
+PACKED_SCHEMA = "bucket int, doc_gaps binary, values binary"
 TOKENS_SCHEMA = "doc_id long, n_shingles long, copies long, tokens array<long>"
 
 
@@ -134,11 +134,13 @@ def token_sets(
         return members.drop_columns("bucket").filter(kept).append_column("tokens", [lists])
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    by_shingle = texts.mapInArrow(post_shingles, PACKED_SCHEMA).groupBy("bucket")
-    by_document = by_shingle.applyInArrow(name_tokens, PACKED_SCHEMA).groupBy("bucket")
-    members = wanted.select("doc_id", "n_shingles", "copies")
-    members = members.withColumn("bucket", _scatter(F.col("doc_id")) % buckets).groupBy("bucket")
-    return members.cogroup(by_document).applyInArrow(gather_sets, TOKENS_SCHEMA)
+    # Buckets are equally large, so dealing them out in turn loads tasks more evenly than a hash.
+    tasks = min(buckets, shuffle_partitions(spark))
+    posted = texts.mapInArrow(post_shingles, PACKED_SCHEMA).repartitionById(tasks, "bucket")
+    named = posted.groupBy("bucket").applyInArrow(name_tokens, PACKED_SCHEMA)
+    home = (_scatter(F.col("doc_id")) % buckets).cast("int").alias("bucket")
+    members = wanted.select("doc_id", "n_shingles", "copies", home).groupBy("bucket")
+    return members.cogroup(named.groupBy("bucket")).applyInArrow(gather_sets, TOKENS_SCHEMA)
 
 
 def holders_of(token: Column) -> Column:
@@ -170,7 +172,7 @@ def _pack(buckets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.Re
     bounds = np.append(starts, len(order))
     return pa.record_batch(
         {
-            "bucket": buckets[starts],
+            "bucket": buckets[starts].astype(np.int32),
             "doc_gaps": arrays.binary_array(gaps, bounds),
             "values": arrays.binary_array(values[order], bounds),
         }
