@@ -15,7 +15,7 @@ from cartlift.sources.storage import Folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,7 +23,7 @@ BYTE_LEVEL_PATTERN = (
 )
 # A space between two printable characters is always cut at, so no chunk can hold this.
 CHUNK_SEPARATOR = "! ?"
-MAX_REMEMBERED_BYTES = 12 << 20
+MAX_REMEMBERED_BYTES = 4 << 20
 # The pattern matcher of the fast path backtracks too deeply on far longer runs.
 MAX_CHUNK_BYTES = 20_000
 
