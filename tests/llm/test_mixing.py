@@ -48,9 +48,9 @@ def assert_mixed(plan, docs):
 def test_the_job_meets_every_target_without_python(spark, small_shop, monkeypatch):
     plans, write = [], Folder.write_parquet
 
-    def write_and_record(folder, name, rows):
+    def write_and_record(folder, name, rows, *options):
         plans.append(final_plan(rows))
-        return write(folder, name, rows)
+        return write(folder, name, rows, *options)
 
     monkeypatch.setattr(Folder, "write_parquet", write_and_record)
     docs = read_table(spark, small_shop, "documents").collect()
