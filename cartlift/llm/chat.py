@@ -29,7 +29,7 @@ def format_conversations(log: DataFrame, tools: Tools, max_messages: int = 1000)
     The messages are those of ``link_tool_calls``. A conversation with more than ``max_messages``
     continues in further rows, numbered by ``part`` from 0, so that none is ever held whole.
     """
-    messages = materialize(link_tool_calls(log, tools))
+    messages = link_tool_calls(log, tools)
     numbered = running_total(messages, "conversation", ["place", "message"], "number")
     part = F.floor((F.col("number") - 1) / max_messages).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("number", "message")))["message"]
