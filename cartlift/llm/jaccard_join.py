@@ -32,8 +32,6 @@ MAX_MATCHES = 8
 TOKENS_PER_LOOKUP = 32
 BLOCK_DOCUMENTS = 256
 BLOCK_TOKENS = 1 << 18
-# The visitors of a block are verified in portions, each from this many blocks of a family.
-VISITING_BLOCKS = 8
 # The shuffle of all shingles is the largest by far, and should not outlast its one use.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -168,7 +166,8 @@ def _kin() -> Column:
 def _count_and_connect(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Each linked set's ``links`` to documents with other sets, and its ``component_id``."""
     placed = _place_in_blocks(sets, scratch)
-    reports = scratch.materialize(_verify(placed, _find_visits(placed, threshold), threshold))
+    visits = scratch.materialize(_find_visits(placed, threshold))
+    reports = scratch.materialize(_verify(placed, visits, threshold))
     counts = reports.groupBy("doc_id").agg(F.sum("links").alias("links"))
     return counts.join(connected_components(reports, scratch), "doc_id", "left")
 
@@ -182,7 +181,7 @@ def _connect(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFram
     placed = _place_in_blocks(sets, scratch)
     crowded = placed.where(F.col("slices") > 1)
     nearby = F.array_distinct(F.array("block", _block(F.lit(0).cast("long"))))
-    first_visits = crowded.select("doc_id", F.explode(nearby).alias("block"))
+    first_visits = crowded.select("doc_id", "n_shingles", F.explode(nearby).alias("block"))
     first_links = _verify(crowded, first_visits, threshold, each_pair_once=False)
     known = connected_components(first_links, scratch)
 
@@ -192,20 +191,19 @@ def _connect(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFram
     closed = closed.withColumnRenamed("component_id", "closed")
     marked = sets.join(scratch.materialize(closed), "doc_id", "left")
     placed = _place_in_blocks(marked.withColumn("kin", F.coalesce("closed", "kin")), scratch)
-    reports = _verify(placed, _find_visits(placed, threshold), threshold)
+    reports = _verify(placed, scratch.materialize(_find_visits(placed, threshold)), threshold)
     return connected_components(reports.select("doc_id", "other").union(known), scratch)
 
 
 def _place_in_blocks(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each set a ``block``: a ``slice`` of the family of its kin and its order of size."""
+    """Give each set a ``block``: one of the ``slices`` of the family of its kin and size."""
     magnitude = F.ceil(F.log2(F.size("tokens"))).cast("int")
     families = sets.withColumns({"magnitude": magnitude, "family": F.xxhash64("kin", magnitude)})
     capacity = F.least(F.lit(BLOCK_DOCUMENTS), BLOCK_TOKENS / F.pow(F.lit(2), F.max("magnitude")))
     counted = families.groupBy("family").agg(F.ceil(F.count("*") / capacity).alias("slices"))
     crowded = scratch.materialize(counted.where(F.col("slices") > 1))
     sliced = join_hot(families, crowded, "family", "left")
-    sliced = sliced.withColumn("slice", or_zero(F.pmod(F.xxhash64("doc_id"), "slices")))
-    return sliced.withColumn("block", _block(F.col("slice")))
+    return sliced.withColumn("block", _block(or_zero(F.pmod(F.xxhash64("doc_id"), "slices"))))
 
 
 def _block(number: Column) -> Column:
@@ -240,8 +238,8 @@ def _find_visits(placed: DataFrame, threshold: Fraction) -> DataFrame:
         & ((F.col("smallest") < size) | has_earlier)
         & (F.col("largest") * threshold.denominator >= size * threshold.numerator)
     )
-    counted = possible.groupBy("doc_id", "block", "matches").count()
-    return counted.where(F.col("count") >= F.col("matches")).select("doc_id", "block")
+    counted = possible.groupBy("doc_id", size, "block", "matches").count()
+    return counted.where(F.col("count") >= F.col("matches")).select("doc_id", size, "block")
 
 
 def _join_other_groups(probes: DataFrame, index: DataFrame) -> DataFrame:
@@ -255,11 +253,17 @@ def _join_other_groups(probes: DataFrame, index: DataFrame) -> DataFrame:
 def _verify(
     placed: DataFrame, visits: DataFrame, threshold: Fraction, each_pair_once: bool = True
 ) -> DataFrame:
-    """Rows that add ``links`` to a ``doc_id``, and connect it with an ``other``."""
-    portion = F.floor(F.col("slice") / VISITING_BLOCKS).alias("portion")
-    visitors = placed.select(*SET_COLUMNS, portion).join(visits, "doc_id")
-    tiles = placed.select("doc_id", portion).join(visits, "doc_id").drop("doc_id").distinct()
-    hosts = placed.select(*SET_COLUMNS, "block").join(tiles, "block")
+    """Rows that add ``links`` to a ``doc_id``, and connect it with an ``other``.
+
+    A block meets its visitors in portions that are no larger than a block, each in its own tile.
+    """
+    blocks_full = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_TOKENS)
+    crowds = visits.groupBy("block").agg(F.ceil(blocks_full).alias("portions"))
+    portion = F.pmod(F.xxhash64("doc_id", "block"), "portions").alias("portion")
+    routes = join_hot(visits, crowds, "block").select("doc_id", "block", portion)
+    visitors = placed.select(SET_COLUMNS).join(routes, "doc_id")
+    each_portion = F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("portion")
+    hosts = placed.join(crowds, "block").select(*SET_COLUMNS, "block", each_portion)
     both = hosts.withColumn("is_host", F.lit(True)).unionByName(
         visitors.withColumn("is_host", F.lit(False))
     )

@@ -55,9 +55,8 @@ def edited_copies(seed, words, copies, edits):
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    """Let a few hundred documents be enough for hot shingles, many blocks and portions."""
+    """Let a few hundred documents be enough for hot shingles and many blocks."""
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 8)
-    monkeypatch.setattr(jaccard_join, "VISITING_BLOCKS", 3)
     monkeypatch.setattr(shingle_sets, "MIN_HOT_HOLDERS", 50)
     monkeypatch.setattr(shingle_sets, "SHINGLES_PER_BUCKET", 1000)
 
