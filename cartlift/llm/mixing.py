@@ -7,6 +7,7 @@ keeps each document's chance and the source's total, and leaves one undecided do
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,12 @@ def plan_mix(
     the sources in code point order. The null source is one of them, and comes last. No ``target``
     exceeds ``max_copies`` times the ``source_size``; the excess is shared again by weight.
 
-    Each document gets the whole number of copies just below or above its source's rate. A source's
-    ``taken`` words miss its target by at most half the size of one document. Undecided documents
-    meet in groups of about ``fan_in``, whose survivors meet again, so a huge source costs only a
-    few more levels. The same ``seed`` gives the same mix under any partitioning.
+    Each document gets the whole number of copies just below or above its source's rate. Undecided
+    documents meet in groups of about ``fan_in``, whose survivors meet again, so a huge source costs
+    only a few more levels. Those longer than their source's mean go first, and the others make up
+    for what the last of them is rounded by. A source's ``taken`` words thus miss its target by at
+    most half of one document, usually a short one. The same ``seed`` gives the same mix under any
+    partitioning.
 
     Rows that agree in ``doc_id``, ``source`` and size, nulls included, are one document that
     stands for that many ``rows``. A document without words has no copies.
@@ -53,11 +56,18 @@ def plan_mix(
     sized = docs.select("doc_id", source, _size().alias("size"))
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.materialize(sized.groupBy(DOCUMENT).agg(F.count("*").alias("rows")))
-        totals = scratch.materialize(sizes.groupBy("source").agg(F.sum(words).alias("source_size")))
+        sums = [F.sum(words).alias("source_size"), F.avg(words).alias("mean_size")]
+        totals = scratch.materialize(sizes.groupBy("source").agg(*sums))
         weighted = scratch.materialize(_with_weights(totals, weights))
         targets = scratch.materialize(_with_targets(weighted, budget, max_copies))
         rated = _join(sizes, targets, ["source"], "inner")
-        winners = _round_pivotally(rated, sizes.count(), seed, fan_in, scratch)
+        draw = partial(_round_pivotally, scratch, sizes.count(), seed, fan_in)
+
+        is_long = words > F.col("mean_size")
+        long_winners = draw(rated.where(is_long), rate % 1)
+        chances = scratch.materialize(_remaining_chances(rated, long_winners, ~is_long))
+        short = _join(rated.where(~is_long), chances, ["source"], "inner")
+        winners = long_winners.union(draw(short, F.col("chance")))
 
         copies = F.when(words > 0, F.floor(rate) + or_zero("extra")).otherwise(0).cast("int")
         decided = _join(rated, winners, DOCUMENT, "left").withColumn("copies", copies)
@@ -128,23 +138,32 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     return sources.withColumns({"target": target, "rate": or_zero(F.try_divide(target, size))})
 
 
+def _remaining_chances(rated: DataFrame, winners: DataFrame, is_open: Column) -> DataFrame:
+    """Per source, the ``chance`` with which its open documents supply what the winners leave."""
+    missing = F.col("rate") % 1 * F.sum(_words()) - sum_where(F.col("extra") == 1, _words())
+    chance = or_zero(F.try_divide(missing, sum_where(is_open, _words())))
+    sources = _join(rated, winners, DOCUMENT, "left").groupBy("source", "rate")
+    return sources.agg(F.least(F.greatest(chance, F.lit(0)), F.lit(1)).alias("chance")).drop("rate")
+
+
 def _round_pivotally(
-    rated: DataFrame, count: int, seed: int, fan_in: int, scratch: Scratch
+    scratch: Scratch, count: int, seed: int, fan_in: int, rated: DataFrame, chance: Column
 ) -> DataFrame:
     """The documents that get an ``extra`` copy, of at most ``count`` in any source.
 
-    A player holds ``mass`` out of ``full``: its chance and certainty, each times its words.
+    A player holds ``mass`` out of ``full``: its chance and certainty, each times its words. The
+    last one of a source wins if it is at least half full.
     """
     if fan_in < 2:
         raise ValueError("At least two documents must meet in a group")
     nodes = max(1, -(-count // fan_in))
     words = _words().cast("decimal(18)")
-    chance = F.round(F.col("rate") % 1 * RESOLUTION).cast("int")
+    steps = F.round(chance * RESOLUTION).cast("int")
     player = F.struct(
         F.xxhash64(F.lit(seed), *DOCUMENT).alias("lot"),
         F.struct(*DOCUMENT).alias("document"),
         (words * RESOLUTION).cast("decimal(30)").alias("full"),
-        (words * chance).cast("decimal(30)").alias("mass"),
+        (words * steps).cast("decimal(30)").alias("mass"),
     )
     players = rated.select("source", player.alias("player")).where(F.col("player.mass") > 0)
     players = players.withColumn("node", F.pmod("player.lot", nodes))

@@ -78,6 +78,12 @@ def test_long_and_short_documents_have_the_same_chance(spark):
     assert abs(sum(row.taken for row in plan) - 1.3 * 4000 * 41) <= 20
 
 
+def test_short_documents_make_up_for_a_very_long_one(spark):
+    rows = [(n, "s", "w " * 10) for n in range(1000)] + [(-1, "s", "w " * 10_000)]
+    plan = plan_mix(spark.createDataFrame(rows, SCHEMA), {"s": 1}, budget=0.4).collect()
+    assert sum(row.taken for row in plan) == 8000
+
+
 def test_the_mix_repeats_rows_with_all_their_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "x y"), (3, "unnamed", "w " * 8)]
     docs = spark.createDataFrame([*rows, (4, "a", None)], SCHEMA)
