@@ -22,7 +22,7 @@ from cartlift.llm import arrays
 from cartlift.llm.components import connected_components
 from cartlift.llm.corpus import one_row_per_id, prepare_session, unused_name
 from cartlift.llm.shingle_sets import holders_of, profile_shingles, token_sets
-from cartlift.operators.joins import broadcast_if_few, join_hot
+from cartlift.operators.joins import broadcast_if_few, join_hot, union_all
 from cartlift.operators.ordering import top_k_per_group
 from cartlift.session import changed_settings
 from cartlift.sources.storage import Scratch, materialize
@@ -179,20 +179,25 @@ def _connect(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFram
     large components that this finds are then closed: their members do not visit each other.
     """
     placed = _place_in_blocks(sets, scratch)
-    crowded = placed.where(F.col("slices") > 1)
-    nearby = F.array_distinct(F.array("block", _block(F.lit(0).cast("long"))))
-    first_visits = crowded.select("doc_id", "n_shingles", F.explode(nearby).alias("block"))
-    first_links = _verify(crowded, first_visits, threshold, each_pair_once=False)
-    known = connected_components(first_links, scratch)
-
+    crowded, links = placed.where(F.col("slices") > 1), []
+    if not crowded.isEmpty():
+        nearby = F.array_distinct(F.array("block", _block(F.lit(0).cast("long"))))
+        first_visits = crowded.select("doc_id", "n_shingles", F.explode(nearby).alias("block"))
+        first_links = _verify(crowded, first_visits, threshold, each_pair_once=False)
+        known = connected_components(first_links, scratch)
+        links.append(known.withColumnRenamed("component_id", "other"))
+        placed = _place_in_blocks(_with_closed_components(sets, known, scratch), scratch)
+    links.append(_verify(placed, scratch.materialize(_find_visits(placed, threshold)), threshold))
+    return connected_components(union_all(links), scratch)
+
+
+def _with_closed_components(sets: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give the members of each component that fills a block its id, as ``closed`` and as kin."""
     large = known.groupBy("component_id").count().where(F.col("count") >= BLOCK_DOCUMENTS)
     firsts = large.select(F.col("component_id").alias("doc_id"), "component_id")
-    closed = join_hot(known, large, "component_id", "left_semi").union(firsts)
-    closed = closed.withColumnRenamed("component_id", "closed")
-    marked = sets.join(scratch.materialize(closed), "doc_id", "left")
-    placed = _place_in_blocks(marked.withColumn("kin", F.coalesce("closed", "kin")), scratch)
-    reports = _verify(placed, scratch.materialize(_find_visits(placed, threshold)), threshold)
-    return connected_components(reports.select("doc_id", "other").union(known), scratch)
+    members = join_hot(known, large, "component_id", "left_semi").union(firsts)
+    closed = scratch.materialize(members.withColumnRenamed("component_id", "closed"))
+    return sets.join(closed, "doc_id", "left").withColumn("kin", F.coalesce("closed", "kin"))
 
 
 def _place_in_blocks(sets: DataFrame, scratch: Scratch) -> DataFrame:
