@@ -67,7 +67,7 @@ def link_tool_calls(log: DataFrame, tools: Tools) -> DataFrame:
     return union_all(
         [
             _messages(texts, _place(), {"content": F.col("text"), "role": F.col("role")}),
-            _call_messages(calls.join(links, CALL_KEY, "left"), tools),
+            _call_messages(_with_checked_arguments(calls, tools).join(links, CALL_KEY, "left")),
             _result_messages(results.join(links, CALL_KEY, "left")),
         ]
     )
@@ -153,27 +153,35 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     return linked.join(unmet.hint("shuffle_hash"), CALL_KEY, "left")
 
 
-def _call_messages(calls: DataFrame, tools: Tools) -> DataFrame:
+def _with_checked_arguments(calls: DataFrame, tools: Tools) -> DataFrame:
+    """Turn ``arguments`` into a variant, and add ``is_malformed`` and what they have ``broken``."""
     name, value = F.col("name"), F.col("value")
     # The parser stops after one value, so it takes brackets to notice text behind that.
     bracketed = F.concat(F.lit("["), F.coalesce("arguments", F.lit("{}")), F.lit("]"))
     values = F.try_parse_json(bracketed).try_cast("array<variant>")
     parsed = calls.withColumn("value", let(values, lambda x: F.when(F.array_size(x) == 1, x[0])))
 
-    arguments = F.coalesce(value, F.col("arguments").cast("variant"))
-    call = F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), name)
+    checks = [F.when(name == x, violations(value, tools[x], f"{x}:$")) for x in tools]
+    checked = {
+        "arguments": F.coalesce(value, F.col("arguments").cast("variant")),
+        "is_malformed": value.isNull(),
+        "broken": F.coalesce(*checks, F.lit(["unknown_tool"])),
+    }
+    return parsed.withColumns(checked).drop("value")
+
+
+def _call_messages(calls: DataFrame) -> DataFrame:
+    call = F.struct("arguments", F.col("call_id").alias("id"), "name")
     faults = {
-        "malformed_arguments": value.isNull(),
+        "malformed_arguments": F.col("is_malformed"),
         "missing_call_id": F.col("call_id").isNull(),
         "repeated_call_id": F.col("n_calls") > 1,
         "missing_result": F.col("n_results").isNull(),
         "dependency_cycle": F.col("level").isNull(),
         "unmet_dependency": F.col("n_unmet") > 0,
     }
-    checks = [F.when(name == x, violations(value, tools[x], f"{x}:$")) for x in tools]
-    broken = F.coalesce(*checks, F.lit(["unknown_tool"]))
     fields = {"role": F.col("role"), "tool_call": call}
-    return _messages(parsed, F.col("place"), fields, F.concat(_names_of(faults), broken))
+    return _messages(calls, F.col("place"), fields, F.concat(_names_of(faults), "broken"))
 
 
 def _result_messages(results: DataFrame) -> DataFrame:
