@@ -18,7 +18,10 @@ def batch_function(function: Callable[..., dict], schema: str) -> Callable[...,
     """Turn a function from Arrow arrays to named arrays into one from columns to a struct."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return struct_array(function(*columns))
+        result = struct_array(function(*columns))
+        # Workers outlive their tasks, and Arrow would keep its freed memory for just as long.
+        pa.default_memory_pool().release_unused()
+        return result
 
     apply.__name__ = function.__name__
     # Otherwise Spark would evaluate it a second time for a filter on its result.
