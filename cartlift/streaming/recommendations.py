@@ -5,17 +5,14 @@ many are stored. A batch is cut to the newest events before it is shuffled, so a
 events never meets in one task.
 """
 
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
+from cartlift.functions.lists import collect_largest
 from cartlift.operators.serving import RECENCY, RECENT_CAPACITY, StoredLists, list_rows
 from cartlift.session import concurrently
 from cartlift.sources.keyed_table import KeyedTable
@@ -73,25 +70,5 @@ def stream_blended_recs(live: DataFrame, stored: StoredLists, out: Folder) -> Li
 
 def remember_items(live: DataFrame) -> DataFrame:
     """A stream of each touched user's newest ``items``, the newest first."""
-    order = list(RECENCY)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(order).groupby("user_id").tail(RECENT_CAPACITY)
-
-    def merge(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        events = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-        events = events.reshape(-1, len(order))
-        for batch in batches:
-            events = np.concatenate([events, batch.to_numpy(np.int64)[:, 1:]])
-            events = events[np.lexsort(events.T[::-1])[-RECENT_CAPACITY:]]
-        state.update((events.tobytes(),))
-        yield pd.DataFrame({"user_id": key, "items": [events[::-1, -1]]})
-
-    numbers = live.withColumn("ts", F.unix_micros("ts")).select("user_id", *order)
-    by_user = numbers.mapInPandas(cut, numbers.schema).groupBy("user_id")
-    return by_user.applyInPandasWithState(
-        merge, RECENT_ITEMS, "events binary", "update", GroupStateTimeout.NoTimeout
-    )
+    newest = collect_largest(F.struct(*RECENCY), RECENT_CAPACITY)
+    return live.groupBy("user_id").agg(newest["item_id"].alias("items"))

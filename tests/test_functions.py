@@ -60,3 +60,11 @@ def test_days_have_24_hours_across_a_clock_change(spark):
     firsts = [F.lit(utc(time)) for time in ("2015-10-27 12:00", "2015-10-27 12:01")]
     spans = [times.whole_days_between(first, last) for first in firsts]
     assert_rows(spark.range(1).select(spans), [(7, 6)])
+
+
+def test_the_largest_values_keep_repeats_and_merge_across_tasks(spark):
+    flood = spark.range(0, 10_000, 1, 7).selectExpr("0 AS user", "id DIV 2 AS time", "1 AS item")
+    few = spark.createDataFrame([(1, 5, 2), (1, 5, 3)], flood.schema)
+    largest = lists.collect_largest(F.struct("time", "item"), 3)
+    kept = flood.union(few).groupBy("user").agg(largest["time"], largest["item"])
+    assert_rows(kept, [(0, [4999, 4999, 4998], [1, 1, 1]), (1, [5, 5], [3, 2])])
