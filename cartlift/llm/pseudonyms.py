@@ -29,6 +29,23 @@ FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 YEAR = r"(?:19|20)\d\d"
 
+# European countries by the length of their international bank account numbers (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -57,6 +74,7 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     ``ssn``    a US social security number that could be issued      the dashes
     ``phone``  a North American layout, or ``+`` and 8 to 15 digits  the layout, country code
     ``card``   13 to 19 digits with a correct Luhn digit             the layout, first digit
+    ``iban``   one of ``IBAN_COUNTRIES`` with correct check digits   the layout, all letters
     =========  ====================================================  =========================
 
     Pseudonyms are valid values of the same length, and do not depend on the layout. With the same
@@ -116,17 +134,21 @@ def feistel(symbols: Column, key: Column, reverse: bool = False) -> Column:
 def _replace(match: Column, secret: str, reverse: bool) -> Column:
     """The ``kind`` and the new ``text`` of a match; no kind and the old text if it is invalid."""
 
-    def find(kind: str | None, text: Column) -> Column:
-        return F.struct(F.lit(kind).cast("string").alias("kind"), text.alias("text"))
+    def replace(kind: Column) -> Column:
+        def by_kind(value: Callable[[Format], Column]) -> Column:
+            return F.coalesce(*(F.when(kind == x, value(form)) for x, form in FORMATS.items()))
+
+        key = F.concat_ws("|", F.lit(secret), kind, by_kind(lambda form: form.context(match)))
+        symbols = by_kind(lambda form: form.read(match))
+        values = let(key, lambda key: feistel(symbols, key, reverse))
+        pseudonym = let(values, lambda values: by_kind(lambda form: form.write(match, values)))
+        return F.struct(kind.alias("kind"), F.coalesce(pseudonym, match).alias("text"))
 
-    choices = []
-    for kind, form in FORMATS.items():
-        key = F.concat_ws("|", F.lit(secret), F.lit(kind), form.context(match))
-        values = feistel(form.read(match), key, reverse)
-        pseudonym = let(values, lambda values, form=form: form.write(match, values))
-        checked = F.when(form.is_valid(match), find(kind, pseudonym))
-        choices.append(F.when(match.rlike(rf"\A(?:{form.pattern})\z"), checked))
-    return F.coalesce(*choices, find(None, match))
+    kinds = [
+        F.when(match.rlike(rf"\A(?:{form.pattern})\z"), F.when(form.is_valid(match), kind))
+        for kind, form in FORMATS.items()
+    ]
+    return let(F.coalesce(*kinds), replace)
 
 
 def _symbol(number: Column, *classes: range) -> Column:
@@ -150,11 +172,11 @@ def _numbers(text: Column) -> Column:
 
 def _with_last_digits(match: Column, digits: Column) -> Column:
     """The match with its last digits replaced, and all signs between them kept."""
-    backwards = F.regexp_extract_all(F.reverse(match), F.lit(r"\d\D*"), 0)
+    backwards = F.regexp_extract_all(F.reverse(match), F.lit(r"\D*\d\D*"), 0)
     replaced = F.zip_with(
         backwards,
         F.reverse(digits),
-        lambda old, digit: F.coalesce(F.overlay(old, digit.cast("string"), 1), old),
+        lambda old, digit: F.coalesce(F.regexp_replace(old, r"\d", digit.cast("string")), old),
     )
     return F.reverse(F.array_join(replaced, ""))
 
@@ -228,7 +250,7 @@ def _write_ssn(match: Column, numbers: Column) -> Column:
 
 def _read_phone(match: Column) -> Column:
     """The digits after the country code, of which 1 and 7 are one digit long and others two."""
-    national = _digits(F.regexp_replace(match, r"\A\+(?:[17]|\d\D*\d)", ""))
+    national = _digits(F.regexp_replace(match, r"\A(?:\+?1|\+7|\+\d\D*\d)", ""))
     # No area code starts with 0 or 1, so a number that could be real stays so, and no other.
     return F.transform(
         national,
@@ -255,7 +277,13 @@ def _is_card(match: Column) -> Column:
 
 def _read_card(match: Column) -> Column:
     inner = _digits(F.substring(match, 2, F.length(match) - 2))
-    return F.transform(inner, lambda digit: _symbol(digit, range(10)))
+    # No card starts with 20, so its pseudonym must not either: it could be taken for a year.
+    return F.transform(
+        inner,
+        lambda digit, place: F.when(
+            (place == 0) & match.startswith("2"), _symbol(digit, range(1, 10))
+        ).otherwise(_symbol(digit, range(10))),
+    )
 
 
 def _write_card(match: Column, inner: Column) -> Column:
@@ -263,6 +291,34 @@ def _write_card(match: Column, inner: Column) -> Column:
     return _with_last_digits(match, F.concat(inner, F.array(check)))
 
 
+def _iban_pattern() -> str:
+    layouts = [rf"(?:{x})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, x in IBAN_COUNTRIES.items()]
+    return rf"(?=[A-Z][A-Z]\d)(?<!\w)(?:{'|'.join(layouts)})(?!\w)"
+
+
+def _account(iban: Column) -> Column:
+    return F.substr(iban, F.lit(5))
+
+
+def _iban_check(iban: Column) -> Column:
+    """The two check digits that fit the account and the country, with A to Z read as 10 to 35."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat_ws("", remainder, F.conv(character, 36, 10)).cast("int") % 97
+
+    rotated = F.concat(_account(iban), F.left(iban, F.lit(2)), F.lit("00"))
+    characters = F.regexp_extract_all(rotated, F.lit(r"\w"), 0)
+    return F.format_string("%02d", 98 - F.aggregate(characters, F.lit(0), append))
+
+
+def _read_iban(match: Column) -> Column:
+    return F.transform(_digits(_account(match)), lambda digit: _symbol(digit, range(10)))
+
+
+def _write_iban(match: Column, digits: Column) -> Column:
+    return let(_with_last_digits(match, digits), lambda new: F.overlay(new, _iban_check(new), 3))
+
+
 def _number(*layouts: str) -> str:
     return f"{NUMBER_START}(?:{'|'.join(layouts)}){NUMBER_END}"
 
@@ -290,17 +346,30 @@ FORMATS = {
     "phone": Format(
         _number(
             r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}",
-            r"(?:\(\d{3}\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}",
+            r"\(\d{3}\) ?\d{3}[ .-]\d{4}",
+            r"(?:1[.-])?[2-9]\d\d[.-]\d{3}[.-]\d{4}",
             r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}",
         ),
         _read_phone,
         _with_last_digits,
     ),
     "card": Format(
-        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
+        _number(
+            r"\d{13,19}",
+            # A year before a card is not the first of its four groups.
+            r"(?!(?:1\d|20)\d\d \d{4}(?:[ -]\d{4}){3})\d{4}(?:[ -]\d{4}){3}",
+            r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+        ),
         _read_card,
         _write_card,
         is_valid=_is_card,
         context=lambda match: F.left(match, F.lit(1)),
     ),
+    "iban": Format(
+        _iban_pattern(),
+        _read_iban,
+        _write_iban,
+        is_valid=lambda match: _iban_check(match) == F.substring(match, 3, 2),
+        context=lambda match: F.regexp_replace(match, r"[\d ]", ""),
+    ),
 }

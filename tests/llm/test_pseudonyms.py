@@ -23,11 +23,16 @@ VALUES = {
     "123-45-6789": "ssn",
     "+1 (013) 555-0100": "phone",
     "(202) 555-0143": "phone",
+    "(303) 555 0143": "phone",
     "202.555.0143": "phone",
+    "1-800-555-0143": "phone",
     "+44 20 7946 0958": "phone",
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "GB82WEST12345698765432": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
 }
 LOOKALIKES = [
     "4111111111111112",
@@ -37,6 +42,7 @@ LOOKALIKES = [
     "666-45-6789 000-45-6789 123-00-6789",
     "version 2.0, page 12345, 3.14159, x4111111111111111",
     "name@ and @example.com",
+    "DE88370400440532013000 and XX89370400440532013000",
 ]
 
 
@@ -70,7 +76,7 @@ def test_values_change_within_their_format_and_come_back(spark):
 def test_equal_values_stay_linked_whatever_their_layout(spark):
     groups = [
         "4111111111111111; 4111-1111-1111-1111; 4111 1111 1111 1111",
-        "+1 (202) 555-0143; 202-555-0143; +12025550143",
+        "+1 (202) 555-0143; 202-555-0143; 1-202-555-0143; +12025550143",
         "2004-02-29; 29.02.2004; 02/29/2004; 2004-02-29T08:15",
         "jo.doe@example.com; Jo.Doe@Example.com",
         "+1 (202) 555-0143 4111111111111111",
@@ -84,6 +90,21 @@ def test_equal_values_stay_linked_whatever_their_layout(spark):
     assert both == f"{phones[0]} {cards[0]}"
 
 
+def test_bank_accounts_stay_valid_and_linked_whatever_follows_them(spark):
+    (spaced, compact), _ = replace(spark, ["BE68 5390 0754 7034 EUR 50", "BE68539007547034"])
+    assert spaced.replace(" ", "") == f"{compact}EUR50" and compact != "BE68539007547034"
+    assert int("".join(str(int(x, 36)) for x in compact[4:] + compact[:4])) % 97 == 1
+
+
+def test_a_year_beside_a_card_does_not_hide_it(spark):
+    cards = [x for n in range(400) if passes_luhn(x := f"2221 0000 0000 {n:04}")]
+    texts = [f"in 2019 {card}" for card in cards] + [f"{card} 2019" for card in cards]
+    changed, kinds = replace(spark, texts)
+    assert kinds == [["card"]] * len(texts)
+    assert all("2019" in text and card not in text for card, text in zip(cards * 2, changed))
+    assert replace(spark, changed, reverse=True)[0] == texts
+
+
 def test_a_whole_format_is_permuted_and_dates_stay_real(spark):
     addresses = [".".join(f"{number:04}") for number in range(10_000)]
     days = [str(date(1900, 1, 1) + timedelta(days)) for days in [*range(0, 73_049, 73), 73_048]]
