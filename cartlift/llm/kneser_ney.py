@@ -7,6 +7,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -19,8 +20,10 @@ from cartlift.llm import arrays
 from cartlift.llm.corpus import whole_text
 
 SPACE = ord(" ")
-# Every character takes about 80 bytes of working memory, so batches are taken in smaller steps.
-BYTES_PER_STEP = 1 << 20
+# Naming an n-gram takes some fifty bytes, so even a single text is worked through in steps.
+NGRAMS_PER_STEP = 1 << 20
+# Bits are added as whole numbers of this unit, so a sum does not depend on where the steps fall.
+BIT_UNIT = 2.0**-28
 # Below the shortest n-grams lies an even distribution over about as many letters as Unicode has.
 ALPHABET_SIZE = 150_000
 DEFAULT_DISCOUNT, MIN_DISCOUNT, MAX_DISCOUNT = 0.75, 0.1, 0.9
@@ -75,40 +78,45 @@ class CharacterModels:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``[text, language]`` in bits per symbol, and each text's number of symbols."""
-        parts = map(self._cross_entropies, arrays.slices(texts, BYTES_PER_STEP))
-        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+        units = np.zeros((len(texts), len(self.languages)), np.int64)
+        lengths = np.zeros(len(texts), np.int64)
+        for grams, codes, bounds in character_ngrams(texts, self.order):
+            lengths += np.diff(bounds)
+            for language, chances in enumerate(self.probabilities(grams)):
+                surprise = np.rint(-np.log2(chances) / BIT_UNIT).astype(np.int64)
+                units[:, language] += arrays.sums_between(surprise[codes], bounds)
+        return units * BIT_UNIT / np.maximum(lengths, 1)[:, None], lengths
 
-    def _cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        grams, codes, bounds = character_ngrams(texts, self.order)
-        bits = np.zeros((len(texts), len(self.languages)))
-        for language, chances in enumerate(self.probabilities(grams)):
-            bits[:, language] = arrays.sums_between((-np.log2(chances))[codes], bounds)
-        lengths = np.diff(bounds)
-        return bits / np.maximum(lengths, 1)[:, None], lengths
 
-
-def character_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams as rows of code points, the row of each occurrence, and the bounds of
-    each text among the occurrences.
+def character_ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each step of occurrences: the distinct n-grams as rows of code points, the row of each
+    occurrence, and the bounds of each text among the occurrences.
 
     A text is read as its runs of letters in lower case, each followed by one space. Further spaces
     stand before it as the context of its first letters.
     """
+    symbols, bounds = _symbols(texts)
+    symbols = np.insert(symbols, np.repeat(bounds[:-1], order - 1), SPACE)
+    windows, padding = arrays.windows_of(symbols, order), (order - 1) * np.arange(len(texts))
+    for first in range(0, bounds[-1], NGRAMS_PER_STEP):
+        step = bounds.clip(first, first + NGRAMS_PER_STEP)
+        starts = arrays.ranges(step[:-1] + padding, np.diff(step))
+        hashes = arrays.hash_rows(windows[starts[0] : starts[-1] + 1])
+        codes, distinct = arrays.dense_codes(hashes[starts - starts[0]])
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = starts
+        yield windows[examples], codes, step - first
+
+
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     closed = arrays.with_line_feed(texts)
     data, _ = arrays.flat_bytes(closed)
     symbols = _symbol_table()[np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)]
-    is_letter = symbols != SPACE
-    kept = is_letter | np.roll(is_letter, 1)
-    lengths = arrays.sums_between(kept, arrays.bounds_of(pc.utf8_length(closed).to_numpy()))
-    bounds = arrays.bounds_of(lengths)
-
-    padded = np.insert(symbols[kept], np.repeat(bounds[:-1], order - 1), SPACE)
-    windows = arrays.windows_of(padded, order)
-    starts = arrays.ranges(bounds[:-1] + (order - 1) * np.arange(len(texts)), lengths)
-    codes, distinct = arrays.dense_codes(arrays.hash_rows(windows)[starts])
-    examples = np.empty(len(distinct), np.int64)
-    examples[codes] = starts
-    return windows[examples], codes, bounds
+    kept = symbols != SPACE
+    kept |= np.roll(kept, 1)
+    characters = arrays.bounds_of(pc.utf8_length(closed).to_numpy()).tolist()
+    lengths = [np.count_nonzero(kept[start:end]) for start, end in pairwise(characters)]
+    return symbols[kept], arrays.bounds_of(lengths)
 
 
 def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
@@ -119,8 +127,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             groups = pa.table(batch).group_by(["lang", "fold"], use_threads=False).aggregate([])
             for lang, fold in zip(groups["lang"], groups["fold"], strict=True):
                 is_own = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["fold"], fold))
-                for texts in arrays.slices(batch["text"].filter(is_own), BYTES_PER_STEP):
-                    grams, codes, _ = character_ngrams(texts, order)
+                for grams, codes, _ in character_ngrams(batch["text"].filter(is_own), order):
                     strings = pa.array(grams.view(f"U{order}").ravel().tolist(), pa.string())
                     keys = [pa.repeat(key, len(grams)) for key in (lang, fold)]
                     columns = [*keys, strings, np.bincount(codes)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartlift.llm import jobs
+from cartlift.llm import jobs, kneser_ney
 from cartlift.llm.corpus import read_table
 from cartlift.llm.kneser_ney import ALPHABET_SIZE, count_ngrams, estimate_models
 from cartlift.llm.language_id import fit_language_identifier, identify_languages
@@ -60,6 +60,16 @@ def test_cross_entropy_follows_the_interpolated_recursion(spark):
         assert (found, length) == pytest.approx((np.mean(expected), len(expected)))
 
 
+@pytest.mark.parametrize("step", [1, 7, 100])
+def test_scores_do_not_depend_on_where_a_text_is_divided(spark, monkeypatch, step):
+    models = models_of(spark, [prose(0, 300)], 3, 10_000)
+    texts = pa.array(["", prose(1, 60), *ODD_TEXTS[1:], "1"])
+    bits, lengths = models.cross_entropies(texts)
+    monkeypatch.setattr(kneser_ney, "NGRAMS_PER_STEP", step)
+    divided_bits, divided_lengths = models.cross_entropies(texts)
+    assert np.array_equal(divided_bits, bits) and np.array_equal(divided_lengths, lengths)
+
+
 def test_a_model_cut_to_its_bound_is_still_a_distribution(spark):
     models = models_of(spark, [prose(0, 300)], 3, 200)
     assert len(models.grams[0].hashes) == 200
