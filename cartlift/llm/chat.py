@@ -116,6 +116,7 @@ def _levels(calls: Column) -> Column:
 
     A call that is in a cycle, or waits for one, never gets a level.
     """
+    awaited = F.array_distinct(F.flatten(F.array_compact(calls["depends_on"])))
 
     def one_round(levels: Column, number: Column) -> Column:
         def release(waiting: Column) -> Column:
@@ -125,10 +126,13 @@ def _levels(calls: Column) -> Column:
 
             return F.zip_with(calls, levels, level_of)
 
-        return let(F.filter(calls["id"], lambda _, index: levels[index].isNull()), release)
+        unplaced = F.filter(calls["id"], lambda _, index: levels[index].isNull())
+        return let(F.array_intersect(unplaced, awaited), release)
 
     unset = F.array_repeat(F.lit(None).cast("int"), F.size(calls))
-    return F.aggregate(F.transform(calls, lambda _, index: index + 1), unset, one_round)
+    # Each round after the first needs a further call that others depend on.
+    rounds = F.sequence(F.lit(1), 1 + F.least(F.size(awaited), F.size(calls)))
+    return F.aggregate(rounds, unset, one_round)
 
 
 def _link(calls: DataFrame, results: DataFrame) -> DataFrame:

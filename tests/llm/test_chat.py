@@ -82,6 +82,13 @@ def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark):
     assert outline(row) == ["call old", "old", "Wait", *steps, "Well?"] and row.problems == []
 
 
+def test_thousands_of_calls_in_one_message_wait_for_the_one_they_need(spark):
+    fanned_out = [call(f"c{n}", "root") for n in range(5000)]
+    (row,) = formatted(spark, [calls(0, *fanned_out, call("root"))], max_messages=10_000)
+    assert outline(row) == ["call root", *(f"call c{n}" for n in range(5000))]
+    assert row.problems == ["missing_result"]
+
+
 def test_broken_links_are_reported_and_nothing_is_dropped(spark):
     cases = {
         "missing_result": [calls(0, call("a"))],
