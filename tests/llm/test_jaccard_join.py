@@ -12,8 +12,10 @@ from cartlift.llm import jaccard_join, jobs, shingle_sets
 from cartlift.llm.components import connected_components
 from cartlift.llm.corpus import read_table
 from cartlift.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from cartlift.llm.sql import NEAR_DUPLICATE_GROUPS
 from cartlift.sources.storage import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
+from tests.support import assert_same_rows, run_sql
 
 
 def smallest_reachable(nodes, links):
@@ -151,3 +153,11 @@ def test_the_job_equals_all_pairs(spark, small_shop):
     docs = read_table(spark, small_shop, "documents").select("doc_id", "text").collect()
     found = sorted(map(tuple, jobs.near_duplicate_groups(spark, small_shop).collect()))
     assert found == join_by_hand(docs, 4, 0.85)
+
+
+def test_the_job_equals_its_sql(spark, tiny_shop, out):
+    odd = documents(spark, ODD_TEXTS * 2).withColumn("doc_id", -1 - F.col("doc_id"))
+    docs = read_table(spark, tiny_shop, "documents").select(odd.columns).union(odd)
+    out.write_parquet("documents.parquet", docs)
+    expected = run_sql(tiny_shop, NEAR_DUPLICATE_GROUPS, documents=docs)
+    assert_same_rows(jobs.near_duplicate_groups(spark, out.path), expected)
