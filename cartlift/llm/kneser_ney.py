@@ -1,10 +1,11 @@
 """Interpolated Kneser-Ney models of characters (Chen and Goodman, 1998), one per language.
 
-Spark counts and estimates; the finished models are sorted arrays of 64-bit hashes.
+Spark counts and estimates; the finished models are sorted arrays of 64-bit hashes. Models that are
+too large to broadcast stay in a table, and become such arrays one shard at a time.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -13,15 +14,19 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlift.llm import arrays
-from cartlift.llm.corpus import whole_text
+from cartlift.llm.corpus import unused_name, whole_text, with_fields
+from cartlift.session import shuffle_partitions
+from cartlift.sources.storage import Scratch, materialize
 
 SPACE = ord(" ")
 # Naming an n-gram takes some fifty bytes, so even a single text is worked through in steps.
 NGRAMS_PER_STEP = 1 << 20
+# A shard scores about this many pairs of an n-gram and a language; more pairs make more shards.
+PAIRS_PER_SHARD = 1 << 17
 # Bits are added as whole numbers of this unit, so a sum does not depend on where the steps fall.
 BIT_UNIT = 2.0**-28
 # Below the shortest n-grams lies an even distribution over about as many letters as Unicode has.
@@ -76,16 +81,38 @@ class CharacterModels:
                 chances = own_grams.get(gram_hashes)[gram_codes] + backoff * chances
             yield chances
 
+    def surprises(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """The bits of ``probabilities``, as whole numbers of ``BIT_UNIT``."""
+        for chances in self.probabilities(grams):
+            yield np.rint(-np.log2(chances) / BIT_UNIT).astype(np.int64)
+
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``[text, language]`` in bits per symbol, and each text's number of symbols."""
         units = np.zeros((len(texts), len(self.languages)), np.int64)
         lengths = np.zeros(len(texts), np.int64)
         for grams, codes, bounds in character_ngrams(texts, self.order):
             lengths += np.diff(bounds)
-            for language, chances in enumerate(self.probabilities(grams)):
-                surprise = np.rint(-np.log2(chances) / BIT_UNIT).astype(np.int64)
+            for language, surprise in enumerate(self.surprises(grams)):
                 units[:, language] += arrays.sums_between(surprise[codes], bounds)
-        return units * BIT_UNIT / np.maximum(lengths, 1)[:, None], lengths
+        return _bits_per_symbol(units, lengths), lengths
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """Models of any size: ``entries`` has a row for each number of ``CharacterModels``.
+
+    ``common_units`` holds the finished surprise ``[n-gram, language]`` for each of the sorted
+    ``common_hashes``. That spares frequent n-grams the join, and changes no score.
+    """
+
+    order: int
+    languages: tuple[str, ...]
+    entries: DataFrame
+    common_hashes: np.ndarray
+    common_units: np.ndarray
+
+
+Models = CharacterModels | StoredModels
 
 
 def character_ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -128,9 +155,8 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             for lang, fold in zip(groups["lang"], groups["fold"], strict=True):
                 is_own = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["fold"], fold))
                 for grams, codes, _ in character_ngrams(batch["text"].filter(is_own), order):
-                    strings = pa.array(grams.view(f"U{order}").ravel().tolist(), pa.string())
                     keys = [pa.repeat(key, len(grams)) for key in (lang, fold)]
-                    columns = [*keys, strings, np.bincount(codes)]
+                    columns = [*keys, _strings(grams), np.bincount(codes)]
                     yield pa.record_batch(columns, ["lang", "fold", "gram", "count"])
 
     texts = docs.select("lang", F.col("fold").cast("int"), whole_text().alias("text"))
@@ -138,12 +164,65 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     return counts.groupBy("lang", "fold", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
-    """Models from the rows of ``count_ngrams``, with at most ``max_ngrams`` entries in all.
+def estimate_models(
+    counts: DataFrame,
+    order: int,
+    max_broadcast: int,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> Models:
+    """Models of all n-grams in the rows of ``count_ngrams``; ``store`` writes their table.
 
-    Beyond that, the longest and then the rarest n-grams hand their probability to the next
-    shorter context, so every distribution still adds up to 1.
+    Models of at most ``max_broadcast`` numbers are held in memory. Of larger ones, only that many
+    are: the scores of each language's most frequent n-grams, in equal shares.
+    """
+    entries = store(_estimate_entries(counts, order))
+    sizes = dict(entries.groupBy("lang").count().collect())
+    languages = tuple(sorted(sizes))
+    if sum(sizes.values()) <= max_broadcast:
+        return _pack_models(entries.toArrow(), order, languages)
+
+    # Each language chooses its own n-grams, and each of those has a score in every language.
+    share = max_broadcast // len(languages) ** 2
+    with Scratch(counts.sparkSession) as scratch:
+        frequent = scratch.materialize(_frequent_ngrams(counts, share))
+        common = _score_ngrams(frequent, entries, order, languages).toArrow()
+    hashes = arrays.hash_rows(_code_points(common["gram"], order))
+    units, by_hash = _matrix(common["units"], len(languages)), np.argsort(hashes)
+    return StoredModels(order, languages, entries, hashes[by_hash], units[by_hash])
+
+
+def with_scores(
+    docs: DataFrame, models: Models, judge: Callable[[np.ndarray, np.ndarray], dict], schema: str
+) -> DataFrame:
+    """Add the fields that ``judge`` makes of the ``cross_entropies`` of each row's ``text``.
+
+    Both kinds of models give the same numbers. Those in memory shuffle nothing. Stored ones score
+    the texts at once, and the result joins the scores to the rows.
     """
+    if isinstance(models, CharacterModels):
+        shared = docs.sparkSession.sparkContext.broadcast(models)
+
+        def judge_texts(texts: pa.Array) -> dict:
+            return judge(*shared.value.cross_entropies(texts))
+
+        return with_fields(docs, arrays.batch_function(judge_texts, schema)(whole_text()))
+
+    width = 1 + len(models.languages)
+
+    def judge_sums(lists: pa.Array) -> dict:
+        matrix = _matrix(lists, width)
+        return judge(_bits_per_symbol(matrix[:, 1:], matrix[:, 0]), matrix[:, 0])
+
+    digest, sums = unused_name(docs, "digest"), unused_name(docs, "sums")
+    scored = _sum_surprises(docs, models).toDF(digest, sums)
+    joined = docs.withColumn(digest, _digest()).join(scored, digest, "left")
+    no_letters = F.array_repeat(F.lit(0).cast("long"), width)
+    fields = arrays.batch_function(judge_sums, schema)(F.coalesce(sums, no_letters))
+    return with_fields(joined, fields).drop(digest, sums)
+
+
+def _estimate_entries(counts: DataFrame, order: int) -> DataFrame:
+    """By ``lang``, each ``gram``'s discounted ``chance``; if ``is_context``, the sum after it."""
     count, width = F.col("count"), F.col("width")
     longest = counts.groupBy("lang", "gram").agg(F.sum(count).alias("count"))
     # A shorter n-gram counts the different characters that precede it.
@@ -156,34 +235,152 @@ def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> Character
     discount = F.coalesce(F.try_divide(once, once + 2 * twice), F.lit(DEFAULT_DISCOUNT))
     levels = grams.groupBy("lang", "width").agg(
         F.least(F.greatest(discount, F.lit(MIN_DISCOUNT)), F.lit(MAX_DISCOUNT)).alias("discount"),
-        F.sum(count).alias("level_count"),
     )
     # A context has at most one row per letter.
-    same_context = Window.partitionBy("lang", F.left("gram", width - 1))
+    context = F.left("gram", width - 1)
+    same_context = Window.partitionBy("lang", context)
     in_context = grams.withColumn("context_count", F.sum(count).over(same_context))
-    ranked = in_context.join(levels, ["lang", "width"]).orderBy(
-        width, F.desc(count / F.col("level_count")), "lang", "gram"
-    )
+    discounted = in_context.join(levels, ["lang", "width"])
     chance = (count - F.col("discount")) / F.col("context_count")
-    entries = ranked.limit(max_ngrams).select("lang", "width", "gram", chance.alias("chance"))
-    return _pack_models(entries.toArrow(), order)
-
-
-def _pack_models(entries: pa.Table, order: int) -> CharacterModels:
-    languages = sorted(entries["lang"].unique().to_pylist())
-    grams, contexts = [], []
-    for language in languages:
-        own = entries.filter(pc.equal(entries["lang"], language))
-        parts = []
-        for width in range(1, order + 1):
-            level = own.filter(pc.equal(own["width"], width))
-            rows = level["gram"].to_numpy().astype(f"U{width}").view(np.uint32).reshape(-1, width)
-            hashes = arrays.hash_rows(rows), arrays.hash_rows(rows[:, :-1])
-            parts.append((*hashes, level["chance"].to_numpy()))
-        gram_hashes, context_hashes, chances = map(np.concatenate, zip(*parts, strict=True))
-        grams.append(HashArray.of_sums(gram_hashes, chances))
-        contexts.append(HashArray.of_sums(context_hashes, chances))
-    return CharacterModels(order, tuple(languages), tuple(grams), tuple(contexts))
+    chances = discounted.select("lang", "gram", chance.alias("chance"))
+    # Adding whole numbers only, the sum does not depend on the order of the rows.
+    total = 1 - F.max("discount") * F.count("*") / F.sum(count)
+    totals = discounted.groupBy("lang", context.alias("gram")).agg(total.alias("chance"))
+    return chances.withColumn("is_context", F.lit(False)).unionByName(
+        totals.withColumn("is_context", F.lit(True))
+    )
+
+
+def _frequent_ngrams(counts: DataFrame, share: int) -> DataFrame:
+    """Each ``gram`` that, with all that are as frequent, is among a language's first ``share``."""
+    occurrences = counts.groupBy("lang", "gram").agg(F.sum("count").alias("times"))
+    # Ranking the few different frequencies spares one task the sorting of a whole language.
+    rank = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("times")))
+    ranked = occurrences.groupBy("lang", "times").count().withColumn("rank", rank)
+    least = ranked.where(F.col("rank") <= share).groupBy("lang").agg(F.min("times").alias("least"))
+    frequent = occurrences.join(F.broadcast(least), "lang").where(F.col("times") >= F.col("least"))
+    return frequent.select("gram").distinct()
+
+
+def _score_ngrams(
+    grams: DataFrame, entries: DataFrame, order: int, languages: tuple[str, ...]
+) -> DataFrame:
+    """For each ``gram`` of a stored table, the ``units`` of surprise in every language.
+
+    The n-grams are sharded by hash, and a shard gets the entries of their endings and contexts.
+    """
+
+    def score(own_grams: pa.Table, own_entries: pa.Table) -> pa.Table:
+        models = _pack_models(own_entries, order, languages)
+        units = list(models.surprises(_code_points(own_grams["gram"], order)))
+        return pa.table({"gram": own_grams["gram"], "units": _lists(np.column_stack(units))})
+
+    needed = 1 + grams.count() * len(languages) // PAIRS_PER_SHARD
+    shard = F.pmod(F.xxhash64("gram"), max(needed, shuffle_partitions(grams.sparkSession)))
+    keys = [
+        F.struct(
+            F.substring("gram", start + 1, order - start - is_context).alias("gram"),
+            F.lit(is_context).alias("is_context"),
+        )
+        for start in range(order)
+        for is_context in (False, True)
+    ]
+    wanted = grams.select(shard.alias("shard"), F.inline(F.array(*keys))).distinct()
+    found = wanted.join(entries, ["gram", "is_context"]).groupBy("shard")
+    shards = grams.select(shard.alias("shard"), "gram").groupBy("shard")
+    return shards.cogroup(found).applyInArrow(score, "gram string, units array<long>")
+
+
+def _sum_surprises(docs: DataFrame, models: StoredModels) -> DataFrame:
+    """By ``digest`` of each text with a letter, its ``sums``: symbols, then units by language."""
+    spark, order, languages = docs.sparkSession, models.order, models.languages
+    shared = spark.sparkContext.broadcast((models.common_hashes, models.common_units))
+
+    def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in character_ngrams(batch["text"], order):
+                fields = _sum_common(*step, *shared.value)
+                part = pa.record_batch({"row": batch["row"], "digest": batch["digest"], **fields})
+                yield part.filter(fields["length"] > 0)
+
+    row = F.monotonically_increasing_id().alias("row")
+    texts = docs.select(row, _digest().alias("digest"), whole_text().alias("text"))
+    schema = """
+        row long, digest binary, length long, units array<long>,
+        rest array<struct<gram string, count long>>
+    """
+    with Scratch(spark) as scratch:
+        parts = scratch.materialize(texts.mapInArrow(sum_common, schema))
+        rest = parts.select("row", F.inline("rest"))
+        rare = scratch.materialize(rest.select("gram").distinct())
+        scores = scratch.materialize(_score_ngrams(rare, models.entries, order, languages))
+        weighted = F.transform("units", lambda units: units * F.col("count"))
+        others = rest.join(scores, "gram").select("row", F.lit(0), weighted)
+        terms = parts.select("row", "length", "units").union(others)
+        sums = F.array(F.sum("length"), *(F.sum(F.col("units")[n]) for n in range(len(languages))))
+        totals = terms.groupBy("row").agg(sums.alias("sums"))
+        return materialize(totals.join(parts, "row").select("digest", "sums").distinct())
+
+
+def _sum_common(
+    grams: np.ndarray, codes: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, units: np.ndarray
+) -> dict:
+    """For each text of a step: its length, the units of its common n-grams, and the other ones."""
+    found, places = arrays.find_sorted(hashes, arrays.hash_rows(grams))
+    sums, surprise = [], np.zeros(len(grams), np.int64)
+    for own_units in units.T:
+        surprise[found] = own_units[places]
+        sums.append(arrays.sums_between(surprise[codes], bounds))
+    is_rare = ~found[codes]
+    pairs = arrays.owners_of(bounds)[is_rare] * len(grams) + codes[is_rare]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    owners, rows = np.divmod(pairs, len(grams))
+    rest = arrays.struct_array({"gram": _strings(grams[rows]), "count": counts})
+    return {
+        "length": np.diff(bounds),
+        "units": _lists(np.column_stack(sums)),
+        "rest": arrays.list_array(rest, np.searchsorted(owners, np.arange(len(bounds)))),
+    }
+
+
+def _pack_models(entries: pa.Table, order: int, languages: tuple[str, ...]) -> CharacterModels:
+    def pack(language: str, is_context: bool) -> HashArray:
+        is_own = pc.equal(entries["lang"], language)
+        own = entries.filter(pc.and_(is_own, pc.equal(entries["is_context"], is_context)))
+        rows, widths = _code_points(own["gram"], order), pc.utf8_length(own["gram"]).to_numpy()
+        hashes = np.empty(len(rows), np.uint64)
+        for width in range(order + 1):
+            hashes[widths == width] = arrays.hash_rows(rows[widths == width, :width])
+        return HashArray.of_sums(hashes, own["chance"].to_numpy())
+
+    grams = tuple(pack(language, False) for language in languages)
+    contexts = tuple(pack(language, True) for language in languages)
+    return CharacterModels(order, languages, grams, contexts)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _bits_per_symbol(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return units * BIT_UNIT / np.maximum(lengths, 1)[:, None]
+
+
+def _strings(grams: np.ndarray) -> pa.Array:
+    return pa.array(grams.view(f"U{grams.shape[1]}").ravel().tolist(), pa.string())
+
+
+def _code_points(strings: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Each string as a row, filled up with zeros."""
+    return strings.to_numpy().astype(f"U{width}").view(np.uint32).reshape(-1, width)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return arrays.list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
 
 
 @cache

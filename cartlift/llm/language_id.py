@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlift.llm import arrays
-from cartlift.llm.corpus import prepare_session, whole_text, with_fields
-from cartlift.llm.kneser_ney import CharacterModels, count_ngrams, estimate_models
+from cartlift.llm.corpus import prepare_session, whole_text
+from cartlift.llm.kneser_ney import Models, count_ngrams, estimate_models, with_scores
 from cartlift.session import concurrently
 from cartlift.sources.storage import Scratch
 
@@ -35,14 +35,14 @@ class Calibration:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    models: CharacterModels
+    models: Models
     calibration: Calibration
 
 
 def fit_language_identifier(
     docs: DataFrame,
     order: int = 4,
-    max_ngrams: int = 1_000_000,
+    max_broadcast: int = 1_000_000,
     false_rejection: float = 0.001,
     min_excess: float = 1.5,
 ) -> LanguageIdentifier:
@@ -51,7 +51,7 @@ def fit_language_identifier(
     Models fitted on nine tenths of the texts score the last tenth. From that come the
     probabilities, and a limit on cross-entropy that ``false_rejection`` of such texts exceed; it
     lies at least ``min_excess`` bits above the usual value. The final models use all texts, and
-    hold at most ``max_ngrams`` entries, which bounds their broadcast.
+    keep all n-grams. At most ``max_broadcast`` of their numbers are broadcast, the others joined.
 
     Equal texts fall into the same tenth; each counts for the models, but only one calibrates.
     Without any text to calibrate on, there is no limit.
@@ -65,10 +65,11 @@ def fit_language_identifier(
     labelled = labelled.where(F.col("lang").isNotNull())
     with Scratch(spark) as scratch:
         counts = scratch.materialize(count_ngrams(labelled, order))
+        seen = counts.where(F.col("fold") != 0)
         trial, final = concurrently(
             spark,
-            lambda: estimate_models(counts.where(F.col("fold") != 0), order, max_ngrams),
-            lambda: estimate_models(counts, order, max_ngrams),
+            lambda: estimate_models(seen, order, max_broadcast, scratch.materialize),
+            lambda: estimate_models(counts, order, max_broadcast),
         )
         unseen = labelled.where((F.col("fold") == 0) & F.col("lang").isin(list(trial.languages)))
         scored = scratch.materialize(_score_distinct_texts(unseen, trial))
@@ -86,21 +87,26 @@ def identify_languages(
     to the first language by name. A text that is null or has no letter, like every text if nothing
     was learned, is ``und`` with a score of 0 and no cross-entropy, and is rejected.
 
-    The result depends on the text alone. Every row is kept, and nothing is shuffled.
+    The result depends on the text alone. Every row is kept, and nothing is shuffled unless the
+    models are too large to broadcast.
     """
     prepare_session(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    languages, calibration = identifier.models.languages, identifier.calibration
 
-    def identify(texts: pa.Array) -> dict:
-        return _identify(texts, shared.value, min_score)
+    def identify(bits: np.ndarray, lengths: np.ndarray) -> dict:
+        return _identify(bits, lengths, languages, calibration, min_score)
 
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_fields(docs, arrays.batch_function(identify, schema)(whole_text()))
+    return with_scores(docs, identifier.models, identify, schema)
 
 
-def _identify(texts: pa.Array, identifier: LanguageIdentifier, min_score: float) -> dict:
-    languages, calibration = identifier.models.languages, identifier.calibration
-    bits, lengths = identifier.models.cross_entropies(texts)
+def _identify(
+    bits: np.ndarray,
+    lengths: np.ndarray,
+    languages: tuple[str, ...],
+    calibration: Calibration,
+    min_score: float,
+) -> dict:
     known = (lengths > 0) & bool(languages)
     # The last column stands for ``und``, and wins exactly where no language can.
     bits = np.column_stack([bits, np.where(known, np.inf, -1.0)])
@@ -119,18 +125,15 @@ def _identify(texts: pa.Array, identifier: LanguageIdentifier, min_score: float)
     }
 
 
-def _score_distinct_texts(docs: DataFrame, models: CharacterModels) -> DataFrame:
+def _score_distinct_texts(docs: DataFrame, models: Models) -> DataFrame:
     """``lang``, ``length`` and the ``bits`` under each language, once per text with a letter."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def cross_entropies(texts: pa.Array) -> dict:
-        bits, lengths = shared.value.cross_entropies(texts)
-        bounds = np.arange(len(texts) + 1) * bits.shape[1]
+    def as_fields(bits: np.ndarray, lengths: np.ndarray) -> dict:
+        bounds = np.arange(len(bits) + 1) * bits.shape[1]
         return {"length": lengths, "bits": arrays.list_array(bits.ravel(), bounds)}
 
-    score = arrays.batch_function(cross_entropies, "length long, bits array<double>")
-    scored = with_fields(docs, score(whole_text())).where(F.col("length") > 0)
-    return scored.select("lang", "length", "bits").distinct()
+    scored = with_scores(docs, models, as_fields, "length long, bits array<double>")
+    return scored.where(F.col("length") > 0).select("lang", "length", "bits").distinct()
 
 
 def _calibrate(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlift.llm import jobs, kneser_ney
 from cartlift.llm.corpus import read_table
-from cartlift.llm.kneser_ney import ALPHABET_SIZE, count_ngrams, estimate_models
+from cartlift.llm.kneser_ney import ALPHABET_SIZE, count_ngrams, estimate_models, with_scores
 from cartlift.llm.language_id import fit_language_identifier, identify_languages
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
@@ -45,9 +45,9 @@ def chance_by_hand(counts, gram):
     return (max(counts[gram] - discount, 0) + discount * len(followers) * shorter) / sum(followers)
 
 
-def models_of(spark, texts, order, max_ngrams):
+def models_of(spark, texts, order, max_broadcast):
     docs = documents(spark, texts).withColumns({"lang": F.lit("aa"), "fold": F.col("doc_id")})
-    return estimate_models(count_ngrams(docs, order), order, max_ngrams)
+    return estimate_models(count_ngrams(docs, order), order, max_broadcast)
 
 
 def test_cross_entropy_follows_the_interpolated_recursion(spark):
@@ -70,14 +70,49 @@ def test_scores_do_not_depend_on_where_a_text_is_divided(spark, monkeypatch, ste
     assert np.array_equal(divided_bits, bits) and np.array_equal(divided_lengths, lengths)
 
 
-def test_a_model_cut_to_its_bound_is_still_a_distribution(spark):
-    models = models_of(spark, [prose(0, 300)], 3, 200)
-    assert len(models.grams[0].hashes) == 200
+def test_a_model_beyond_its_bound_is_whole_and_still_a_distribution(spark):
+    stored = models_of(spark, [prose(0, 300)], 3, 200)
+    counts = Counter(ngrams_by_hand(prose(0, 300), 3))
+    too_rare = counts.most_common()[200][1]
+    assert 0 < stored.common_units.size == sum(count > too_rare for count in counts.values()) <= 200
+    models = kneser_ney._pack_models(stored.entries.toArrow(), 3, stored.languages)
+    assert len(models.grams[0].hashes) == len({gram[n:] for gram in counts for n in range(3)})
     for context in ["  ", "ae", "zz"]:
         grams = np.array([[*map(ord, context), point] for point in range(ALPHABET_SIZE)], np.uint32)
         assert next(models.probabilities(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 200])
+def test_joined_scores_equal_broadcast_ones(spark, max_broadcast):
+    corpus = [prose(0, 300), prose(1, 50, LETTERS["cc"])]
+    texts = [*ODD_TEXTS, *corpus, *corpus, prose(2, 200_000)]
+    whole = models_of(spark, corpus, 3, 10_000)
+    bits, lengths = whole.cross_entropies(pa.array([text or "" for text in texts]))
+
+    docs = documents(spark, texts).withColumns({"digest": F.lit("mine"), "sums": F.lit("mine")})
+    stored = models_of(spark, corpus, 3, max_broadcast)
+    scored = with_scores(docs, stored, lambda b, n: {"b": b[:, 0], "n": n}, "b double, n long")
+    assert {n: tuple(row) for n, row in by_id(scored).items()} == {
+        n: (n, text, "mine", "mine", bits[n, 0], lengths[n]) for n, text in enumerate(texts)
+    }
+
+
+def test_a_large_alphabet_leaves_the_other_languages_unchanged(spark):
+    rows = [(prose(n, 150, letters), lang) for lang, letters in LETTERS.items() for n in range(20)]
+    # A made-up language of random ideographs, with over a million n-grams of up to three of them.
+    ideographs = "".join(map(chr, range(0x4E00, 0x9FA0)))
+    large = [(prose(n, 1200, ideographs), "zz") for n in range(100)]
+    docs = documents(spark, [prose(99, 40, letters) for letters in [*LETTERS.values(), ideographs]])
+
+    def predictions(labelled):
+        fitted = fit_language_identifier(spark.createDataFrame(labelled, LABELLED))
+        found = by_id(identify_languages(docs, fitted))
+        return [(found[n].lang_pred, found[n].cross_entropy) for n in range(4)]
+
+    *others, (added, _) = predictions(rows + large)
+    assert others == predictions(rows)[:3] and added == "zz"
+
+
 def test_known_languages_are_accepted_and_others_rejected(spark, identifier):
     known = [prose(99, 40, letters) for letters in LETTERS.values()]
     foreign = [prose(99, 40, "бвгдеж"), prose(99, 40, "aeilmnoukrt")]
