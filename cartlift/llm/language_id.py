@@ -1,5 +1,6 @@
 """Language identification: the character model under which a text has the fewest bits wins."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ UNDETERMINED = "und"
 CALIBRATE_ONE_IN = 10
 # At this many symbols, chance moves a text's cross-entropy about as much as its subject does.
 SHORT_TEXT = 100
+# A handful of texts says nothing about the tail. The limit then lies this many bits beyond them.
+MAX_EXTRAPOLATION = 1.5
 SHARPNESS_CHOICES = tuple(2 ** (step / 2) for step in range(-4, 7))
 
 
@@ -44,26 +47,26 @@ def fit_language_identifier(
     order: int = 4,
     max_broadcast: int = 1_000_000,
     false_rejection: float = 0.001,
-    min_excess: float = 1.5,
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every document that has a ``lang`` and a letter.
 
     Models fitted on nine tenths of the texts score the last tenth. From that come the
-    probabilities, and a limit on cross-entropy that ``false_rejection`` of such texts exceed; it
-    lies at least ``min_excess`` bits above the usual value. The final models use all texts, and
-    keep all n-grams. At most ``max_broadcast`` of their numbers are broadcast, the others joined.
+    probabilities, and a limit on cross-entropy that ``false_rejection`` of such texts exceed. The
+    final models use all texts, and keep all n-grams. At most ``max_broadcast`` of their numbers are
+    broadcast, the others joined.
 
-    Equal texts fall into the same tenth; each counts for the models, but only one calibrates.
-    Without any text to calibrate on, there is no limit.
+    Equal texts fall into the same tenth; each counts for the models, but at most one calibrates.
+    With fewer than ``1 / false_rejection`` texts to calibrate on, the limit is extrapolated from
+    the worst of them, by at most ``MAX_EXTRAPOLATION`` bits. Without any, there is no limit.
     """
     if order < 2:
         raise ValueError("Kneser-Ney models need an order of at least 2")
+    if not 0 < false_rejection < 1:
+        raise ValueError("false_rejection must lie between 0 and 1")
     spark = docs.sparkSession
     prepare_session(spark)
-    fold = (F.crc32(whole_text()) % CALIBRATE_ONE_IN > 0).cast("int")
-    labelled = docs.select(F.col("lang").cast("string"), "text", fold.alias("fold"))
-    labelled = labelled.where(F.col("lang").isNotNull())
     with Scratch(spark) as scratch:
+        labelled = _assign_folds(docs, scratch)
         counts = scratch.materialize(count_ngrams(labelled, order))
         seen = counts.where(F.col("fold") != 0)
         trial, final = concurrently(
@@ -73,7 +76,7 @@ def fit_language_identifier(
         )
         unseen = labelled.where((F.col("fold") == 0) & F.col("lang").isin(list(trial.languages)))
         scored = scratch.materialize(_score_distinct_texts(unseen, trial))
-        calibration = _calibrate(scored, trial.languages, false_rejection, min_excess)
+        calibration = _calibrate(scored, trial.languages, false_rejection)
     return LanguageIdentifier(final, calibration)
 
 
@@ -125,6 +128,23 @@ def _identify(
     }
 
 
+def _assign_folds(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``text`` that has a ``lang``, with the ``fold`` 0 if it calibrates, and else 1.
+
+    A text with more copies than is usual in its language never calibrates. Its copies pull the
+    final models towards it, and a limit found on models without that pull would be too strict.
+    """
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
+    in_tenth = F.crc32(whole_text()) % CALIBRATE_ONE_IN == 0
+    tenth = scratch.materialize(labelled.where(in_tenth).withColumn("key", F.xxhash64("text")))
+    copies = tenth.groupBy("lang", "key").count()
+    usual = copies.groupBy("lang").agg(F.median("count").alias("usual"))
+    repeated = copies.join(F.broadcast(usual), "lang").where(F.col("count") > F.col("usual"))
+    marked = tenth.join(scratch.materialize(repeated), ["lang", "key"], "left")
+    folds = marked.select("lang", "text", F.col("count").isNotNull().cast("int").alias("fold"))
+    return folds.unionByName(labelled.where(~in_tenth).withColumn("fold", F.lit(1)))
+
+
 def _score_distinct_texts(docs: DataFrame, models: Models) -> DataFrame:
     """``lang``, ``length`` and the ``bits`` under each language, once per text with a letter."""
 
@@ -137,7 +157,7 @@ def _score_distinct_texts(docs: DataFrame, models: Models) -> DataFrame:
 
 
 def _calibrate(
-    scored: DataFrame, languages: tuple[str, ...], false_rejection: float, min_excess: float
+    scored: DataFrame, languages: tuple[str, ...], false_rejection: float
 ) -> Calibration:
     names = F.lit(list(languages)).cast("array<string>")
     place = F.array_position(names, F.col("lang")).cast("int")
@@ -145,7 +165,7 @@ def _calibrate(
     means = scored.groupBy("lang").agg(F.round(F.sum(own_bits * length) / F.sum(length), 6))
     usual_bits = dict(means.collect())
     if not usual_bits:
-        return Calibration({}, min_excess, 1.0)
+        return Calibration({}, math.inf, 1.0)
 
     def squared_error(sharpness: float) -> Column:
         evidence = sharpness * F.sqrt(length)
@@ -156,7 +176,27 @@ def _calibrate(
     usual = F.element_at(F.lit([usual_bits.get(name, 0.0) for name in languages]), place)
     # Rounding leaves the exact percentile only a few thousand different values to count.
     excess = F.round((F.array_min("bits") - usual) / F.sqrt(1 + SHORT_TEXT / length), 2)
-    limit, *errors = scored.agg(
-        F.percentile(excess, 1 - false_rejection), *map(squared_error, SHARPNESS_CHOICES)
+    limit = _upper_quantile(scored.select(excess.alias("value")), false_rejection)
+    errors = scored.agg(*map(squared_error, SHARPNESS_CHOICES)).first()
+    return Calibration(usual_bits, limit, SHARPNESS_CHOICES[np.argmin(errors)])
+
+
+def _upper_quantile(sample: DataFrame, share: float) -> float:
+    """The ``value`` that ``share`` of further draws are expected to exceed.
+
+    About one new draw in n exceeds all of a sample of n, so smaller shares lie beyond the sample.
+    They are predicted from an exponential tail through its highest values, allowing for the
+    uncertainty of that tail's scale.
+    """
+    value = F.col("value")
+    size, lowest, quantile = sample.agg(
+        F.count(value), F.min(value), F.percentile(value, 1 - share)
     ).first()
-    return Calibration(usual_bits, max(limit, min_excess), SHARPNESS_CHOICES[np.argmin(errors)])
+    if size * share >= 1:
+        return quantile
+    highest = sample.orderBy(value.desc()).take(math.isqrt(size) + 1)
+    *tail, start = (row.value for row in highest)
+    # Where rounding has made the highest values equal, the range stands in for their spread.
+    spread = sum(high - start for high in tail) or start - lowest
+    beyond = spread * ((size * share) ** (-1 / len(tail)) - 1) if spread else math.inf
+    return quantile + min(beyond, MAX_EXTRAPOLATION)

@@ -122,6 +122,22 @@ def test_known_languages_are_accepted_and_others_rejected(spark, identifier):
     assert all(row.lang_pred in LETTERS for row in rows.values())
 
 
+def test_the_calibrated_limit_rejects_a_close_but_unlearned_language(spark, identifier):
+    known = [prose(n, 300, LETTERS["aa"]) for n in range(100, 120)]
+    # A made-up relative of that language, in which one letter in twenty-five is new.
+    related = [prose(n, 300, 4 * LETTERS["aa"] + "s") for n in range(20)]
+    rows = by_id(identify_languages(documents(spark, known + related), identifier))
+    assert [rows[n].rejected for n in range(40)] == [False] * 20 + [True] * 20
+
+
+def test_false_rejection_sets_the_share_of_rejected_texts(spark):
+    texts = [prose(n, 30, "aei") for n in range(3000)]
+    labelled = documents(spark, texts[:2000]).withColumn("lang", F.lit("aa"))
+    strict = fit_language_identifier(labelled, false_rejection=0.2)
+    rows = identify_languages(documents(spark, texts[2000:]), strict).collect()
+    assert np.mean([row.rejected for row in rows]) == pytest.approx(0.2, abs=0.1)
+
+
 def test_odd_texts_get_defined_results_and_other_columns_stay(spark, identifier):
     turns_late = f"{prose(1, 20_000, LETTERS['aa'])} {prose(1, 200_000, LETTERS['bb'])}"
     texts = [*ODD_TEXTS, turns_late, turns_late]
