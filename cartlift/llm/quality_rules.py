@@ -5,17 +5,25 @@ propose a ladder of ever stricter cutoffs. The others, the holdout, test each ru
 with an exact binomial bound.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlift.llm import arrays
-from cartlift.llm.corpus import prepare_session, quality_labels, whole_text, with_fields
-from cartlift.sources.storage import Scratch
+from cartlift.llm.corpus import (
+    prepare_session,
+    quality_labels,
+    unused_name,
+    whole_text,
+    with_fields,
+)
+from cartlift.operators.joins import broadcast_if_few
+from cartlift.sources.storage import Scratch, materialize
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -26,6 +34,16 @@ MEASURES_SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     n_lines long, n_capitals long
 """
+CERTIFICATES_SCHEMA = pa.schema(
+    {
+        "stratum": pa.string(),
+        "cutoffs": pa.list_(pa.int32()),
+        "good": pa.int64(),
+        "good_rejected": pa.int64(),
+        "bad_rejected": pa.int64(),
+        "false_rejection_bound": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -68,13 +86,36 @@ class Certificate:
     false_rejection_bound: float
 
 
+REJECTS_NOTHING = Certificate(NO_CUTOFFS, 0, 0, 0, 0.0)
+
+
+class StoredCertificates(Mapping[str | None, Certificate]):
+    """Certificates by stratum, which stay in a ``table`` and are fetched only when asked for."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    def __getitem__(self, stratum: str | None) -> Certificate:
+        row = self.table.where(F.col("stratum").eqNullSafe(stratum)).first()
+        if row is None:
+            raise KeyError(stratum)
+        _, cutoffs, *evidence = row
+        return Certificate(tuple(cutoffs), *evidence)
+
+    def __iter__(self) -> Iterator[str | None]:
+        return (row.stratum for row in self.table.select("stratum").collect())
+
+    def __len__(self) -> int:
+        return self.table.count()
+
+
 @dataclass(frozen=True)
 class Thresholds:
-    """A certificate for each large stratum of the column ``stratum``, and one for all the rest."""
+    """The certificates of the values of the column ``stratum``, and what holds without one."""
 
     stratum: str
-    by_stratum: Mapping[str, Certificate]
-    rest: Certificate
+    by_stratum: Mapping[str | None, Certificate]
+    rest: Certificate = REJECTS_NOTHING
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -102,7 +143,6 @@ def calibrate_thresholds(
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
     min_good: int = 100,
-    max_strata: int = 500,
     seed: int = 0,
 ) -> Thresholds:
     """Choose cutoffs from all rows of ``measure_texts`` that have a ``quality`` in ``labels``.
@@ -113,10 +153,11 @@ def calibrate_thresholds(
     its rungs in a fixed order until one fails. Of the rungs that pass, it takes the one whose
     rejected bad documents most outnumber the rejected good ones; on a tie, the most lenient.
 
-    The ``max_strata`` largest strata with ``min_good`` good holdout documents are certified one by
-    one; the others and the null stratum are certified as one. Where labels are too few, nothing
-    is rejected. Null and contradicting labels are ignored, and repeated rows count once.
+    Every stratum with ``min_good`` good holdout documents, the null one too, is certified on its
+    own documents. In any other, only the base rules reject. Null and contradicting labels are
+    ignored, and repeated rows count once.
     """
+    prepare_session(measured.sparkSession)
     graded = measured.where(~fails_base_rules()).select(
         "doc_id", F.col(stratum).cast("string").alias("stratum"), _grades().alias("grades")
     )
@@ -124,33 +165,30 @@ def calibrate_thresholds(
     with Scratch(measured.sparkSession) as scratch:
         labelled = scratch.materialize(graded.join(quality_labels(labels), "doc_id").distinct())
         ladder = _propose_ladder(labelled.where(proposes))
-        tallies, rest = _tally_holdout(labelled.where(~proposes), ladder, min_good, max_strata)
-
-    def certify(tally: np.ndarray) -> Certificate:
-        return _certify(ladder, tally, max_false_rejection, (1 - confidence) / (len(tallies) + 1))
-
-    by_stratum = {name: certify(tally) for name, tally in tallies.items()}
-    return Thresholds(stratum, by_stratum, certify(rest))
+        tallies = scratch.materialize(_tally_holdout(labelled.where(~proposes), ladder, min_good))
+        # One share of the error is set aside for the null stratum.
+        error = (1 - confidence) / (tallies.where(F.col("stratum").isNotNull()).count() + 1)
+        certificates = materialize(_certify_strata(tallies, ladder, max_false_rejection, error))
+    return Thresholds(stratum, StoredCertificates(certificates))
 
 
 def apply_rules(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add ``base_failed``, the names of the ``broken_rules``, and ``kept`` if neither applies.
 
-    A document exactly at a cutoff passes. A null or unknown stratum has the cutoffs of the rest.
+    A document exactly at a cutoff passes. A stratum without a certificate has that of the rest.
     """
-    cutoffs = F.lit(list(thresholds.rest.cutoffs))
-    if thresholds.by_stratum:
-        own = [F.lit(list(certificate.cutoffs)) for certificate in thresholds.by_stratum.values()]
-        table = F.map_from_arrays(F.lit(list(thresholds.by_stratum)), F.array(*own))
-        stratum = F.col(thresholds.stratum).cast("string")
-        cutoffs = F.coalesce(F.try_element_at(table, stratum), cutoffs)
+    key, own = unused_name(measured, "certified"), unused_name(measured, "cutoffs")
+    table = _cutoff_table(measured.sparkSession, thresholds.by_stratum).toDF(key, own)
+    same_stratum = F.col(thresholds.stratum).cast("string").eqNullSafe(F.col(key))
+    joined = measured.join(broadcast_if_few(table), same_stratum, "left")
+    cutoffs = F.coalesce(own, F.lit(list(thresholds.rest.cutoffs)))
     names = [
         F.when(rule.grade() > cutoffs[number], name)
         for number, (name, rule) in enumerate(RULES.items())
     ]
     verdicts = {"base_failed": fails_base_rules(), "broken_rules": F.array_compact(F.array(*names))}
     kept = ~F.col("base_failed") & (F.size("broken_rules") == 0)
-    return measured.withColumns(verdicts).withColumn("kept", kept)
+    return joined.withColumns(verdicts).withColumn("kept", kept).drop(key, own)
 
 
 def binomial_upper_bound(events: int, trials: int, error: float) -> float:
@@ -206,9 +244,9 @@ def _propose_ladder(labelled: DataFrame) -> list[tuple[int, ...]]:
 
 
 def _tally_holdout(
-    holdout: DataFrame, ladder: Sequence[tuple[int, ...]], min_good: int, max_strata: int
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """For the large strata and for the rest: good and bad documents in all, then per rung."""
+    holdout: DataFrame, ladder: Sequence[tuple[int, ...]], min_good: int
+) -> DataFrame:
+    """For each stratum with enough labels: good and bad documents in all, then per rung."""
     rejects = [
         F.array_contains(F.zip_with("grades", F.lit(list(rung)), lambda a, b: a > b), True)
         for rung in ladder
@@ -216,16 +254,34 @@ def _tally_holdout(
     good = F.col("good")
     pairs = [F.array(F.count_if(good & x), F.count_if(~good & x)) for x in [F.lit(True), *rejects]]
     tally, n_good = F.array(*pairs).alias("tally"), F.col("tally")[0][0]
-    strata = holdout.where(F.col("stratum").isNotNull()).groupBy("stratum").agg(tally)
-    large = strata.where(n_good >= min_good).orderBy(n_good.desc(), "stratum").limit(max_strata)
-    tallies = {row.stratum: np.array(row.tally) for row in large.collect()}
-    return tallies, np.array(holdout.agg(tally).first().tally) - sum(tallies.values())
+    return holdout.groupBy("stratum").agg(tally).where(n_good >= min_good)
+
+
+def _cutoff_table(spark: SparkSession, by_stratum: Mapping[str | None, Certificate]) -> DataFrame:
+    if isinstance(by_stratum, StoredCertificates):
+        return by_stratum.table.select("stratum", "cutoffs")
+    rows = [(name, list(certificate.cutoffs)) for name, certificate in by_stratum.items()]
+    return spark.createDataFrame(rows, "stratum string, cutoffs array<int>")
+
+
+def _certify_strata(
+    tallies: DataFrame, ladder: Sequence[tuple[int, ...]], max_false_rejection: float, error: float
+) -> DataFrame:
+    def certificate(stratum: str | None, tally: list[list[int]]) -> dict:
+        return {"stratum": stratum, **asdict(_certify(ladder, tally, max_false_rejection, error))}
+
+    def certify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [certificate(**row) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, CERTIFICATES_SCHEMA)
+
+    return tallies.mapInArrow(certify, from_arrow_schema(CERTIFICATES_SCHEMA))
 
 
 def _certify(
-    ladder: Sequence[tuple[int, ...]], tally: np.ndarray, max_false_rejection: float, error: float
+    ladder: Sequence[tuple[int, ...]], tally: Sequence, max_false_rejection: float, error: float
 ) -> Certificate:
-    (good, _), *rejected = tally.tolist()
+    (good, _), *rejected = tally
     passed = [Certificate(NO_CUTOFFS, good, 0, 0, 0.0)]
     for cutoffs, (good_rejected, bad_rejected) in zip(ladder, rejected, strict=True):
         bound = binomial_upper_bound(good_rejected, good, error)

@@ -87,6 +87,28 @@ def test_false_rejection_stays_limited_in_each_stratum_on_unlabelled_documents(s
     assert rejected["rare", 0] == rejected[None, 0] == 0
 
 
+def test_each_of_many_strata_is_certified_on_its_own_documents(spark):
+    # Made-up measures: 520 strata, of which only the last has good documents full of symbols.
+    lang = F.col("doc_id") % 520
+    good = (F.col("doc_id") < 520 * 330) | ((lang < 500) & (F.col("doc_id") < 520 * 430))
+    symbols = F.when(good & (lang < 519), 0).otherwise(50)
+    columns = {"lang": lang, "quality": good.cast("int"), "n_symbols": symbols}
+    measured = simulated(spark, 520 * 500).withColumns(columns)
+    thresholds = calibrate_thresholds(measured, measured.select("doc_id", "quality"))
+    assert len(thresholds.by_stratum) == 520
+    rejected = apply_rules(measured, thresholds).where("not kept").select("lang", "quality")
+    assert set(rejected.distinct().collect()) == {(number, 0) for number in range(519)}
+
+
+def test_a_stratum_with_few_labels_takes_no_cutoffs_from_others(spark):
+    # Made-up measures: a little code beside much prose, which is in the null stratum.
+    mixed = simulated(spark, 12_000).where("lang = 'prose' or (lang = 'code' and doc_id < 100)")
+    measured = mixed.withColumn("lang", F.nullif("lang", F.lit("prose")))
+    thresholds = calibrate_thresholds(measured, measured.select("doc_id", "quality"))
+    rejected = apply_rules(measured, thresholds).where("not kept").select("lang", "quality")
+    assert set(rejected.distinct().collect()) == {(None, 0)}
+
+
 def test_a_document_at_a_cutoff_passes(spark):
     rest = Certificate((25, *NO_CUTOFFS[1:]), 0, 0, 0, 0.0)
     verdicts = apply_rules(simulated(spark, 500), Thresholds("lang", {}, rest)).collect()
