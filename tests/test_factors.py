@@ -2,15 +2,22 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cartlift.operators import factors
 from cartlift.operators.factors import als_fit, item_vectors
 from cartlift.operators.neighbours import item_neighbours
 from cartlift.plans import recommenders
 from cartlift.plans.sql import statement
+from cartlift.session import task_slots
+from cartlift.sources.storage import Folder
 from tests.support import assert_rows, rows_of, run_sql
 
 MATRIX = "user_id long, item_id long, strength double"
@@ -32,6 +39,49 @@ def test_neighbours_stay_within_planted_groups(spark, max_pairs):
     assert all(item // 2**40 == other // 2**40 for item, other, _, _ in pairs)
 
 
+def uneven_matrix(spark):
+    """Ids from 0 without gaps, on both sides with fewer and with more pairs than six."""
+    rng = random.Random(2)
+    pairs = {(user, user % 40) for user in range(80)}
+    pairs |= {(user, item) for user in range(80) for item in rng.sample(range(20), user % 12)}
+    return spark.createDataFrame([(*pair, rng.uniform(0.01, 3)) for pair in sorted(pairs)], MATRIX)
+
+
+@pytest.mark.parametrize("task_pairs", [50_000, 100], ids=["one block", "several blocks"])
+def test_factors_equal_those_of_mllib(spark, monkeypatch, task_pairs):
+    monkeypatch.setattr(factors, "MIN_TASK_PAIRS", task_pairs)
+    matrix = uneven_matrix(spark)
+    ratings = matrix.selectExpr("user_id AS user", "item_id AS item", "40 + strength AS rating")
+    als = ALS(implicitPrefs=True, rank=6, maxIter=7, regParam=0.05, seed=42)
+    model = als.setNumBlocks(task_slots(spark)).fit(ratings)
+    expected = rows_of(model.itemFactors) + rows_of(model.userFactors)
+    learned = rows_of(als_fit(matrix, factors=6, iterations=7))
+    assert [row[1] for row in learned] == [row[0] for row in expected]
+    assert np.allclose([row[2] for row in learned], [row[1] for row in expected], atol=1e-5)
+
+
+def test_files_do_not_pile_up_over_the_iterations(spark, monkeypatch):
+    local_dir = Path(SparkFiles.getRootDirectory()).parents[1]
+    shuffle_files, tables, write = [], [], Folder.write_parquet
+
+    def write_and_look(folder, name, *arguments):
+        written = write(folder, name, *arguments)
+        if name == "items":
+            shuffle_files.append(set(local_dir.glob("blockmgr-*/*/shuffle_*.data")))
+            tables.append(folder)
+        return written
+
+    monkeypatch.setattr(Folder, "write_parquet", write_and_look)
+    monkeypatch.setattr(factors, "MAX_CHAINED_ITERATIONS", 1)
+    learned = als_fit(uneven_matrix(spark), factors=6, iterations=8)
+    assert shuffle_files[0]
+    # Spark removes the files in the background, so those of the last writes may still be there.
+    assert not (set().union(*shuffle_files[1:5]) - shuffle_files[0]) & shuffle_files[-1]
+    assert [table.exists() for table in tables] == [False] * 7 + [True]
+    assert learned.sparkSession is spark
+    assert SparkSession.active()._jsparkSession == spark._jsparkSession
+
+
 def test_without_any_positive_strength_all_vectors_are_zero(spark):
     learned = als_fit(spark.createDataFrame([(1, 2, 0.0)], MATRIX), factors=2, iterations=2)
     assert_rows(learned, [("user", 1, [0.0, 0.0]), ("item", 2, [0.0, 0.0])])
