@@ -1,6 +1,9 @@
 """The neighbour search against a brute-force comparison of all pairs."""
 
 import math
+import tracemalloc
+from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -125,3 +128,20 @@ def test_approximate_search_adapts_to_vectors_without_clusters_and_is_repeatable
     found = rows_of(item_neighbours(table, recall=0.97))
     assert_nearly_best(found, vectors)
     assert rows_of(item_neighbours(table.repartition(3), recall=0.97)) == found
+
+
+def test_a_task_needs_no_more_memory_for_a_larger_batch(spark):
+    index = CellIndex.build(as_table(spark, clustered(4_000, 20, 50, noise=0.1)), cells=20)
+    blocks = index.blocks.toArrow()
+    task = replace(index, blocks=SimpleNamespace(mapInArrow=lambda task, schema: task)).probes(5)
+
+    def peak(copies: int) -> int:
+        batches = blocks.take(np.tile(np.arange(len(blocks)), copies)).combine_chunks().to_batches()
+        tracemalloc.start()
+        try:
+            assert sum(map(len, task(batches)))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(30) < 1.5 * peak(6)
