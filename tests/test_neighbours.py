@@ -145,3 +145,11 @@ def test_a_task_needs_no_more_memory_for_a_larger_batch(spark):
             tracemalloc.stop()
 
     assert peak(30) < 1.5 * peak(6)
+
+
+def test_an_item_is_shuffled_once_per_shard_however_many_cells_it_visits(spark):
+    index = CellIndex.build(as_table(spark, clustered(1_000, 1, 50, noise=100)), cells=40)
+    cells, blocks = (index.centres, index.widths, index.sizes), index.blocks.toArrow().to_batches()
+    sent = neighbour_kernels.route_queries(*cells, (4, 3), 5, 1.0, 1.0, blocks)
+    assert index.visits(5) > 30 * 1_000
+    assert sum(len(row["query_ids"][0].as_py()) // 8 for row in sent) == 4 * 1_000
