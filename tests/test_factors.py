@@ -18,7 +18,7 @@ from cartlift.plans import recommenders
 from cartlift.plans.sql import statement
 from cartlift.session import task_slots
 from cartlift.sources.storage import Folder
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, final_plan, rows_of, run_sql
 
 MATRIX = "user_id long, item_id long, strength double"
 
@@ -119,3 +119,10 @@ def test_similar_items_share_their_category(spark, small_shop):
     listed = np.mean([category.get(item, -1) == category.get(other) for item, other in score])
     same_category = sum(n * (n - 1) for n in Counter(category.values()).values())
     assert listed > 10 * same_category / (len(items) * (len(items) - 1))
+
+
+def test_item_vectors_are_read_without_solving_or_regrouping_anything(spark):
+    matrix = uneven_matrix(spark)
+    plan = final_plan(item_vectors(als_fit(matrix, factors=2, iterations=1), matrix))
+    assert "collect_list" not in plan
+    assert plan.count("MapInArrow") == 1
