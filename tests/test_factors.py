@@ -16,7 +16,7 @@ from cartlift.operators.factors import als_fit, item_vectors
 from cartlift.operators.neighbours import item_neighbours
 from cartlift.plans import recommenders
 from cartlift.plans.sql import statement
-from cartlift.session import task_slots
+from cartlift.session import changed_settings, task_slots, tidy_session
 from cartlift.sources.storage import Folder
 from tests.support import assert_rows, final_plan, rows_of, run_sql
 
@@ -126,3 +126,11 @@ def test_item_vectors_are_read_without_solving_or_regrouping_anything(spark):
     plan = final_plan(item_vectors(als_fit(matrix, factors=2, iterations=1), matrix))
     assert "collect_list" not in plan
     assert plan.count("MapInArrow") == 1
+
+
+def test_models_that_train_alongside_keep_their_shuffle_files(spark):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        tidy = tidy_session(spark)
+    assert tidy.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert (tidy.conf.get(cleanup), spark.conf.get(cleanup)) == ("true", "false")
