@@ -20,3 +20,7 @@ def sorts_events_by_item(rows) -> bool:
 
 def test_common_users_are_found_without_sorting_the_log(spark, awkward_shop):
     assert not sorts_events_by_item(preparation.common_users(spark, awkward_shop))
+
+
+def test_the_overlap_is_counted_without_sorting_the_log(spark, awkward_shop):
+    assert not sorts_events_by_item(preparation.split_user_overlap(spark, awkward_shop))
