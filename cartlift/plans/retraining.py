@@ -20,7 +20,7 @@ from cartlift.operators.splits import TEST_DAYS
 from cartlift.plans import ranker_steps as steps
 from cartlift.plans.ingestion import read_staged, stage_sources
 from cartlift.plans.progress import Report, resumable_run
-from cartlift.session import concurrently, spread
+from cartlift.session import changed_settings, concurrently, spread
 from cartlift.sources import schemas
 from cartlift.sources.database import TABLES, ShopDatabase
 from cartlift.sources.shop import Shop
@@ -116,7 +116,10 @@ def split_tail_days(
     kept = features.events_with_known_items(spread(events), items)
     labelled = splits.split_tail_days(kept, splits.latest_time(events, items), test_days).labelled()
     out = Folder.for_output(spark, output_dir)
-    return splits.split_summary(out.write_parquet("split_events", labelled, partition_by="split"))
+    # A task that may keep the files of all three splits open need not sort its events by split.
+    with changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        written = out.write_parquet("split_events", labelled, partition_by="split")
+    return splits.split_summary(written)
 
 
 def retrain_training_set(

@@ -24,3 +24,16 @@ def test_common_users_are_found_without_sorting_the_log(spark, awkward_shop):
 
 def test_the_overlap_is_counted_without_sorting_the_log(spark, awkward_shop):
     assert not sorts_events_by_item(preparation.split_user_overlap(spark, awkward_shop))
+
+
+def test_the_tail_splits_are_written_without_sorting_the_log(spark, awkward_shop, monkeypatch):
+    writes, write = [], Folder.write_parquet
+
+    def look_and_write(folder, name, rows, partition_by):
+        open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append((sorts_events_by_item(rows), open_files > 3))
+        return write(folder, name, rows, partition_by)
+
+    monkeypatch.setattr(Folder, "write_parquet", look_and_write)
+    retraining.split_tail_days(spark, awkward_shop)
+    assert writes == [(False, True)]
