@@ -37,3 +37,8 @@ def test_the_tail_splits_are_written_without_sorting_the_log(spark, awkward_shop
     monkeypatch.setattr(Folder, "write_parquet", look_and_write)
     retraining.split_tail_days(spark, awkward_shop)
     assert writes == [(False, True)]
+
+
+def test_cold_users_are_found_without_sorting_the_log(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(Folder, "write_csv", lambda folder, name, rows: rows)
+    assert not sorts_events_by_item(preparation.cold_users(spark, awkward_shop))
