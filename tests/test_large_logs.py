@@ -42,3 +42,7 @@ def test_the_tail_splits_are_written_without_sorting_the_log(spark, awkward_shop
 def test_cold_users_are_found_without_sorting_the_log(spark, awkward_shop, monkeypatch):
     monkeypatch.setattr(Folder, "write_csv", lambda folder, name, rows: rows)
     assert not sorts_events_by_item(preparation.cold_users(spark, awkward_shop))
+
+
+def test_the_popular_list_is_judged_without_sorting_the_log(spark, awkward_shop):
+    assert not sorts_events_by_item(evaluation.popular_list_metrics(spark, awkward_shop))
