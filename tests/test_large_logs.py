@@ -50,3 +50,7 @@ def test_the_popular_list_is_judged_without_sorting_the_log(spark, awkward_shop)
 
 def test_hit_ratios_are_measured_without_sorting_the_log(spark, awkward_shop):
     assert not sorts_events_by_item(evaluation.cold_hit_ratio(spark, awkward_shop))
+
+
+def test_cold_events_are_flagged_without_sorting_the_log(spark, awkward_shop):
+    assert not sorts_events_by_item(evaluation.cold_events_vs_popular(spark, awkward_shop))
