@@ -16,15 +16,17 @@ from cartlift.sources.run_records import check_run_name, write_record
 from cartlift.sources.storage import Folder, materialize
 
 DEFAULT_RUN = "study"
+# As plain text, the feature table and its splits take many times the space of the event log.
+CSV_COMPRESSION = "gzip"
 
 
 def research_event_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, compression: str = "none"
 ) -> DataFrame:
     """Export the study's feature table as CSV."""
     table = StudyData(spark, data_dir).feature_table
     rows = table.describe(spread(table.events))
-    return Folder.for_output(spark, output_dir).write_csv("study_features", rows)
+    return Folder.for_output(spark, output_dir).write_csv("study_features", rows, compression)
 
 
 def split_and_encode(
@@ -34,12 +36,17 @@ def split_and_encode(
     *,
     run: str = DEFAULT_RUN,
     cut: str = DEFAULT_CUT,
+    compression: str = CSV_COMPRESSION,
 ) -> DataFrame:
-    """Split the feature table into train and test, give its ids dense codes, and save it all."""
+    """Split the feature table into train and test, give its ids dense codes, and save it all.
+
+    ``compression`` applies to the CSV files of the features and both splits; 'none' turns it off.
+    """
     check_run_name(run)
     out = Folder.for_output(spark, output_dir)
-    research_event_features(spark, data_dir, out.path)
-    encoded = split_exported_features(out, StudyData(spark, data_dir).properties, run, cut)
+    research_event_features(spark, data_dir, out.path, compression=compression)
+    properties = StudyData(spark, data_dir).properties
+    encoded = split_exported_features(out, properties, run, cut, compression)
     return encoded.select("split", *schemas.ENCODED_EVENTS.fieldNames())
 
 
@@ -120,7 +127,7 @@ def ranking_candidates(
 
 
 def split_exported_features(
-    out: Folder, properties: DataFrame, run: str, cut: str = DEFAULT_CUT
+    out: Folder, properties: DataFrame, run: str, cut: str = DEFAULT_CUT, compression: str = "none"
 ) -> DataFrame:
     """From the folder's exported features, write dictionaries, splits, cold users and their sizes.
 
@@ -140,10 +147,21 @@ def split_exported_features(
         partial(out.write_csv, "cold_users", splits.cold_users(split.labelled())),
         partial(write_record, out, "split_sizes", run, sizes),
     )
-    encoded = split.then(partial(encoding.encode_ids, dictionaries=dictionaries))
-    concurrently(
+    encoded = split.then(partial(_encode_features, dictionaries=dictionaries))
+    train, test = concurrently(
         out.spark,
-        partial(out.write_csv, "train_events", encoded.train),
-        partial(out.write_csv, "test_events", encoded.test),
+        partial(out.write_csv, "train_events", encoded.train, compression),
+        partial(out.write_csv, "test_events", encoded.test, compression),
     )
-    return encoded.labelled()
+    written = union_labelled("split", {splits.TRAIN: train, splits.TEST: test})
+    return written.select(*train.columns, "split")
+
+
+def _encode_features(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Add the four codes. The two large dictionaries are joined by hash, so no event is sorted.
+
+    Items come first: a large export lies in their order, in which its shuffle compresses best.
+    """
+    rows = encoding.encode_ids(rows, dictionaries.hint("shuffle_hash"), ["item_id", "user_id"])
+    rows = encoding.encode_ids(rows, dictionaries, ["categoryid", "parentid"])
+    return rows.select(schemas.ENCODED_EVENTS.fieldNames())

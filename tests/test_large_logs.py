@@ -1,9 +1,13 @@
 """Jobs on the whole event log neither sort it nor join or store it more than they need to."""
 
+import gzip
+from pathlib import Path
+
 import pytest
 
 from cartlift.plans import evaluation, preparation, retraining
 from cartlift.session import changed_settings
+from cartlift.sources import schemas
 from cartlift.sources.storage import Folder
 from tests.support import final_plan
 
@@ -54,3 +58,11 @@ def test_hit_ratios_are_measured_without_sorting_the_log(spark, awkward_shop):
 
 def test_cold_events_are_flagged_without_sorting_the_log(spark, awkward_shop):
     assert not sorts_events_by_item(evaluation.cold_events_vs_popular(spark, awkward_shop))
+
+
+def test_the_splits_are_encoded_once_and_stored_compressed(spark, awkward_shop, out):
+    encoded = preparation.split_and_encode(spark, awkward_shop, out.path)
+    assert "Join" not in final_plan(encoded)
+    for table in ("train_events", "test_events"):
+        with gzip.open(min(Path(out.path, table).glob("part-*")), "rt") as file:
+            assert file.readline().strip().split(",") == schemas.ENCODED_EVENTS.fieldNames()
