@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cartlift.plans import evaluation, preparation, retraining
+from cartlift.plans import end_to_end, evaluation, preparation, retraining
 from cartlift.session import changed_settings
 from cartlift.sources import schemas
 from cartlift.sources.storage import Folder
@@ -66,3 +66,15 @@ def test_the_splits_are_encoded_once_and_stored_compressed(spark, awkward_shop,
     for table in ("train_events", "test_events"):
         with gzip.open(min(Path(out.path, table).glob("part-*")), "rt") as file:
             assert file.readline().strip().split(",") == schemas.ENCODED_EVENTS.fieldNames()
+
+
+def test_the_study_stores_its_features_and_splits_compressed(spark, awkward_shop, out, monkeypatch):
+    def stop(*arguments):
+        raise RuntimeError("Stopped behind the split")
+
+    monkeypatch.setattr(end_to_end, "concurrently", lambda spark, first, *others: first())
+    monkeypatch.setattr(end_to_end, "_write_candidates", stop)
+    with pytest.raises(RuntimeError, match="behind the split"):
+        end_to_end.research_run(spark, awkward_shop, out.path)
+    for table in ("study_features", "train_events", "test_events"):
+        assert {file.suffix for file in Path(out.path, table).glob("part-*")} == {".gz"}
