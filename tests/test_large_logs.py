@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cartlift.plans import end_to_end, evaluation, preparation, retraining
+from cartlift.plans import end_to_end, evaluation, preparation, recommenders, retraining
 from cartlift.session import changed_settings
 from cartlift.sources import schemas
 from cartlift.sources.storage import Folder
@@ -18,6 +18,22 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[Folder, str, bool]]:
+    """Folder and name of each Parquet table written, and whether its shuffle files are removed."""
+    seen, write = [], Folder.write_parquet
+
+    def look_and_write(folder, name, rows, partition_by=None):
+        # Tables from MLlib name the default session in Python, whichever session runs them.
+        settings = rows._jdf.sparkSession().conf()
+        tidy = settings.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+        seen.append((folder, name, tidy == "true"))
+        return write(folder, name, rows, partition_by)
+
+    monkeypatch.setattr(Folder, "write_parquet", look_and_write)
+    return seen
+
+
 def sorts_events_by_item(rows) -> bool:
     return "Sort [~item_id" in final_plan(rows)
 
@@ -78,3 +94,12 @@ def test_the_study_stores_its_features_and_splits_compressed(spark, awkward_shop
         end_to_end.research_run(spark, awkward_shop, out.path)
     for table in ("study_features", "train_events", "test_events"):
         assert {file.suffix for file in Path(out.path, table).glob("part-*")} == {".gz"}
+
+
+def test_similar_items_leave_neither_shuffles_nor_their_matrix(spark, awkward_shop, writes):
+    similar = recommenders.similar_items(spark, awkward_shop, iterations=1)
+    assert [name for _, name, tidy in writes if not tidy] == []
+    folder, matrix, _ = writes[0]
+    assert not folder.exists(matrix)
+    assert similar.sparkSession is spark
+    assert not similar.isEmpty()
