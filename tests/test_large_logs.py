@@ -103,3 +103,11 @@ def test_similar_items_leave_neither_shuffles_nor_their_matrix(spark, awkward_sh
     assert not folder.exists(matrix)
     assert similar.sparkSession is spark
     assert not similar.isEmpty()
+
+
+def test_training_and_serving_remove_the_shuffles_of_every_table(spark, awkward_shop, writes):
+    served = end_to_end.train_and_serve(spark, awkward_shop, trees=1, iterations=1)
+    published = {"top_popular", "similar_items", "recommendations", "served_lists"}
+    assert published <= {name for _, name, _ in writes}
+    assert [name for _, name, tidy in writes if not tidy] == []
+    assert served.sparkSession is spark
