@@ -65,12 +65,14 @@ def cold_users(
 
 def common_users(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """The users who return after the training period, and so can get a personal list."""
-    return splits.common_users(StudyData(spark, data_dir, cut).events().labelled())
+    study = StudyData(spark, data_dir, cut)
+    return splits.common_users(study.events().labelled(), study.tasks)
 
 
 def split_user_overlap(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:
     """Events and users of train and test, and how many test users are known or new."""
-    return splits.split_user_overlap(StudyData(spark, data_dir, cut).events().labelled())
+    study = StudyData(spark, data_dir, cut)
+    return splits.split_user_overlap(study.events().labelled(), study.tasks)
 
 
 def target_balance(spark: SparkSession, data_dir: str, *, cut: str = DEFAULT_CUT) -> DataFrame:

@@ -1,15 +1,18 @@
 """Jobs on the whole event log neither sort it nor join or store it more than they need to."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pytest
 
+from cartlift.operators import grouping
 from cartlift.plans import end_to_end, evaluation, preparation, recommenders, retraining
+from cartlift.plans.sql import statement
 from cartlift.session import changed_settings
 from cartlift.sources import schemas
 from cartlift.sources.storage import Folder
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +37,17 @@ def writes(monkeypatch) -> list[tuple[Folder, str, bool]]:
     return seen
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 100)
+
+
+def groups_users_in_bounded_tasks(rows) -> bool:
+    """Whether all shuffles that group users have a set number of tasks, which Spark keeps."""
+    by_user = r"Exchange hashpartitioning\((?:item_id#\w+, )?user_id#[^)]*\), (\w+)"
+    return set(re.findall(by_user, final_plan(rows))) == {"REPARTITION_BY_NUM"}
+
+
 def sorts_events_by_item(rows) -> bool:
     return "Sort [~item_id" in final_plan(rows)
 
@@ -111,3 +125,10 @@ def test_training_and_serving_remove_the_shuffles_of_every_table(spark, awkward_
     assert published <= {name for _, name, _ in writes}
     assert [name for _, name, tidy in writes if not tidy] == []
     assert served.sparkSession is spark
+
+
+@pytest.mark.parametrize("name", ["split_user_overlap", "common_users"])
+def test_the_periods_users_are_compared_in_bounded_tasks(spark, awkward_shop, small_tasks, name):
+    compared = getattr(preparation, name)(spark, awkward_shop)
+    assert groups_users_in_bounded_tasks(compared)
+    assert_same_rows(compared, run_sql(awkward_shop, statement(name)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartlift.operators import ordering
+from cartlift.operators import grouping, ordering
 from cartlift.operators.copies import COPIES_PER_CHUNK, repeat_rows
 from cartlift.operators.joins import join_hot, keep_keys
 from cartlift.operators.quality import duplicate_rows
@@ -107,3 +107,21 @@ def test_duplicates_and_distinct_rows_make_up_the_table(skewed):
 
 def test_rows_with_few_copies_are_repeated_without_a_shuffle(spark):
     assert "Exchange" not in final_plan(repeat_rows(spark.range(100), F.col("id")))
+
+
+def test_counts_per_key_are_exact_and_no_task_gets_the_whole_hot_key(skewed, monkeypatch):
+    dealt, deal = [], grouping.deal_by
+
+    def remember(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(grouping, "deal_by", remember)
+    monkeypatch.setattr(grouping, "TASK_ROWS", ROWS // 24)
+    rows, is_zero = skewed.withColumn("key", F.nullif("key", F.lit(1))), F.col("score") == 0
+    counts = grouping.count_per_key(rows, "key", None, total=F.lit(True), zeros=is_zero)
+    plain = rows.groupBy("key").agg(F.count("*"), F.count_if(is_zero))
+    assert_rows(counts, map(tuple, plain.collect()))
+    per_task = [row["count"] for row in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 24
+    assert max(per_task) < ROWS / 4
