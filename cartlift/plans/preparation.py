@@ -59,7 +59,8 @@ def cold_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: str = DEFAULT_CUT
 ) -> DataFrame:
     """Export the users who first appear after the training period, and so need the popular list."""
-    users = splits.cold_users(StudyData(spark, data_dir, cut).events().labelled())
+    study = StudyData(spark, data_dir, cut)
+    users = splits.cold_users(study.events().labelled(), study.tasks)
     return Folder.for_output(spark, output_dir).write_csv("cold_users", users)
 
 

@@ -132,3 +132,10 @@ def test_the_periods_users_are_compared_in_bounded_tasks(spark, awkward_shop, sm
     compared = getattr(preparation, name)(spark, awkward_shop)
     assert groups_users_in_bounded_tasks(compared)
     assert_same_rows(compared, run_sql(awkward_shop, statement(name)))
+
+
+def test_cold_users_are_found_in_bounded_tasks(spark, awkward_shop, small_tasks, monkeypatch):
+    monkeypatch.setattr(Folder, "write_csv", lambda folder, name, rows: rows)
+    users = preparation.cold_users(spark, awkward_shop)
+    assert groups_users_in_bounded_tasks(users)
+    assert_same_rows(users, run_sql(awkward_shop, statement("cold_users")))
