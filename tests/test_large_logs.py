@@ -9,9 +9,10 @@ import pytest
 from cartlift.operators import grouping
 from cartlift.plans import end_to_end, evaluation, preparation, recommenders, retraining
 from cartlift.plans.sql import statement
+from cartlift.plans.study_data import StudyData
 from cartlift.session import changed_settings
 from cartlift.sources import schemas
-from cartlift.sources.storage import Folder
+from cartlift.sources.storage import Folder, materialize
 from tests.support import assert_same_rows, final_plan, run_sql
 
 
@@ -139,3 +140,11 @@ def test_cold_users_are_found_in_bounded_tasks(spark, awkward_shop, small_tasks,
     users = preparation.cold_users(spark, awkward_shop)
     assert groups_users_in_bounded_tasks(users)
     assert_same_rows(users, run_sql(awkward_shop, statement("cold_users")))
+
+
+def test_hits_are_counted_in_bounded_tasks(spark, awkward_shop, small_tasks, monkeypatch):
+    popular = materialize(StudyData(spark, awkward_shop).popular_items())
+    monkeypatch.setattr(StudyData, "popular_items", lambda study: popular)
+    ratios = evaluation.cold_hit_ratio(spark, awkward_shop)
+    assert groups_users_in_bounded_tasks(ratios)
+    assert_same_rows(ratios, run_sql(awkward_shop, statement("cold_hit_ratio")))
