@@ -148,3 +148,10 @@ def test_hits_are_counted_in_bounded_tasks(spark, awkward_shop, small_tasks, mon
     ratios = evaluation.cold_hit_ratio(spark, awkward_shop)
     assert groups_users_in_bounded_tasks(ratios)
     assert_same_rows(ratios, run_sql(awkward_shop, statement("cold_hit_ratio")))
+
+
+def test_the_popular_list_is_made_and_judged_in_bounded_tasks(spark, awkward_shop, small_tasks):
+    metrics = evaluation.popular_list_metrics(spark, awkward_shop)
+    assert groups_users_in_bounded_tasks(metrics)
+    assert "SortMergeJoin" not in final_plan(metrics)
+    assert_same_rows(metrics, run_sql(awkward_shop, statement("popular_list_metrics")))
