@@ -30,7 +30,8 @@ def cold_events_vs_popular(
     """Every event of a new user, marked by whether the popular list holds its item."""
     study = StudyData(spark, data_dir, cut)
     split = study.events()
-    events = keep_keys(split.test, splits.cold_users(split.labelled()), "user_id")
+    users = splits.cold_users(split.labelled(), study.tasks)
+    events = keep_keys(split.test, users, "user_id", by_hash=True)
     flagged = evaluation.flag_popular_items(events, study.popular_items())
     return flagged.select("timestamp", "user_id", "event", "item_id", "hit")
 

@@ -155,3 +155,10 @@ def test_the_popular_list_is_made_and_judged_in_bounded_tasks(spark, awkward_sho
     assert groups_users_in_bounded_tasks(metrics)
     assert "SortMergeJoin" not in final_plan(metrics)
     assert_same_rows(metrics, run_sql(awkward_shop, statement("popular_list_metrics")))
+
+
+def test_cold_events_are_picked_in_bounded_tasks_without_a_sort(spark, awkward_shop, small_tasks):
+    events = evaluation.cold_events_vs_popular(spark, awkward_shop)
+    assert groups_users_in_bounded_tasks(events)
+    assert "SortMergeJoin" not in final_plan(events)
+    assert_same_rows(events, run_sql(awkward_shop, statement("cold_events_vs_popular")))
