@@ -7,6 +7,7 @@ It keeps the events on items with any property, and splits them by their own end
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from cartlift.sources.storage import Folder
 
 RETRAINING_TREES = 3500
 
+# The write of the splits changes a session setting, which a second one must not reset meanwhile.
+_SPLIT_WRITE = Lock()
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -117,7 +121,7 @@ def split_tail_days(
     labelled = splits.split_tail_days(kept, splits.latest_time(events, items), test_days).labelled()
     out = Folder.for_output(spark, output_dir)
     # A task that may keep the files of all three splits open need not sort its events by split.
-    with changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+    with _SPLIT_WRITE, changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
         written = out.write_parquet("split_events", labelled, partition_by="split")
     return splits.split_summary(written)
 

@@ -2,6 +2,8 @@
 
 import gzip
 import re
+import time
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ from cartlift.operators import grouping
 from cartlift.plans import end_to_end, evaluation, preparation, recommenders, retraining
 from cartlift.plans.sql import statement
 from cartlift.plans.study_data import StudyData
-from cartlift.session import changed_settings
+from cartlift.session import changed_settings, concurrently
 from cartlift.sources import schemas
 from cartlift.sources.storage import Folder, materialize
 from tests.support import assert_same_rows, final_plan, run_sql
@@ -162,3 +164,17 @@ def test_cold_events_are_picked_in_bounded_tasks_without_a_sort(spark, awkward_s
     assert groups_users_in_bounded_tasks(events)
     assert "SortMergeJoin" not in final_plan(events)
     assert_same_rows(events, run_sql(awkward_shop, statement("cold_events_vs_popular")))
+
+
+def test_a_finished_split_leaves_a_running_one_its_setting(spark, awkward_shop, monkeypatch):
+    pauses, open_files = [3, 1.5], []
+
+    def pause_and_look(folder, name, rows, partition_by):
+        time.sleep(pauses.pop())
+        open_files.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return rows
+
+    monkeypatch.setattr(Folder, "write_parquet", pause_and_look)
+    split = partial(retraining.split_tail_days, spark, awkward_shop)
+    concurrently(spark, split, split)
+    assert open_files == ["4", "4"]
